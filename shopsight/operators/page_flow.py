@@ -12,21 +12,27 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SESSION_ORDER = [F.col("action_time").asc_nulls_first(), F.col("page_id").asc_nulls_first()]
+def session_order() -> list[Column]:
+    """action_time as text, then page_id, nulls first."""
+    return [F.col("action_time").asc_nulls_first(), F.col("page_id").asc_nulls_first()]
 
 
-def session_window() -> Window:
-    return Window.partitionBy("session_id").orderBy(*SESSION_ORDER)
+def session_window(tiebreak: tuple[str, ...] = ()) -> Window:
+    """Rows of a session in order; ``tiebreak`` columns order rows equal in time and page."""
+    ties = [F.col(c).asc_nulls_first() for c in tiebreak]
+    return Window.partitionBy("session_id").orderBy(*session_order(), *ties)
 
 
 def page_transitions(actions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per move: session_id, from_page, to_page, from_time, to_time, ``extra``.
 
     The next row is fetched as a whole struct, so a next row with a null page is told
-    apart from no next row at all. Only the few needed columns enter the shuffle.
+    apart from no next row at all. Only the few needed columns enter the shuffle. Rows
+    equal in time and page are further ordered by the ``extra`` columns, so that a move
+    carries the same ``extra`` values on every run.
     """
     nxt = F.lead(F.struct(F.col("page_id").alias("p"), F.col("action_time").alias("t"))) \
-        .over(session_window())
+        .over(session_window(extra))
     moves = actions.select("session_id", "page_id", "action_time", *extra,
                            nxt.alias("__next"))
     return moves.where(F.col("__next").isNotNull()).select(
