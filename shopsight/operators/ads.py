@@ -99,11 +99,19 @@ def ad_distinct_users_daily(clicks: DataFrame) -> DataFrame:
                                                 F.sum("n").alias("clicks"))
 
 
-def ad_distinct_users_approx(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per (day, ad_id); ``rsd`` is the relative
-    standard deviation of the sketch."""
-    return clicks.groupBy("day", "ad_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("users"))
+def distinct_estimate(col: str, lg_k: int = 16):
+    """Estimated number of distinct values of ``col``, from a mergeable HLL sketch.
+
+    Small groups are kept as lists of hash coupons and counted almost exactly; large ones
+    switch to 2^``lg_k`` registers (relative standard error about 1.04 / 2^(lg_k / 2),
+    0.4% at 16). Sketches are built per task and merged, so no group's values are shipped.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def ad_distinct_users_approx(clicks: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct users per (day, ad_id)."""
+    return clicks.groupBy("day", "ad_id").agg(distinct_estimate("user_id", lg_k).alias("users"))
 
 
 def late_clicks_by_day(clicks_with_arrival: DataFrame, lateness_ms: int = 3_600_000) -> DataFrame:

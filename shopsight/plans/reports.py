@@ -186,10 +186,12 @@ def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         F.sum("n").alias("actions"))
 
 
-def daily_active_users_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per date."""
+def daily_active_users_approx(spark: SparkSession, tables_dir: str, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct users per date, from mergeable HLL sketches."""
+    from shopsight.operators.ads import distinct_estimate
+
     return _actions(spark, tables_dir).groupBy("date").agg(
-        F.approx_count_distinct("user_id", rsd).alias("users"))
+        distinct_estimate("user_id", lg_k).alias("users"))
 
 
 # Sessions and pages -------------------------------------------------------------------
