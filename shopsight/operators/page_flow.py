@@ -12,32 +12,90 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-def session_order() -> list[Column]:
-    """action_time as text, then page_id, nulls first."""
-    return [F.col("action_time").asc_nulls_first(), F.col("page_id").asc_nulls_first()]
+from shopsight.session import work_root
 
+# Rows are bucketed by the first 13 characters of action_time (the clock hour). Text
+# prefixes keep text order, so every row of a bucket sorts before every row of the next one.
+BUCKET_CHARS = 13
 
-def session_window(tiebreak: tuple[str, ...] = ()) -> Window:
-    """Rows of a session in order; ``tiebreak`` columns order rows equal in time and page."""
-    ties = [F.col(c).asc_nulls_first() for c in tiebreak]
-    return Window.partitionBy("session_id").orderBy(*session_order(), *ties)
+
+def session_order(tiebreak: tuple[str, ...] = ()) -> list[Column]:
+    """action_time as text, then page_id, then ``tiebreak`` columns, nulls first."""
+    return [F.col(c).asc_nulls_first() for c in ("action_time", "page_id", *tiebreak)]
+
+
+def _node(prefix: str = "", extra: tuple[str, ...] = ()) -> Column:
+    """A run's position as a struct that orders like the session order."""
+    return F.struct(F.col("action_time").alias("t"), F.col("page_id").alias("p"),
+                    *[F.col(c).alias(f"x_{c}") for c in extra],
+                    F.col("copies").alias("c"))
+
+
+def action_runs(actions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Rows equal in session, time, page and ``extra`` collapsed to one run with ``copies``.
+
+    Equal rows are adjacent in session order and only move to one another, so they need
+    not travel one by one; the map-side partial aggregate folds any group of copies, however
+    large, before the shuffle.
+    """
+    return (actions.groupBy("session_id", "action_time", "page_id", *extra)
+            .agg(F.count(F.lit(1)).alias("copies"))
+            .withColumn("bucket", F.substring("action_time", 1, BUCKET_CHARS)))
+
+
+def page_moves(actions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Every move, with a multiplicity: session_id, from_page, to_page, from_time, to_time,
+    ``extra`` (of the first row), ``from_copy``, ``to_copy`` and ``weight``.
+
+    Moves are found in three parts, none of which gathers a whole session in one task:
+    runs of copies move to themselves (weight copies - 1); within a session-hour bucket each
+    run moves to the next run; and the last run of a bucket moves to the first run of the
+    session's next bucket, found from per-bucket first and last runs. A bucket holds at most
+    one run per distinct (second, page, extra) value, so its size is bounded by the key
+    space and not by the data. ``from_copy`` and ``to_copy`` number the copies of a run and
+    identify rows, so that consecutive moves can be chained.
+    """
+    runs = action_runs(actions, extra)
+
+    within = Window.partitionBy("session_id", "bucket").orderBy(*session_order(extra))
+    nxt = runs.select("session_id", "bucket", _node(extra=extra).alias("a"),
+                      F.lead(_node(extra=extra)).over(within).alias("b"))
+    inner = nxt.where(F.col("b").isNotNull())
+
+    ends = runs.groupBy("session_id", "bucket").agg(F.min(_node(extra=extra)).alias("first"),
+                                                    F.max(_node(extra=extra)).alias("last"))
+    across = Window.partitionBy("session_id").orderBy(F.col("bucket").asc_nulls_first())
+    linked = ends.select("session_id", F.col("last").alias("a"),
+                         F.lead("first").over(across).alias("b"))
+    cross = linked.where(F.col("b").isNotNull())
+
+    def run_to_run(df: DataFrame) -> DataFrame:
+        return df.select("session_id", F.col("a.p").alias("from_page"),
+                         F.col("b.p").alias("to_page"), F.col("a.t").alias("from_time"),
+                         F.col("b.t").alias("to_time"),
+                         *[F.col(f"a.x_{c}").alias(c) for c in extra],
+                         (F.col("a.c") - 1).alias("from_copy"), F.lit(0).cast("bigint").alias("to_copy"),
+                         F.lit(1).cast("bigint").alias("weight"))
+
+    self_moves = runs.where(F.col("copies") > 1).select(
+        "session_id", F.col("page_id").alias("from_page"), F.col("page_id").alias("to_page"),
+        F.col("action_time").alias("from_time"), F.col("action_time").alias("to_time"),
+        *extra, F.lit(-1).cast("bigint").alias("from_copy"),
+        F.lit(-1).cast("bigint").alias("to_copy"),
+        (F.col("copies") - 1).alias("weight"))
+    return run_to_run(inner).unionByName(run_to_run(cross)).unionByName(self_moves)
 
 
 def page_transitions(actions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per move: session_id, from_page, to_page, from_time, to_time, ``extra``.
 
-    The next row is fetched as a whole struct, so a next row with a null page is told
-    apart from no next row at all. Only the few needed columns enter the shuffle. Rows
-    equal in time and page are further ordered by the ``extra`` columns, so that a move
+    Rows equal in time and page are further ordered by the ``extra`` columns, so a move
     carries the same ``extra`` values on every run.
     """
-    nxt = F.lead(F.struct(F.col("page_id").alias("p"), F.col("action_time").alias("t"))) \
-        .over(session_window(extra))
-    moves = actions.select("session_id", "page_id", "action_time", *extra,
-                           nxt.alias("__next"))
-    return moves.where(F.col("__next").isNotNull()).select(
-        "session_id", F.col("page_id").alias("from_page"), F.col("__next.p").alias("to_page"),
-        F.col("action_time").alias("from_time"), F.col("__next.t").alias("to_time"), *extra)
+    moves = page_moves(actions, extra)
+    return moves.select("session_id", "from_page", "to_page", "from_time", "to_time", *extra,
+                        F.explode(F.array_repeat(F.lit(True), F.col("weight").cast("int")))
+                        .alias("__one")).drop("__one")
 
 
 def page_visit_counts(actions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -46,10 +104,14 @@ def page_visit_counts(actions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame
 
 
 def page_transition_counts(moves: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Moves per (from_page, to_page), both non-null; repeats within a session all count."""
+    """Moves per (from_page, to_page), both non-null; repeats within a session all count.
+
+    Takes weighted moves (``page_moves``) or one row per move (``page_transitions``).
+    """
+    weight = F.col("weight") if "weight" in moves.columns else F.lit(1)
     return (moves.where(F.col("from_page").isNotNull() & F.col("to_page").isNotNull())
             .groupBy(*by, "from_page", "to_page")
-            .agg(F.count(F.lit(1)).alias("transition_count")))
+            .agg(F.sum(weight).cast("bigint").alias("transition_count")))
 
 
 def flow_pairs(flow: list[int]) -> list[tuple[int, int]]:
@@ -102,7 +164,7 @@ def page_flow_conversion(actions: DataFrame, flow: list[int],
     Both counts shrink to at most one row per pair (or page) before they are joined, and
     only visits of pages that start a pair are counted.
     """
-    moves = page_transitions(actions, extra=by)
+    moves = page_moves(actions, extra=by)
     wanted = moves.where(is_flow_pair(flow))
     counts = page_transition_counts(wanted, by)
     starts = sorted({a for a, _ in flow_pairs(flow)})
@@ -116,7 +178,7 @@ def page_flow_conversion(actions: DataFrame, flow: list[int],
 
 def page_pair_conversion_all(actions: DataFrame) -> DataFrame:
     """Every page pair with a move: transition_count, visit_count and conversion_rate."""
-    counts = page_transition_counts(page_transitions(actions))
+    counts = page_transition_counts(page_moves(actions))
     visits = page_visit_counts(actions).where(F.col("page_id").isNotNull())
     return conversion_rates(counts, visits)
 
@@ -124,18 +186,49 @@ def page_pair_conversion_all(actions: DataFrame) -> DataFrame:
 def path_completion_sessions(actions: DataFrame, flow: list[int]) -> DataFrame:
     """Sessions whose consecutive pages walk ``flow`` exactly, with the number of walks.
 
-    Each row looks ahead len(flow) - 1 rows of its session; overlapping walks all count,
-    and a null or repeated page breaks a walk.
+    A walk is a chain of len(flow) - 1 moves, each equal to the next pair of the path and
+    starting at the row where the previous one ended. Only moves on path pairs take part;
+    they are chained by equi-joins on the row they share (session, time, page and copy
+    number), keys that are unique per row, so no session is gathered in one task. The
+    path moves are checkpointed once and read by every step.
+    Overlapping walks all count, and a null or repeated page breaks a walk.
     """
-    w = session_window()
-    steps = [F.col("page_id") == int(flow[0])]
-    for i, page in enumerate(flow[1:], start=1):
-        ahead = F.lead(F.struct(F.col("page_id").alias("p")), i).over(w)
-        steps.append(ahead.isNotNull() & (ahead["p"] == int(page)))
-    walk = reduce(lambda x, y: x & y, steps)
-    marked = actions.select("session_id", F.coalesce(walk, F.lit(False)).alias("__walk"))
-    return (marked.groupBy("session_id").agg(F.count_if("__walk").alias("completions"))
-            .where(F.col("completions") > 0))
+    flow = [int(p) for p in flow]
+    if len(flow) == 1:
+        hits = actions.where(F.col("page_id") == flow[0])
+        return hits.groupBy("session_id").agg(F.count(F.lit(1)).alias("completions"))
+    moves = page_moves(actions).where(is_flow_pair(flow))
+    self_pairs = {a for a, b in zip(flow, flow[1:]) if a == b}
+    run_moves = moves.where(F.col("from_copy") >= 0)
+    if self_pairs:
+        loops = moves.where((F.col("from_copy") < 0) & F.col("from_page").isin(sorted(self_pairs)))
+        idx = F.sequence(F.lit(0), (F.col("weight") - 1).cast("bigint"))
+        loops = loops.select("session_id", "from_page", "to_page", "from_time", "to_time",
+                             F.explode(idx).alias("from_copy")) \
+            .withColumn("to_copy", F.col("from_copy") + 1)
+        run_moves = run_moves.select(*loops.columns).unionByName(loops)
+    # Every step of the chain reads these moves; materialize them once in the shared
+    # checkpoint folder instead of recomputing the session ordering per step.
+    work_root(actions.sparkSession)
+    run_moves = run_moves.select("session_id", "from_page", "to_page", "from_time", "to_time",
+                                 "from_copy", "to_copy").checkpoint(eager=True)
+
+    def step(j: int) -> DataFrame:
+        a, b = flow[j], flow[j + 1]
+        m = run_moves.where((F.col("from_page") == a) & (F.col("to_page") == b))
+        return m.select(F.col("session_id").alias(f"s{j}"), F.col("from_time").alias(f"ft{j}"),
+                        F.col("from_page").alias(f"fp{j}"), F.col("from_copy").alias(f"fc{j}"),
+                        F.col("to_time").alias(f"tt{j}"), F.col("to_page").alias(f"tp{j}"),
+                        F.col("to_copy").alias(f"tc{j}"))
+
+    chain = step(0)
+    for j in range(1, len(flow) - 1):
+        nxt = step(j)
+        cond = (chain[f"s{j - 1}"].eqNullSafe(nxt[f"s{j}"]) & (chain[f"tt{j - 1}"] == nxt[f"ft{j}"])
+                & (chain[f"tp{j - 1}"] == nxt[f"fp{j}"]) & (chain[f"tc{j - 1}"] == nxt[f"fc{j}"]))
+        chain = chain.join(nxt, cond, "inner").select("s0", *nxt.columns)
+    return (chain.groupBy(F.col("s0").alias("session_id"))
+            .agg(F.count(F.lit(1)).alias("completions")))
 
 
 def page_entry_exit_counts(actions: DataFrame) -> DataFrame:
