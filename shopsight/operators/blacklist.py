@@ -38,11 +38,11 @@ def blocked_users(seed: DataFrame, blocks: DataFrame | None = None) -> DataFrame
 
 
 def admit(clicks: DataFrame, blocked: DataFrame) -> DataFrame:
-    """Clicks not dropped by a block: the user is not blocked, or was blocked by a batch of
-    an hour not before the click's batch hour. Members match the user id's decimal text.
+    """Rows not dropped by a block: the user is not blocked, or was blocked by a batch of
+    an hour not before the row's batch hour. Members match the user id's decimal text.
 
     Several blocks of one user (a seed entry and a later one) are reduced to the earliest
-    before the join, so no click is duplicated.
+    before the join, so no row is duplicated.
     """
     earliest = blocked.groupBy("member").agg(
         F.max(F.col("blocked_hour").isNull()).alias("__always"),
@@ -63,8 +63,10 @@ def advance(clicks: DataFrame, blocked: DataFrame, prior: DataFrame | None,
     ``click_count`` and the new total ``total``, and (user_id, blocked_hour) of users
     blocked by these batches.
     """
-    admitted = admit(clicks, blocked)
-    per_hour = admitted.groupBy(*KEY, "batch_hour").agg(F.count(F.lit(1)).alias("n"))
+    # Reduce to counts per key and hour first: the join with the blacklist then sees one
+    # row per (day, user, ad, hour), however many clicks a heavy user makes.
+    counted = clicks.groupBy(*KEY, "batch_hour").agg(F.count(F.lit(1)).alias("n"))
+    per_hour = admit(counted, blocked)
     if prior is not None:
         before = prior.select(*KEY, F.col("click_count").alias("__prior"))
         per_hour = per_hour.join(before, KEY, "left")
