@@ -1,10 +1,11 @@
 """Click blacklist with the running counts held in Spark's state store.
 
 State is keyed by user: the hour the user was blocked (or null) and the user's running
-count per (day, ad). Each micro-batch of a user's clicks is reduced to counts per
-(arrival hour, day, ad), replayed hour by hour, and the user is blocked in the first hour
-in which a count reaches ``min_clicks``; the whole hour is counted first. A blocked user's
-later clicks are dropped and the user is emitted once. The seed blacklist is joined as a
+count per (day, ad). Each micro-batch of a user's clicks is replayed in order of arrival
+hour, and the user is blocked in the first hour in which a count reaches ``min_clicks``;
+the whole hour is counted first. The replay is a plain loop over the user's rows, cheaper
+than a pandas group-by for the small per-user groups of a micro-batch. A blocked user's
+later clicks are dropped, the counts are released, and the user is emitted once. The seed blacklist is joined as a
 static table, so edits to it are seen after a restart.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,28 +31,37 @@ def _advance_user(min_clicks: int):
         (user_id,) = key
         if state.exists:
             blocked_hour, days, ads, counts = state.get
-            running = {(d, a): int(c) for d, a, c in zip(days, ads, counts)}
+            running = {(d, int(a)): int(c) for d, a, c in zip(days, ads, counts)}
         else:
             blocked_hour, running = None, {}
         if blocked_hour is not None:
             for _ in batches:
                 pass
             return
-        parts = [pdf.groupby(["batch_hour", "day", "ad_id"], sort=False).size() for pdf in batches]
+        parts = [(pdf["batch_hour"].to_numpy(), pdf["day"].to_numpy(), pdf["ad_id"].to_numpy())
+                 for pdf in batches]
         if not parts:
             return
-        per_hour = pd.concat(parts).groupby(level=[0, 1, 2]).sum().sort_index(level=0)
-        for hour, chunk in per_hour.groupby(level=0, sort=True):
-            for (_, day, ad), n in chunk.items():
-                running[(day, ad)] = running.get((day, ad), 0) + int(n)
-            if max(running[(d, a)] for _, d, a in chunk.index) >= min_clicks:
-                blocked_hour = hour
+        hours = np.concatenate([h for h, _, _ in parts])
+        days_ = np.concatenate([d for _, d, _ in parts])
+        ads_ = np.concatenate([a for _, _, a in parts])
+        # Replay the user's clicks hour by hour; the hour that reaches the threshold is
+        # counted in full before the user is blocked.
+        current, peak = None, 0
+        for i in np.argsort(hours, kind="stable"):
+            if current is not None and hours[i] != current and peak >= min_clicks:
                 break
-        if blocked_hour is not None:
+            if hours[i] != current:
+                current, peak = hours[i], 0
+            k = (days_[i], int(ads_[i]))
+            running[k] = running.get(k, 0) + 1
+            peak = max(peak, running[k])
+        if current is not None and peak >= min_clicks:
+            blocked_hour = pd.Timestamp(current)
             running = {}
         items = list(running.items())
-        state.update((blocked_hour, [k[0] for k, _ in items], [int(k[1]) for k, _ in items],
-                      [int(v) for _, v in items]))
+        state.update((blocked_hour, [k[0] for k, _ in items], [k[1] for k, _ in items],
+                      [v for _, v in items]))
         if blocked_hour is not None:
             yield pd.DataFrame({"user_id": [user_id], "blocked_hour": [blocked_hour]})
 

@@ -96,3 +96,52 @@ def test_blacklist_matches_brute_force_loop(spark, scratch):
     assert got_counts == {(d, int(u), int(a)): n for (d, u, a), n in counts.items()}
     assert {str(r["user_id"]) for r in got if r["blocked"]} == \
         {str(u) for (_, u, _) in counts if str(u) in blocked}
+
+
+def _stage(table: pd.DataFrame, landing: str, cuts: list[int], i: int) -> None:
+    part = table.iloc[cuts[i]:cuts[i + 1]]
+    pq.write_table(pa.Table.from_pandas(part, preserve_index=False),
+                   os.path.join(landing, f"ad_click_log-{i:03d}.parquet"))
+
+
+def _sorted_log(source: str) -> pd.DataFrame:
+    table = pq.read_table(os.path.join(source, "ad_click_log.parquet")).to_pandas()
+    return table.sort_values(["arrival_ts", "log_offset"]).reset_index(drop=True)
+
+
+def test_stateful_blacklist_resumes_after_restarts(spark, scratch):
+    source = data_dir("odd")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    table = _sorted_log(source)
+    cuts = [0, len(table) // 4, len(table) // 2 + 3, len(table)]
+    work = os.path.join(scratch, "work")
+    seed = read_blacklist_seed(spark, source)
+    for i in range(3):
+        _stage(table, landing, cuts, i)
+        stream = read_ad_log_stream(spark, landing, file_pattern="ad_click_log*.parquet")
+        jobs.drain(*jobs.start_stateful_blacklist(spark, stream, seed, work,
+                                                  trigger_options(available_now=True), 10))
+    got = jobs.read_blocked(spark, os.path.join(work, "blocked"))
+    expected = duck(source).execute(
+        reference_sql.load("ad_blacklist_stateful").replace(">= 51", ">= 10")).fetchall()
+    assert len(expected) > 0
+    assert_same_rows(got.collect(), expected)
+
+
+def test_running_totals_resume_after_restarts(spark, scratch):
+    source = data_dir("odd")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    table = _sorted_log(source)
+    cuts = [0, len(table) // 3, 2 * len(table) // 3, len(table)]
+    work = os.path.join(scratch, "work")
+    for i in range(3):
+        _stage(table, landing, cuts, i)
+        got = jobs.run_running_totals(spark, landing, jobs.T.area_city_keys(),
+                                      ["day", "area", "city", "ad_id"], work)
+    expected = duck(source).execute(reference_sql.load("ad_clicks_by_area_city")).fetchall()
+    assert_same_rows(got.collect(), expected)
+    rejects = spark.read.parquet(os.path.join(work, "rejects"))
+    expected_rejects = duck(source).execute(reference_sql.load("ad_click_rejects")).fetchall()
+    assert_same_rows(rejects.select("log_offset", "value", "reason").collect(), expected_rejects)
