@@ -32,9 +32,14 @@ def field(parts: Column, position: int) -> Column:
 
 
 def as_integer(text: Column) -> Column:
-    """A 64-bit integer written as an optional minus sign and decimal digits, or null."""
+    """A 64-bit integer written as an optional minus sign and decimal digits, or null.
+
+    Text of any other shape becomes '' before the cast, and out-of-range digits fail the
+    cast, so both give null. Written without a conditional, so the optimizer can share
+    the trimmed field between the filter and the projection.
+    """
     trimmed = F.trim(text, F.lit(ASCII_SPACE))
-    return F.when(trimmed.rlike("^-?[0-9]+$"), trimmed.try_cast("bigint"))
+    return F.regexp_extract(trimmed, "^-?[0-9]+$", 0).try_cast("bigint")
 
 
 def reject_reason(value: Column) -> Column:
