@@ -50,7 +50,7 @@ def page_moves(actions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     Moves are found in three parts, none of which gathers a whole session in one task:
     runs of copies move to themselves (weight copies - 1); within a session-hour bucket each
     run moves to the next run; and the last run of a bucket moves to the first run of the
-    session's next bucket, found from per-bucket first and last runs. A bucket holds at most
+    session's next bucket, found from the last run of each bucket. A bucket holds at most
     one run per distinct (second, page, extra) value, so its size is bounded by the key
     space and not by the data. ``from_copy`` and ``to_copy`` number the copies of a run and
     identify rows, so that consecutive moves can be chained.
@@ -58,32 +58,42 @@ def page_moves(actions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     runs = action_runs(actions, extra)
 
     within = Window.partitionBy("session_id", "bucket").orderBy(*session_order(extra))
-    nxt = runs.select("session_id", "bucket", _node(extra=extra).alias("a"),
-                      F.lead(_node(extra=extra)).over(within).alias("b"))
-    inner = nxt.where(F.col("b").isNotNull())
-
-    ends = runs.groupBy("session_id", "bucket").agg(F.min(_node(extra=extra)).alias("first"),
-                                                    F.max(_node(extra=extra)).alias("last"))
+    node = _node(extra=extra)
+    # One explicit shuffle by (session, bucket) serves both the ordered pass and the
+    # bucket ends below.
+    framed = runs.repartition("session_id", "bucket").select(
+        "session_id", "bucket", node.alias("a"),
+                         F.lead(node).over(within).alias("b"),
+                         F.first(node).over(within).alias("f"))
+    x_cols = [F.col(f"a.x_{c}").alias(c) for c in extra]
+
+    # Each run gives its move to the next run of the bucket and, if it has copies, the
+    # moves among its copies; both come out of one pass over the ordered runs.
+    to_next = F.when(F.col("b").isNotNull(), F.struct(
+        F.col("b.p").alias("to_page"), F.col("b.t").alias("to_time"),
+        (F.col("a.c") - 1).alias("from_copy"), F.lit(0).cast("bigint").alias("to_copy"),
+        F.lit(1).cast("bigint").alias("weight")))
+    to_self = F.when(F.col("a.c") > 1, F.struct(
+        F.col("a.p").alias("to_page"), F.col("a.t").alias("to_time"),
+        F.lit(-1).cast("bigint").alias("from_copy"), F.lit(-1).cast("bigint").alias("to_copy"),
+        (F.col("a.c") - 1).alias("weight")))
+    local = framed.select("session_id", "a", F.explode(
+        F.filter(F.array(to_next, to_self), lambda m: m.isNotNull())).alias("m"))
+    local = local.select("session_id", F.col("a.p").alias("from_page"), "m.to_page",
+                         F.col("a.t").alias("from_time"), "m.to_time", *x_cols,
+                         "m.from_copy", "m.to_copy", "m.weight")
+
+    # The last run of each bucket (no lead) carries the bucket's first run too; ordering
+    # these few rows per session links each bucket's last run to the next bucket's first.
+    ends = framed.where(F.col("b").isNull())
     across = Window.partitionBy("session_id").orderBy(F.col("bucket").asc_nulls_first())
-    linked = ends.select("session_id", F.col("last").alias("a"),
-                         F.lead("first").over(across).alias("b"))
-    cross = linked.where(F.col("b").isNotNull())
-
-    def run_to_run(df: DataFrame) -> DataFrame:
-        return df.select("session_id", F.col("a.p").alias("from_page"),
-                         F.col("b.p").alias("to_page"), F.col("a.t").alias("from_time"),
-                         F.col("b.t").alias("to_time"),
-                         *[F.col(f"a.x_{c}").alias(c) for c in extra],
-                         (F.col("a.c") - 1).alias("from_copy"), F.lit(0).cast("bigint").alias("to_copy"),
-                         F.lit(1).cast("bigint").alias("weight"))
-
-    self_moves = runs.where(F.col("copies") > 1).select(
-        "session_id", F.col("page_id").alias("from_page"), F.col("page_id").alias("to_page"),
-        F.col("action_time").alias("from_time"), F.col("action_time").alias("to_time"),
-        *extra, F.lit(-1).cast("bigint").alias("from_copy"),
-        F.lit(-1).cast("bigint").alias("to_copy"),
-        (F.col("copies") - 1).alias("weight"))
-    return run_to_run(inner).unionByName(run_to_run(cross)).unionByName(self_moves)
+    linked = ends.select("session_id", "a", F.lead("f").over(across).alias("b"))
+    cross = linked.where(F.col("b").isNotNull()).select(
+        "session_id", F.col("a.p").alias("from_page"), F.col("b.p").alias("to_page"),
+        F.col("a.t").alias("from_time"), F.col("b.t").alias("to_time"), *x_cols,
+        (F.col("a.c") - 1).alias("from_copy"), F.lit(0).cast("bigint").alias("to_copy"),
+        F.lit(1).cast("bigint").alias("weight"))
+    return local.unionByName(cross)
 
 
 def page_transitions(actions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
