@@ -52,19 +52,20 @@ def reject_reason(value: Column) -> Column:
             .when(as_integer(field(parts, 5)).isNull(), F.lit("bad_ad")))
 
 
-def parsed_fields(value: Column) -> dict[str, Column]:
+def parsed_fields(value: Column, tz: str = "UTC") -> dict[str, Column]:
     """Typed fields of a message: ts_ms, ts, day, area, city, user_id, ad_id.
 
-    The day is the UTC calendar day of the click, from epoch arithmetic, so it does not
-    depend on the session time zone. Only meaningful where ``reject_reason`` is null.
+    The day is the calendar day of the click in time zone ``tz`` (see ``event_day``), not
+    in the session's or the machine's zone. Only meaningful where ``reject_reason`` is null.
     """
     parts = fields(value)
     ts_ms = as_integer(field(parts, 1))
     safe_ms = F.when((ts_ms >= 0) & (ts_ms <= MAX_TS_MS), ts_ms)
+    ts = F.timestamp_millis(safe_ms)
     return {
         "ts_ms": safe_ms,
-        "ts": F.timestamp_millis(safe_ms),
-        "day": F.date_from_unix_date(F.floor(safe_ms / F.lit(MS_PER_DAY)).cast("int")),
+        "ts": ts,
+        "day": event_day(ts, tz, safe_ms),
         "area": field(parts, 2),
         "city": field(parts, 3),
         "user_id": as_integer(field(parts, 4)),
@@ -72,6 +73,24 @@ def parsed_fields(value: Column) -> dict[str, Column]:
     }
 
 
+def event_day(ts: Column, tz: str = "UTC", epoch_ms: Column | None = None) -> Column:
+    """Calendar day of an instant in time zone ``tz``.
+
+    For UTC the day comes from epoch arithmetic (``epoch_ms`` if given); other zones shift
+    the instant to the zone's wall clock first. Neither depends on the session time zone.
+    """
+    if tz.upper() in ("UTC", "Z", "+00:00"):
+        ms = epoch_ms if epoch_ms is not None else F.unix_millis(ts)
+        return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+    return F.to_date(F.from_utc_timestamp(F.to_utc_timestamp(ts, F.current_timezone()), tz))
+
+
+def event_time_text(ts: Column, tz: str = "UTC", pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """An instant written with a datetime pattern on the wall clock of ``tz``."""
+    return F.date_format(F.from_utc_timestamp(F.to_utc_timestamp(ts, F.current_timezone()), tz),
+                         pattern)
+
+
 def hour_start(ts: Column) -> Column:
     """Start of the UTC clock hour holding ``ts``, independent of the session time zone."""
     micros = F.unix_micros(ts)

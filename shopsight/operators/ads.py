@@ -11,19 +11,21 @@ from shopsight.operators.ranking import top_n_per_group
 CLICK_COLUMNS = ("log_offset", "ts", "day", "area", "city", "user_id", "ad_id")
 
 
-def with_parse(log: DataFrame, keep: tuple[str, ...] = ("log_offset",)) -> DataFrame:
-    """``keep`` columns plus the reject reason and the parsed fields of every message."""
-    parsed = L.parsed_fields(F.col("value"))
+def with_parse(log: DataFrame, keep: tuple[str, ...] = ("log_offset",), tz: str = "UTC") -> DataFrame:
+    """``keep`` columns plus the reject reason and the parsed fields of every message;
+    days are calendar days in time zone ``tz``."""
+    parsed = L.parsed_fields(F.col("value"), tz)
     return log.select(*keep, L.reject_reason(F.col("value")).alias("reason"),
                       *[c.alias(name) for name, c in parsed.items()])
 
 
-def parse_ad_clicks(log: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def parse_ad_clicks(log: DataFrame, extra: tuple[str, ...] = (), tz: str = "UTC") -> DataFrame:
     """The valid messages as typed clicks: log_offset, ts, day, area, city, user_id, ad_id.
 
-    ``extra`` log columns (such as arrival_ts) are carried along after them.
+    ``extra`` log columns (such as arrival_ts) are carried along after them; ``day`` is the
+    click's calendar day in time zone ``tz``.
     """
-    parsed = with_parse(log, keep=("log_offset", *extra))
+    parsed = with_parse(log, keep=("log_offset", *extra), tz=tz)
     return parsed.where(F.col("reason").isNull()).select(*CLICK_COLUMNS, *extra)
 
 

@@ -34,3 +34,15 @@ def read_ad_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_blacklist_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored set of blocked users, as text members."""
     return read_table(spark, tables_dir, "blacklist_seed")
+
+
+def read_catalog_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
+    """Read table ``name`` of a catalog database and bind it to the table's fixed schema.
+
+    Columns are selected by name and cast to the declared types, so a table written with
+    extra columns or wider types still reads as the record the jobs expect.
+    """
+    full = f"`{database}`.`{name}`" if database else f"`{name}`"
+    df = spark.read.table(full)
+    schema = schemas.TABLE_SCHEMAS[name]
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -210,3 +210,19 @@ def test_parsed_click_round_trips_to_the_same_line(spark):
     assert (row["day"], row["user_id"], row["ad_id"]) == (dt.date(2019, 4, 30), 7, 3)
     assert [r["value"] for r in ad_ops.encode_ad_lines(clicks).collect()] == \
         ["1556582400123 nörth c1 7 3"]
+
+
+def test_event_day_in_other_time_zones(spark):
+    from pyspark.sql import functions as F
+
+    from shopsight.functions import ad_lines as L
+
+    # 2019-04-30 23:30:00 UTC is already May 1st in Shanghai and still April 30th in New York.
+    log = spark.createDataFrame([(0, 0, BASE_ARRIVAL, "1556667000000 north c1 1 1")], AD_CLICK_LOG)
+    days = {tz: ad_ops.parse_ad_clicks(log, tz=tz).first()["day"]
+            for tz in ("UTC", "Asia/Shanghai", "America/New_York")}
+    assert days == {"UTC": dt.date(2019, 4, 30), "Asia/Shanghai": dt.date(2019, 5, 1),
+                    "America/New_York": dt.date(2019, 4, 30)}
+    text = ad_ops.parse_ad_clicks(log).select(
+        L.event_time_text(F.col("ts"), "Asia/Shanghai").alias("t")).first()["t"]
+    assert text == "2019-05-01 07:30:00"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopsight.plans import sql as reference_sql
 from shopsight.plans import warehouse
 from shopsight.schemas import ACTION_COLUMNS
-from shopsight.sources.tables import read_actions
+from shopsight.sources.tables import read_actions, read_catalog_table
 
 from .conftest import assert_same_rows, data_dir, duck
 
@@ -71,7 +71,8 @@ def test_replace_mall_tables_twice(spark):
     for _ in range(2):
         got = warehouse.replace_mall_tables(spark, folder, database="test_shop")
         assert_same_rows(got.collect(), expected)
-    stored = spark.table("test_shop.user_visit_action").select(*ACTION_COLUMNS)
+    stored = read_catalog_table(spark, "user_visit_action", "test_shop")
+    assert stored.columns == ACTION_COLUMNS
     source = read_actions(spark, folder)
     assert stored.exceptAll(source).count() == 0 and source.exceptAll(stored).count() == 0
 
