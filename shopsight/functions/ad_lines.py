@@ -20,6 +20,12 @@ US_PER_HOUR = 3_600_000_000
 
 REASONS = ("too_few_fields", "bad_ts", "bad_user", "bad_ad")
 
+# The shape of a parseable message as one pattern: numeric fields 1, 4 and 5 (digits with
+# an optional minus, padded by white space other than the separating blank), any text in
+# fields 2 and 3, and optionally further fields.
+_NUM = r"[\t\n\x0B\f\r]*-?[0-9]+[\t\n\x0B\f\r]*"
+LINE_SHAPE = rf"(?s)^{_NUM} [^ ]* [^ ]* {_NUM} {_NUM}( .*)?\z"
+
 
 def fields(value: Column) -> Column:
     """The message split on every single space, empty fields included."""
@@ -52,14 +58,33 @@ def reject_reason(value: Column) -> Column:
             .when(as_integer(field(parts, 5)).isNull(), F.lit("bad_ad")))
 
 
-def parsed_fields(value: Column, tz: str = "UTC") -> dict[str, Column]:
+def parseable(value: Column) -> Column:
+    """True for a message that parses: the right shape, a time in range and 64-bit ids.
+
+    One pattern match checks the shape of the whole line, so the per-field work is left
+    to the casts; it agrees with ``reject_reason`` being null.
+    """
+    parts = fields(value)
+    ts, user, ad = (_number(field(parts, i)) for i in (1, 4, 5))
+    ok = value.rlike(LINE_SHAPE) & ts.between(0, MAX_TS_MS) & user.isNotNull() & ad.isNotNull()
+    return F.coalesce(ok, F.lit(False))
+
+
+def _number(text: Column) -> Column:
+    """The integer of a field already known to be digits padded by white space."""
+    return F.trim(text, F.lit(ASCII_SPACE)).try_cast("bigint")
+
+
+def parsed_fields(value: Column, tz: str = "UTC", shape_checked: bool = False) -> dict[str, Column]:
     """Typed fields of a message: ts_ms, ts, day, area, city, user_id, ad_id.
 
     The day is the calendar day of the click in time zone ``tz`` (see ``event_day``), not
-    in the session's or the machine's zone. Only meaningful where ``reject_reason`` is null.
+    in the session's or the machine's zone. Only meaningful where ``reject_reason`` is null;
+    with ``shape_checked`` (rows kept by ``parseable``) the numeric fields are cast directly.
     """
     parts = fields(value)
-    ts_ms = as_integer(field(parts, 1))
+    to_int = _number if shape_checked else as_integer
+    ts_ms = to_int(field(parts, 1))
     safe_ms = F.when((ts_ms >= 0) & (ts_ms <= MAX_TS_MS), ts_ms)
     ts = F.timestamp_millis(safe_ms)
     return {
@@ -68,8 +93,8 @@ def parsed_fields(value: Column, tz: str = "UTC") -> dict[str, Column]:
         "day": event_day(ts, tz, safe_ms),
         "area": field(parts, 2),
         "city": field(parts, 3),
-        "user_id": as_integer(field(parts, 4)),
-        "ad_id": as_integer(field(parts, 5)),
+        "user_id": to_int(field(parts, 4)),
+        "ad_id": to_int(field(parts, 5)),
     }
 
 

@@ -25,8 +25,10 @@ def parse_ad_clicks(log: DataFrame, extra: tuple[str, ...] = (), tz: str = "UTC"
     ``extra`` log columns (such as arrival_ts) are carried along after them; ``day`` is the
     click's calendar day in time zone ``tz``.
     """
-    parsed = with_parse(log, keep=("log_offset", *extra), tz=tz)
-    return parsed.where(F.col("reason").isNull()).select(*CLICK_COLUMNS, *extra)
+    parsed = L.parsed_fields(F.col("value"), tz, shape_checked=True)
+    kept = log.where(L.parseable(F.col("value")))
+    return kept.select(*[parsed[c].alias(c) if c in parsed else F.col(c) for c in CLICK_COLUMNS],
+                       *extra)
 
 
 def ad_click_rejects(log: DataFrame) -> DataFrame:

@@ -226,3 +226,26 @@ def test_event_day_in_other_time_zones(spark):
     text = ad_ops.parse_ad_clicks(log).select(
         L.event_time_text(F.col("ts"), "Asia/Shanghai").alias("t")).first()["t"]
     assert text == "2019-05-01 07:30:00"
+
+
+def test_line_shape_gate_agrees_with_reject_reasons(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from shopsight.functions import ad_lines as L
+
+    rng = random.Random(7)
+    pieces = ["1556582400000", "0", "-0", "-5", "+5", "007", "99999999999999999999", "9223372036854775807",
+              "253402300799999", "253402300800000", "a", "é", "", "\t", "\n", "\x0b", "\x0c", "\r",
+              "\x01", " ", "1.5", "north", "c 1"]
+    lines = []
+    for _ in range(3000):
+        n = rng.randint(0, 8)
+        lines.append(" ".join("".join(rng.choice(pieces) for _ in range(rng.randint(0, 2)))
+                              for _ in range(n)))
+    log = spark.createDataFrame([(i, 0, BASE_ARRIVAL, v) for i, v in enumerate(lines)], AD_CLICK_LOG)
+    rows = log.select(L.parseable(F.col("value")).alias("gate"),
+                      L.reject_reason(F.col("value")).isNull().alias("clean")).collect()
+    assert all(r["gate"] == r["clean"] for r in rows)
+    assert 0 < sum(r["gate"] for r in rows) < len(rows)
