@@ -32,10 +32,12 @@ def parse_ad_clicks(log: DataFrame, extra: tuple[str, ...] = (), tz: str = "UTC"
 
 
 def ad_click_rejects(log: DataFrame) -> DataFrame:
-    """The messages that cannot be parsed: log_offset, value unchanged and the reason."""
-    reason = L.reject_reason(F.col("value"))
-    return (log.select("log_offset", "value", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    """The messages that cannot be parsed: log_offset, value unchanged and the reason.
+
+    The cheap line-shape gate picks the rejects; only they are taken apart for a reason.
+    """
+    rejected = log.where(~L.parseable(F.col("value")))
+    return rejected.select("log_offset", "value", L.reject_reason(F.col("value")).alias("reason"))
 
 
 def encode_ad_lines(clicks: DataFrame) -> DataFrame:

@@ -53,9 +53,18 @@ def admit(clicks: DataFrame, blocked: DataFrame) -> DataFrame:
     return joined.where(keep).drop("member", "__always", "__until")
 
 
-def advance(clicks: DataFrame, blocked: DataFrame, prior: DataFrame | None,
+def hourly_counts(clicks: DataFrame) -> DataFrame:
+    """Clicks (with batch_hour) counted per (day, user_id, ad_id, batch_hour) as ``n``.
+
+    Everything after this works on these counts, so the join with the blacklist sees one
+    row per key and hour, however many clicks a heavy user makes.
+    """
+    return clicks.groupBy(*KEY, "batch_hour").agg(F.count(F.lit(1)).alias("n"))
+
+
+def advance(counted: DataFrame, blocked: DataFrame, prior: DataFrame | None,
             min_clicks: int) -> tuple[DataFrame, DataFrame]:
-    """Run one or more hourly batches of ``clicks`` (with batch_hour) against the state.
+    """Run one or more hourly batches, given as ``hourly_counts``, against the state.
 
     ``blocked``: (member, blocked_hour) of blocks raised before these batches; ``prior``:
     running (day, user_id, ad_id, click_count) before them, or None.
@@ -63,9 +72,6 @@ def advance(clicks: DataFrame, blocked: DataFrame, prior: DataFrame | None,
     ``click_count`` and the new total ``total``, and (user_id, blocked_hour) of users
     blocked by these batches.
     """
-    # Reduce to counts per key and hour first: the join with the blacklist then sees one
-    # row per (day, user, ad, hour), however many clicks a heavy user makes.
-    counted = clicks.groupBy(*KEY, "batch_hour").agg(F.count(F.lit(1)).alias("n"))
     per_hour = admit(counted, blocked)
     if prior is not None:
         before = prior.select(*KEY, F.col("click_count").alias("__prior"))
@@ -93,7 +99,7 @@ def advance(clicks: DataFrame, blocked: DataFrame, prior: DataFrame | None,
 
 def replay(clicks: DataFrame, seed: DataFrame, min_clicks: int = 100) -> tuple[DataFrame, DataFrame]:
     """Replay a stored log from an empty state: (admitted counts, new blocks)."""
-    return advance(with_batch_hour(clicks), blocked_users(seed), None, min_clicks)
+    return advance(hourly_counts(with_batch_hour(clicks)), blocked_users(seed), None, min_clicks)
 
 
 def blacklist_replay(clicks: DataFrame, seed: DataFrame, min_clicks: int = 100) -> DataFrame:

@@ -4,7 +4,8 @@ The blacklist is a cycle: users blocked by one batch filter the next. A streamin
 cannot express that (a stream-static join keeps its first listing of the static side), so
 each micro-batch runs as a batch job inside ``foreachBatch``:
 
-1. set aside the messages that cannot be parsed;
+1. set aside the messages that cannot be parsed, and count the others per
+   (day, user, ad, arrival hour);
 2. read the seed blacklist and the blocks raised by earlier batches;
 3. read the running totals of the (day, user, ad) keys of the batch's days;
 4. run the hourly batches of the micro-batch (see ``operators.blacklist.advance``);
@@ -26,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopsight.functions.keys import key_label
 from shopsight.operators import blacklist as bl
-from shopsight.operators.ads import CLICK_COLUMNS, with_parse
+from shopsight.operators.ads import ad_click_rejects, parse_ad_clicks
 from shopsight.sources.kv import TableSetStore, _overwrite_partition
 
 USER_AD_HASH = "date:user:ad:clickcount"
@@ -72,20 +73,21 @@ class AdBlacklistJob:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Run one micro-batch of raw log rows."""
-        parsed = with_parse(batch, keep=("log_offset", "value", "arrival_ts")).persist()
+        batch.persist()
+        counted = None
         try:
-            rejects = parsed.where(F.col("reason").isNotNull()).select(
-                "log_offset", "value", "reason", F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
+            rejects = ad_click_rejects(batch).withColumn(
+                "batch_id", F.lit(int(batch_id)).cast("bigint"))
             _overwrite_partition(rejects, self.rejects_path)
 
-            clicks = bl.with_batch_hour(parsed.where(F.col("reason").isNull())
-                                        .select(*CLICK_COLUMNS, "arrival_ts"))
+            clicks = bl.with_batch_hour(parse_ad_clicks(batch, extra=("arrival_ts",)))
+            counted = bl.hourly_counts(clicks).persist()
             # The days of one micro-batch are few: at most the span of its late clicks.
-            days = [r["day"] for r in clicks.select("day").distinct().collect()]
+            days = [r["day"] for r in counted.select("day").distinct().collect()]
             if not days:
                 return
             blocked = bl.blocked_users(self.read_seed(), self._prior_blocks(batch_id))
-            deltas, new_blocks = bl.advance(clicks, blocked, self._prior_totals(days, batch_id),
+            deltas, new_blocks = bl.advance(counted, blocked, self._prior_totals(days, batch_id),
                                             self.min_clicks)
             totals = deltas.select(*bl.KEY, F.col("total").alias("click_count"),
                                    F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
@@ -103,7 +105,9 @@ class AdBlacklistJob:
                     value_col="click_count")
                 self.mirror.sadd(members, BLACKLIST_SET)
         finally:
-            parsed.unpersist()
+            if counted is not None:
+                counted.unpersist()
+            batch.unpersist()
 
     def start(self, log_stream: DataFrame, checkpoint: str, trigger: dict) -> StreamingQuery:
         """Start the job on a stream of raw log rows."""
