@@ -12,7 +12,10 @@ each micro-batch runs as a batch job inside ``foreachBatch``:
 5. write the new totals and the new blocks as this batch's partitions.
 
 Every write replaces only its own batch partition and every read looks only at earlier
-batches, so a retried or replayed micro-batch leaves the stores exactly as before. Blocks
+batches, so a retried or replayed micro-batch leaves the stores exactly as before. Every
+``snapshot_every`` batches the latest totals are also written as one snapshot, so a batch
+reads one snapshot and at most ``snapshot_every`` later batch partitions, not the whole
+history. Blocks
 keep the hour that raised them: a click is dropped only if it arrived in a later hour,
 which gives the same answer however the stream is cut into micro-batches.
 """
@@ -42,13 +45,15 @@ class AdBlacklistJob:
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, read_seed: Callable[[], DataFrame],
-                 min_clicks: int = 100, mirror=None):
+                 min_clicks: int = 100, mirror=None, snapshot_every: int = 50):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.read_seed = read_seed
         self.min_clicks = min_clicks
         self.mirror = mirror
+        self.snapshot_every = max(1, int(snapshot_every))
         self.counts_path = f"{self.state_dir}/counts"
+        self.snapshots_path = f"{self.state_dir}/snapshots"
         self.rejects_path = f"{self.state_dir}/rejects"
         self.blocks = TableSetStore(spark, f"{self.state_dir}/blocks")
 
@@ -64,12 +69,51 @@ class AdBlacklistJob:
             return None
         return self.blocks.members(upto_batch=batch_id)
 
+    def _snapshot_before(self, batch_id: int) -> int | None:
+        """The latest snapshot written by a batch before ``batch_id``, if any.
+
+        Batches run in order and a batch whose id is a multiple of ``snapshot_every``
+        completes only after writing its snapshot, so the id follows from ``batch_id``.
+        """
+        last = (batch_id - 1) // self.snapshot_every * self.snapshot_every
+        return last if last > 0 else None
+
+    def _latest(self, before: int | None, days: list | None = None,
+                snapshot_below: int | None = None) -> DataFrame | None:
+        """Latest total per (day, user_id, ad_id) over the batches before ``before``,
+        starting from the latest snapshot written before ``snapshot_below`` (default
+        ``before``)."""
+        if not self._exists(self.counts_path):
+            return None
+        parts = self.spark.read.parquet(self.counts_path)
+        limit = snapshot_below if snapshot_below is not None else before
+        snap = self._snapshot_before(limit) if limit is not None else None
+        if before is not None:
+            parts = parts.where(F.col("batch_id") < before)
+        if snap is not None:
+            base = self.spark.read.parquet(f"{self.snapshots_path}/upto={snap}")
+            parts = base.unionByName(parts.where(F.col("batch_id") > snap))
+        if days is not None:
+            parts = parts.where(F.col("day").isin(days))
+        return parts.groupBy(*bl.KEY).agg(F.max_by("click_count", "batch_id").alias("click_count"),
+                                          F.max("batch_id").alias("batch_id"))
+
     def _prior_totals(self, days: list, batch_id: int) -> DataFrame | None:
-        if not days or not self._exists(self.counts_path):
+        if not days:
             return None
-        past = self.spark.read.parquet(self.counts_path).where(
-            (F.col("batch_id") < batch_id) & F.col("day").isin(days))
-        return past.groupBy(*bl.KEY).agg(F.max_by("click_count", "batch_id").alias("click_count"))
+        latest = self._latest(batch_id, days)
+        return None if latest is None else latest.drop("batch_id")
+
+    def _snapshot(self, batch_id: int) -> None:
+        """Write the latest totals up to this batch as a snapshot, at every
+        ``snapshot_every``-th batch; rewriting it on a replay gives the same rows."""
+        if batch_id <= 0 or batch_id % self.snapshot_every:
+            return
+        latest = self._latest(batch_id + 1, snapshot_below=batch_id)
+        if latest is None:
+            latest = self.spark.createDataFrame(
+                [], "day date, user_id bigint, ad_id bigint, click_count bigint, batch_id bigint")
+        latest.write.mode("overwrite").parquet(f"{self.snapshots_path}/upto={batch_id}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Run one micro-batch of raw log rows."""
@@ -85,6 +129,7 @@ class AdBlacklistJob:
             # The days of one micro-batch are few: at most the span of its late clicks.
             days = [r["day"] for r in counted.select("day").distinct().collect()]
             if not days:
+                self._snapshot(batch_id)
                 return
             blocked = bl.blocked_users(self.read_seed(), self._prior_blocks(batch_id))
             deltas, new_blocks = bl.advance(counted, blocked, self._prior_totals(days, batch_id),
@@ -95,6 +140,7 @@ class AdBlacklistJob:
             members = new_blocks.select(F.col("user_id").cast("string").alias("member"),
                                         "blocked_hour")
             self.blocks.sadd(members, batch_id)
+            self._snapshot(batch_id)
             if self.mirror is not None:
                 written = self.spark.read.parquet(self.counts_path).where(
                     F.col("batch_id") == batch_id)
@@ -119,6 +165,11 @@ class AdBlacklistJob:
         return (self.spark.read.parquet(self.counts_path).groupBy(*bl.KEY)
                 .agg(F.max_by("click_count", "batch_id").alias("click_count")))
 
+    def totals_from_snapshot(self, next_batch: int) -> DataFrame | None:
+        """Totals before ``next_batch``, read from the latest snapshot and later batches."""
+        latest = self._latest(next_batch)
+        return None if latest is None else latest.drop("batch_id")
+
     def blocked(self) -> DataFrame:
         """Current blacklist members: the seed and every block raised so far."""
         seed = self.read_seed().select(F.col("user_id").alias("member"))

@@ -33,16 +33,18 @@ def _replay_sql(min_clicks: int) -> str:
     return reference_sql.load("ad_blacklist").replace(">= 100", f">= {min_clicks}")
 
 
-def test_blacklist_restarts_match_single_pass(spark, scratch):
+@pytest.mark.parametrize("snapshot_every", [1, 2, 50])
+def test_blacklist_restarts_match_single_pass(spark, scratch, snapshot_every):
     source = data_dir("sf0.001")
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
     table = pq.read_table(os.path.join(source, "ad_click_log.parquet")).to_pandas()
     table = table.sort_values(["arrival_ts", "log_offset"]).reset_index(drop=True)
-    cuts = [0, len(table) // 3, len(table) // 2 + 7, len(table)]
+    cuts = [0, len(table) // 4, len(table) // 3, len(table) // 2 + 7, len(table)]
     job = AdBlacklistJob(spark, os.path.join(scratch, "state"),
-                         lambda: read_blacklist_seed(spark, source), min_clicks=5)
-    for i in range(3):
+                         lambda: read_blacklist_seed(spark, source), min_clicks=5,
+                         snapshot_every=snapshot_every)
+    for i in range(4):
         part = table.iloc[cuts[i]:cuts[i + 1]]
         path = os.path.join(landing, f"ad_click_log-{i:03d}.parquet")
         pq.write_table(pa.Table.from_pandas(part, preserve_index=False), path)
@@ -50,10 +52,13 @@ def test_blacklist_restarts_match_single_pass(spark, scratch):
         query = job.start(stream, os.path.join(scratch, "checkpoint"),
                           trigger_options(available_now=True))
         jobs.drain(query)
+        last_batch = query.lastProgress["batchId"]
     con = duck(source)
     expected = con.execute(_replay_sql(5)).fetchall()
     assert len(expected) > 0
     assert_same_rows(job.result().collect(), expected)
+    from_snapshot = job.totals_from_snapshot(last_batch + 1)
+    assert_same_rows(from_snapshot.collect(), job.totals().collect())
 
 
 def test_replayed_blacklist_batch_changes_nothing(spark, scratch):
