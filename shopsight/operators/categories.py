@@ -73,3 +73,17 @@ def top_sessions_per_category(session_counts: DataFrame, n: int = 10) -> DataFra
     ranked = top_n_per_group(session_counts, ["category_id"],
                              [F.desc("click_count"), F.asc_nulls_first("session_id")], n)
     return ranked.select("category_id", "rank", "session_id", "click_count")
+
+
+def category_conversion_rates(counts: DataFrame) -> DataFrame:
+    """Per category, the share of clicks matched by orders and of orders by payments.
+
+    From ``category_counts`` rows: order_rate = order_count / click_count and pay_rate =
+    pay_count / order_count, null where the divisor is 0.
+    """
+    return counts.select(
+        "category_id", *COUNT_COLUMNS,
+        F.try_divide(F.col("order_count").cast("double"),
+                     F.when(F.col("click_count") > 0, F.col("click_count"))).alias("order_rate"),
+        F.try_divide(F.col("pay_count").cast("double"),
+                     F.when(F.col("order_count") > 0, F.col("order_count"))).alias("pay_rate"))

@@ -257,3 +257,29 @@ def page_entry_exit_counts(actions: DataFrame) -> DataFrame:
     return (marks.groupBy(F.col("m.page_id").alias("page_id"))
             .agg(F.sum("m.e").cast("bigint").alias("entries"),
                  F.sum("m.x").cast("bigint").alias("exits")))
+
+
+def page_dwell_seconds(actions: DataFrame) -> DataFrame:
+    """Per page, how long sessions stay on it before their next action.
+
+    Each move from a page gives the seconds between its row and the next row of the
+    session; moves whose two times are not both well-formed 'yyyy-MM-dd HH:mm:ss' are left
+    out. One row per non-null from_page with such a move: moves, avg_seconds and
+    max_seconds. Built on the weighted moves, so copies count with their multiplicity.
+    """
+    moves = page_moves(actions).where(F.col("from_page").isNotNull())
+    fmt = F.lit("yyyy-MM-dd HH:mm:ss")
+    start = F.try_to_timestamp(F.col("from_time"), fmt)
+    end = F.try_to_timestamp(F.col("to_time"), fmt)
+    good = (F.col("from_time").rlike(TIME_SHAPE) & F.col("to_time").rlike(TIME_SHAPE)
+            & start.isNotNull() & end.isNotNull())
+    timed = moves.where(good).select(
+        "from_page", "weight", (F.unix_seconds(end) - F.unix_seconds(start)).alias("gap"))
+    return timed.groupBy(F.col("from_page").alias("page_id")).agg(
+        F.sum("weight").cast("bigint").alias("moves"),
+        (F.sum(F.col("gap") * F.col("weight")) / F.sum("weight")).alias("avg_seconds"),
+        F.max("gap").cast("bigint").alias("max_seconds"))
+
+
+# A well-formed action time.
+TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"

@@ -264,3 +264,13 @@ def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def session_length_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate p50, p90, p99 of session length."""
     return ses.session_length_quantiles(_actions(spark, tables_dir))
+
+
+def page_dwell_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average and longest time spent on each page before the session's next action."""
+    return pf.page_dwell_seconds(_actions(spark, tables_dir))
+
+
+def category_conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click-to-order and order-to-payment ratios of every category."""
+    return cat.category_conversion_rates(cat.category_counts(_actions(spark, tables_dir)))
