@@ -29,19 +29,22 @@ def replace_tables(spark: SparkSession, tables: dict[str, DataFrame], database:
                    location: str, preview_rows: int = 100) -> DataFrame:
     """Drop and rewrite each catalog table ``database.name`` with all rows of its frame.
 
-    Every run writes the new data to its own folder below ``location`` and registers the
-    table there, so dropping the old table never deletes files another reader may still
-    use. Up to ``preview_rows`` rows of each new table are read back as a check. Returns
-    (table_name, row_count) as counted from the new tables.
+    Every run first writes the new data to its own folder, then drops the old table and
+    registers the new one over that folder: the table is missing only for the moment of
+    the swap, never while data is being written, and dropping the old table deletes no
+    files another reader may still use. Up to ``preview_rows`` rows of each new table are
+    read back as a check. Returns (table_name, row_count) as counted from the new tables.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} "
               f"LOCATION '{location.rstrip('/')}/{database}.db'")
     counts = []
     for name, df in tables.items():
         full = f"{_quote(database)}.{_quote(name)}"
-        spark.sql(f"DROP TABLE IF EXISTS {full}")
         path = fresh_dir(spark, f"warehouse/{database}/{name}")
-        df.write.format("parquet").option("path", path).saveAsTable(full)
+        df.write.parquet(path)
+        spark.sql(f"DROP TABLE IF EXISTS {full}")
+        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet",
+                                  schema=df.schema)
         preview = spark.table(full).take(preview_rows)
         log.info("replaced %s; read back %d preview rows", full, len(preview))
         counts.append(spark.table(full).agg(F.count(F.lit(1)).alias("row_count"))
