@@ -58,6 +58,11 @@ def area_city_ad_counts(clicks: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("click_count")))
 
 
+def users_over_threshold(counts: DataFrame, min_clicks: int) -> DataFrame:
+    """Users with any (day, user_id, ad_id) ``click_count`` of at least ``min_clicks``."""
+    return counts.where(F.col("click_count") >= min_clicks).select("user_id").distinct()
+
+
 def heavy_ad_clickers(clicks: DataFrame, min_clicks: int = 100) -> DataFrame:
     """Users with some (day, ad) count of at least ``min_clicks``, with their largest count."""
     counts = user_ad_day_counts(clicks)

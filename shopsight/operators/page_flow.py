@@ -149,6 +149,11 @@ def flow_label(from_page: Column, to_page: Column) -> Column:
     return F.concat_ws("-", from_page.cast("string"), to_page.cast("string"))
 
 
+def conversion_rate(moves: Column, visits: Column) -> Column:
+    """Moves over visits as an unrounded fraction; null when there are no visits."""
+    return F.try_divide(moves.cast("double"), visits)
+
+
 def conversion_rates(transition_counts: DataFrame, visit_counts: DataFrame,
                      by: tuple[str, ...] = ()) -> DataFrame:
     """Join move counts to the visit count of their first page and divide.
@@ -162,8 +167,8 @@ def conversion_rates(transition_counts: DataFrame, visit_counts: DataFrame,
     cond += [transition_counts[c].eqNullSafe(visits[f"__v_{c}"]) for c in by]
     joined = transition_counts.join(visits, reduce(lambda x, y: x & y, cond), "inner")
     return joined.select(*by, "from_page", "to_page", "transition_count", "visit_count",
-                         F.try_divide(F.col("transition_count").cast("double"),
-                                      F.col("visit_count")).alias("conversion_rate"))
+                         conversion_rate(F.col("transition_count"), F.col("visit_count"))
+                         .alias("conversion_rate"))
 
 
 def page_flow_conversion(actions: DataFrame, flow: list[int],
