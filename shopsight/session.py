@@ -9,13 +9,20 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "shopsight", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  rocksdb_state: bool = True) -> SparkSession:
     """Create or reuse a session configured for these jobs.
 
-    Adaptive execution re-plans joins and coalesces shuffle partitions at run time, and
-    the session clock is UTC so that days and hours of epoch times are the same on every
-    machine.
+    Adaptive execution re-plans joins, splits skewed join partitions and coalesces small
+    shuffle partitions at run time, and the session clock is UTC so that days and hours of
+    epoch times are the same on every machine. ``shuffle_partitions`` is the upper bound
+    adaptive execution coalesces from; size it to the largest shuffle (about 128 MB per
+    partition). Streaming state goes to RocksDB, which keeps large, never-expiring running
+    totals off the JVM heap; the provider of a query is fixed when it first starts.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.adaptive.enabled", "true")
@@ -23,6 +30,8 @@ def build_session(app_name: str = "shopsight", master: str | None = None,
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
