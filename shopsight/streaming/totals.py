@@ -25,13 +25,23 @@ def running_counts(clicks: DataFrame, keys: dict[str, Column],
                    watermark: str | None = None) -> DataFrame:
     """Clicks per ``keys`` (output name to expression); works on a stream or a table.
 
-    ``watermark`` (such as "2 days") is opt-in: it lets Spark drop state of old windows at
-    the price of ignoring clicks later than that.
+    ``watermark`` (such as "2 days") is opt-in: it lets Spark drop the state of old days
+    and windows at the price of ignoring clicks later than that. State can only be dropped
+    for event-time windows, so with a watermark a ``day`` key is counted as a one-day
+    window of ``ts`` and turned back into the UTC day afterwards.
     """
-    if watermark:
-        clicks = clicks.withWatermark("ts", watermark)
-    return clicks.groupBy(*[expr.alias(name) for name, expr in keys.items()]).agg(
+    from shopsight.functions.ad_lines import event_day
+
+    if not watermark:
+        return clicks.groupBy(*[expr.alias(name) for name, expr in keys.items()]).agg(
+            F.count(F.lit(1)).alias("click_count"))
+    grouped = {name: (F.window("ts", "1 day") if name == "day" else expr)
+               for name, expr in keys.items()}
+    counts = clicks.withWatermark("ts", watermark).groupBy(
+        *[expr.alias(name) for name, expr in grouped.items()]).agg(
         F.count(F.lit(1)).alias("click_count"))
+    return counts.select(*[event_day(F.col("day.start")).alias("day") if name == "day"
+                           else F.col(name) for name in keys], "click_count")
 
 
 def area_city_keys() -> dict[str, Column]:

@@ -150,3 +150,17 @@ def test_running_totals_resume_after_restarts(spark, scratch):
     rejects = spark.read.parquet(os.path.join(work, "rejects"))
     expected_rejects = duck(source).execute(reference_sql.load("ad_click_rejects")).fetchall()
     assert_same_rows(rejects.select("log_offset", "value", "reason").collect(), expected_rejects)
+
+
+def test_watermarked_totals_equal_unbounded_ones_when_nothing_is_late(spark, scratch):
+    from shopsight.streaming import totals as T
+
+    source = data_dir("sf0.001")
+    stream = read_ad_log_stream(spark, source, file_pattern="ad_click_log*.parquet")
+    query = T.start_running_totals(stream, T.area_city_keys(), os.path.join(scratch, "t"),
+                                   os.path.join(scratch, "ck"), trigger_options(available_now=True),
+                                   watermark="3650 days")
+    jobs.drain(query)
+    got = T.read_running_totals(spark, os.path.join(scratch, "t"), ["day", "area", "city", "ad_id"])
+    expected = duck(source).execute(reference_sql.load("ad_clicks_by_area_city")).fetchall()
+    assert_same_rows(got.collect(), expected)
