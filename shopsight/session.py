@@ -42,13 +42,16 @@ def build_session(app_name: str = "shopsight", master: str | None = None,
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and written tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only where that is unset, as in a local
-    run, a fresh folder is made and set as the context's checkpoint folder.
+    It is the cluster's ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only a local-mode session without one gets a fresh temporary folder; on a cluster a
+    machine-local folder would not be shared, so a missing setting is an error there.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="shopsight-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
