@@ -24,7 +24,7 @@ def session_order(tiebreak: tuple[str, ...] = ()) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in ("action_time", "page_id", *tiebreak)]
 
 
-def _node(prefix: str = "", extra: tuple[str, ...] = ()) -> Column:
+def _node(extra: tuple[str, ...] = ()) -> Column:
     """A run's position as a struct that orders like the session order."""
     return F.struct(F.col("action_time").alias("t"), F.col("page_id").alias("p"),
                     *[F.col(c).alias(f"x_{c}") for c in extra],
@@ -62,9 +62,8 @@ def page_moves(actions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     # One explicit shuffle by (session, bucket) serves both the ordered pass and the
     # bucket ends below.
     framed = runs.repartition("session_id", "bucket").select(
-        "session_id", "bucket", node.alias("a"),
-                         F.lead(node).over(within).alias("b"),
-                         F.first(node).over(within).alias("f"))
+        "session_id", "bucket", node.alias("a"), F.lead(node).over(within).alias("b"),
+        F.first(node).over(within).alias("f"))
     x_cols = [F.col(f"a.x_{c}").alias(c) for c in extra]
 
     # Each run gives its move to the next run of the bucket and, if it has copies, the
@@ -96,16 +95,35 @@ def page_moves(actions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return local.unionByName(cross)
 
 
+# Most moves a single task writes out for one weighted move.
+EXPAND_CHUNK = 100_000
+
+
+def expand_moves(moves: DataFrame, columns: list[str], chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """One row per move of weighted ``moves``, with ``columns``.
+
+    A weight is first cut into pieces of at most ``chunk`` moves, and the pieces are spread
+    over tasks before they are expanded, so the copies of one hugely repeated row are
+    written by many tasks, not one.
+    """
+    last = ((F.col("weight") - 1) / F.lit(chunk)).cast("bigint")
+    pieces = moves.select(*columns, "weight",
+                          F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("__piece"))
+    sized = pieces.withColumn("__n", F.least(F.lit(chunk).cast("bigint"),
+                                             F.col("weight") - F.col("__piece") * F.lit(chunk)))
+    spread = sized.repartition("session_id", "from_time", "__piece")
+    return spread.select(*columns, F.explode(F.array_repeat(F.lit(True), F.col("__n").cast("int")))
+                         .alias("__one")).drop("__one")
+
+
 def page_transitions(actions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per move: session_id, from_page, to_page, from_time, to_time, ``extra``.
 
     Rows equal in time and page are further ordered by the ``extra`` columns, so a move
     carries the same ``extra`` values on every run.
     """
-    moves = page_moves(actions, extra)
-    return moves.select("session_id", "from_page", "to_page", "from_time", "to_time", *extra,
-                        F.explode(F.array_repeat(F.lit(True), F.col("weight").cast("int")))
-                        .alias("__one")).drop("__one")
+    return expand_moves(page_moves(actions, extra),
+                        ["session_id", "from_page", "to_page", "from_time", "to_time", *extra])
 
 
 def page_visit_counts(actions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -140,8 +158,16 @@ def is_flow_pair(flow: list[int]) -> Column:
 
 
 def path_transitions(moves: DataFrame, flow: list[int]) -> DataFrame:
-    """Moves equal to an adjacent pair of ``flow``: session_id, from_page, to_page, from_time."""
-    return moves.where(is_flow_pair(flow)).select("session_id", "from_page", "to_page", "from_time")
+    """Moves equal to an adjacent pair of ``flow``: session_id, from_page, to_page, from_time.
+
+    Takes weighted moves (``page_moves``), filtered before they are expanded, or one row
+    per move (``page_transitions``).
+    """
+    wanted = moves.where(is_flow_pair(flow))
+    columns = ["session_id", "from_page", "to_page", "from_time"]
+    if "weight" in moves.columns:
+        return expand_moves(wanted, columns)
+    return wanted.select(*columns)
 
 
 def flow_label(from_page: Column, to_page: Column) -> Column:

@@ -231,7 +231,7 @@ def page_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def path_transitions(spark: SparkSession, tables_dir: str,
                      flow: list[int] = DEFAULT_FLOW) -> DataFrame:
     """Moves equal to an adjacent pair of the path."""
-    return pf.path_transitions(pf.page_transitions(_actions(spark, tables_dir)), flow)
+    return pf.path_transitions(pf.page_moves(_actions(spark, tables_dir)), flow)
 
 
 def page_pair_conversion_all(spark: SparkSession, tables_dir: str) -> DataFrame:
