@@ -53,3 +53,22 @@ def test_three_blacklists_block_the_same_users(spark, scratch):
     job.process(read_ad_log(spark, folder), 0)
     live = sorted((int(r["member"]), r["blocked_hour"]) for r in job.blocks.members().collect())
     assert live == expected
+
+
+def test_click_days_and_hours_do_not_depend_on_the_session_time_zone(spark):
+    folder = data_dir("sf0.001")
+
+    def snapshot():
+        clicks = bl.with_batch_hour(parse_ad_clicks(read_ad_log(spark, folder), extra=("arrival_ts",)))
+        rows = clicks.select("log_offset", F.unix_millis("ts").alias("ms"), "day",
+                             F.unix_seconds("batch_hour").alias("hour")).collect()
+        return sorted(tuple(r) for r in rows)
+
+    before = snapshot()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert shifted == before
