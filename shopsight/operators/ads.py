@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsight.functions import ad_lines as L
@@ -11,14 +11,6 @@ from shopsight.operators.ranking import top_n_per_group
 CLICK_COLUMNS = ("log_offset", "ts", "day", "area", "city", "user_id", "ad_id")
 
 
-def with_parse(log: DataFrame, keep: tuple[str, ...] = ("log_offset",), tz: str = "UTC") -> DataFrame:
-    """``keep`` columns plus the reject reason and the parsed fields of every message;
-    days are calendar days in time zone ``tz``."""
-    parsed = L.parsed_fields(F.col("value"), tz)
-    return log.select(*keep, L.reject_reason(F.col("value")).alias("reason"),
-                      *[c.alias(name) for name, c in parsed.items()])
-
-
 def parse_ad_clicks(log: DataFrame, extra: tuple[str, ...] = (), tz: str = "UTC") -> DataFrame:
     """The valid messages as typed clicks: log_offset, ts, day, area, city, user_id, ad_id.
 
@@ -70,7 +62,7 @@ def heavy_ad_clickers(clicks: DataFrame, min_clicks: int = 100) -> DataFrame:
             .groupBy("user_id").agg(F.max("click_count").alias("max_clicks")))
 
 
-def member_matches(user_id, member) -> "F.Column":
+def member_matches(user_id: Column, member: Column) -> Column:
     """A numeric user id is a member when the member text is its exact decimal text."""
     return user_id.cast("string") == member
 
