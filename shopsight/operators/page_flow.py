@@ -314,3 +314,51 @@ def page_dwell_seconds(actions: DataFrame) -> DataFrame:
 
 # A well-formed action time.
 TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
+
+def path_funnel(actions: DataFrame, flow: list[int]) -> DataFrame:
+    """How many sessions reach each step of ``flow`` in order, detours allowed.
+
+    A session reaches step 1 at its first row on flow[0], and step j at its first row on
+    flow[j - 1] after the row where it reached step j - 1. One row per step: step (1-based),
+    page_id, sessions, and share, the sessions over those reaching step 1.
+
+    Each step is one aggregate and one join on the session of the previous step's reach
+    (one row per session), so no session's rows are ever gathered and ordered in one
+    task; copies of a row count as separate rows, one after another.
+    """
+    flow = [int(p) for p in flow]
+    runs = action_runs(actions).where(F.col("page_id").isin(sorted(set(flow))))
+    key = F.struct("action_time", "page_id")
+    reached = []
+    prev = None
+    for j, page in enumerate(flow):
+        on_page = runs.where(F.col("page_id") == page)
+        if prev is None:
+            first = on_page.groupBy("session_id").agg(F.min(key).alias("k"))
+            first = first.select("session_id", "k", F.lit(0).cast("bigint").alias("i"))
+        else:
+            cand = on_page.join(prev.select(F.col("session_id").alias("__s"),
+                                            F.col("k").alias("__k"), F.col("i").alias("__i")),
+                                on_page["session_id"].eqNullSafe(F.col("__s")), "inner")
+            later_run = key > F.col("__k")
+            # The next copy of the very row that reached the previous step.
+            same_run = (key == F.col("__k")) & (F.col("copies") > F.col("__i") + 1)
+            cand = cand.where(later_run | same_run).select(
+                "session_id", key.alias("k"),
+                F.when(key == F.col("__k"), F.col("__i") + 1).otherwise(F.lit(0))
+                .cast("bigint").alias("i"))
+            first = cand.groupBy("session_id").agg(F.min(F.struct("k", "i")).alias("m")) \
+                .select("session_id", F.col("m.k").alias("k"), F.col("m.i").alias("i"))
+        first = first.checkpoint(eager=True) if len(flow) > 2 else first
+        reached.append(first.agg(F.count(F.lit(1)).alias("sessions"))
+                       .select(F.lit(j + 1).alias("step"), F.lit(page).cast("bigint").alias("page_id"),
+                               "sessions"))
+        prev = first
+    steps = reduce(DataFrame.unionByName, reached)
+    base = Window.orderBy("step")
+    return steps.select("step", "page_id", "sessions",
+                        F.try_divide(F.col("sessions").cast("double"),
+                                     F.first("sessions").over(
+                                         base.rowsBetween(Window.unboundedPreceding, 0)))
+                        .alias("share"))

@@ -105,3 +105,27 @@ def test_heavy_copies_expand_in_pieces(spark):
     expanded = pf.expand_moves(moves, ["session_id", "from_page", "to_page", "from_time", "to_time"],
                                chunk=4)
     assert Counter(tuple(r) for r in expanded.collect()) == _brute_moves(rows)
+
+
+def _brute_funnel(rows, flow):
+    reached = [0] * len(flow)
+    for rs in _ordered_sessions(rows).values():
+        pages = [r[3] for r in rs]
+        pos = -1
+        for j, page in enumerate(flow):
+            nxt = next((i for i in range(pos + 1, len(pages)) if pages[i] == page), None)
+            if nxt is None:
+                break
+            reached[j] += 1
+            pos = nxt
+    return reached
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+@pytest.mark.parametrize("flow", [[1, 2, 3], [2, 2, 3], [3, 3, 3, 1], [2]])
+def test_funnel_matches_brute_force(spark, seed, flow):
+    rows = _random_rows(seed)
+    df = spark.createDataFrame(rows, USER_VISIT_ACTION)
+    got = pf.path_funnel(df, flow).orderBy("step").collect()
+    assert [r["sessions"] for r in got] == _brute_funnel(rows, flow)
+    assert [r["page_id"] for r in got] == flow
