@@ -3,17 +3,18 @@
 State is keyed by user: the hour the user was blocked (or null) and the user's running
 count per (day, ad). Each micro-batch of a user's clicks is replayed in order of arrival
 hour, and the user is blocked in the first hour in which a count reaches ``min_clicks``;
-the whole hour is counted first. The replay is a plain loop over the user's rows, cheaper
-than a pandas group-by for the small per-user groups of a micro-batch. A blocked user's
+the whole hour is counted first. The user's rows arrive in chunks and are counted per
+(hour, day, ad) as they come, so a heavy user's micro-batch needs memory for its distinct
+keys only; the replay is a plain loop, cheaper than pandas group-bys for small groups. A blocked user's
 later clicks are dropped, the counts are released, and the user is emitted once. The seed blacklist is joined as a
 static table, so edits to it are seen after a restart.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,23 +39,24 @@ def _advance_user(min_clicks: int):
             for _ in batches:
                 pass
             return
-        parts = [(pdf["batch_hour"].to_numpy(), pdf["day"].to_numpy(), pdf["ad_id"].to_numpy())
-                 for pdf in batches]
-        if not parts:
+        # Count the user's clicks per (arrival hour, day, ad) chunk by chunk, so memory
+        # follows the number of distinct keys, not the number of clicks.
+        per_key: Counter = Counter()
+        for pdf in batches:
+            per_key.update(zip(pdf["batch_hour"].to_numpy(), pdf["day"].to_numpy(),
+                               pdf["ad_id"].to_numpy()))
+        if not per_key:
             return
-        hours = np.concatenate([h for h, _, _ in parts])
-        days_ = np.concatenate([d for _, d, _ in parts])
-        ads_ = np.concatenate([a for _, _, a in parts])
-        # Replay the user's clicks hour by hour; the hour that reaches the threshold is
-        # counted in full before the user is blocked.
+        # Replay hour by hour; the hour that reaches the threshold is counted in full
+        # before the user is blocked.
         current, peak = None, 0
-        for i in np.argsort(hours, kind="stable"):
-            if current is not None and hours[i] != current and peak >= min_clicks:
+        for (hour, day, ad), n in sorted(per_key.items(), key=lambda kv: kv[0][0]):
+            if current is not None and hour != current and peak >= min_clicks:
                 break
-            if hours[i] != current:
-                current, peak = hours[i], 0
-            k = (days_[i], int(ads_[i]))
-            running[k] = running.get(k, 0) + 1
+            if hour != current:
+                current, peak = hour, 0
+            k = (day, int(ad))
+            running[k] = running.get(k, 0) + int(n)
             peak = max(peak, running[k])
         if current is not None and peak >= min_clicks:
             blocked_hour = pd.Timestamp(current)
