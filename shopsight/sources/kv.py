@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def _overwrite_partition(df: DataFrame, path: str, column: str = "batch_id") -> None:
+def overwrite_partitions(df: DataFrame, path: str, column: str = "batch_id") -> None:
     """Write ``df`` as the partitions of ``column`` it holds, replacing only those."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
@@ -35,7 +35,7 @@ class TableHashStore:
         """Set the fields of ``rows`` (hash_key, field, ``value_col``) as batch ``batch_id``."""
         out = rows.select("hash_key", "field", F.col(value_col).cast("bigint").alias("value"),
                           F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
-        _overwrite_partition(out, self.path)
+        overwrite_partitions(out, self.path)
 
     def exists(self) -> bool:
         try:
@@ -74,7 +74,7 @@ class TableSetStore:
 
     def sadd(self, members: DataFrame, batch_id: int) -> None:
         out = members.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        _overwrite_partition(out, self.path)
+        overwrite_partitions(out, self.path)
 
     def members(self, upto_batch: int | None = None) -> DataFrame:
         """Each member once, as first added; only batches before ``upto_batch`` if given."""

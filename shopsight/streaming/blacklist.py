@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopsight.functions.keys import key_label
 from shopsight.operators import blacklist as bl
 from shopsight.operators.ads import ad_click_rejects, parse_ad_clicks
-from shopsight.sources.kv import TableSetStore, _overwrite_partition
+from shopsight.sources.kv import TableSetStore, overwrite_partitions
 
 USER_AD_HASH = "date:user:ad:clickcount"
 BLACKLIST_SET = "blacklist"
@@ -122,7 +122,7 @@ class AdBlacklistJob:
         try:
             rejects = ad_click_rejects(batch).withColumn(
                 "batch_id", F.lit(int(batch_id)).cast("bigint"))
-            _overwrite_partition(rejects, self.rejects_path)
+            overwrite_partitions(rejects, self.rejects_path)
 
             clicks = bl.with_batch_hour(parse_ad_clicks(batch, extra=("arrival_ts",)))
             counted = bl.hourly_counts(clicks).persist()
@@ -136,7 +136,7 @@ class AdBlacklistJob:
                                             self.min_clicks)
             totals = deltas.select(*bl.KEY, F.col("total").alias("click_count"),
                                    F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
-            _overwrite_partition(totals, self.counts_path)
+            overwrite_partitions(totals, self.counts_path)
             members = new_blocks.select(F.col("user_id").cast("string").alias("member"),
                                         "blocked_hour")
             self.blocks.sadd(members, batch_id)

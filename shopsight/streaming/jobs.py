@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsight.session import fresh_dir
-from shopsight.sources.kv import TableSetStore, _overwrite_partition
+from shopsight.sources.kv import TableSetStore, overwrite_partitions
 from shopsight.sources.tables import read_blacklist_seed
 from shopsight.streaming import totals as T
 from shopsight.streaming.blacklist import AdBlacklistJob
@@ -98,7 +98,7 @@ def start_stateful_blacklist(spark: SparkSession, log_stream: DataFrame, seed: D
     def write_batch(rows: DataFrame, batch_id: int) -> None:
         rows.persist()
         try:
-            _overwrite_partition(rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")),
+            overwrite_partitions(rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")),
                                  blocked_path)
             members = rows.select(F.col("user_id").cast("string").alias("member"))
             blacklist.sadd(members, batch_id)

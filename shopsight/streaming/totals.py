@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopsight.functions.keys import key_label
 from shopsight.operators.ads import parse_ad_clicks
-from shopsight.sources.kv import _overwrite_partition
+from shopsight.sources.kv import overwrite_partitions
 
 
 def running_counts(clicks: DataFrame, keys: dict[str, Column],
@@ -72,7 +72,7 @@ def start_running_totals(log_stream: DataFrame, keys: dict[str, Column], totals_
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         rows = flatten(changed) if flatten else changed
         out = rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        _overwrite_partition(out, totals_path)
+        overwrite_partitions(out, totals_path)
         if mirror is not None and hash_key:
             labels = [F.date_format(c, "yyyy-MM-dd") if c == "day" else F.col(c)
                       for c in rows.columns if c != "click_count"]
