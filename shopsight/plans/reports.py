@@ -16,7 +16,6 @@ from shopsight.operators import categories as cat
 from shopsight.operators import page_flow as pf
 from shopsight.operators import sessions as ses
 from shopsight.operators.ranking import top_n, top_n_per_group
-from shopsight.session import work_root
 from shopsight.sources.tables import read_actions, read_table
 
 # The default target page path of the path reports.
@@ -280,5 +279,4 @@ def category_conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame
 def session_path_funnel(spark: SparkSession, tables_dir: str,
                         flow: list[int] = DEFAULT_FLOW) -> DataFrame:
     """Sessions reaching each step of the path in order, detours allowed."""
-    work_root(spark)
     return pf.path_funnel(_actions(spark, tables_dir), flow)
