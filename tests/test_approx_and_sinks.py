@@ -140,3 +140,49 @@ def test_publish_writes_each_valid_line_once(spark, scratch):
     assert sorted(r["value"] for r in lines.collect()) == \
         sorted(r["value"] for r in published.collect())
     assert published.count() == ads.parse_ad_clicks(spark, folder).count()
+
+
+def _replay_redis(log_path):
+    hashes, sets = {}, {}
+    with open(log_path, encoding="utf-8") as f:
+        for line in f:
+            cmd = json.loads(line)
+            if cmd[0] == "HSET":
+                hashes.setdefault(cmd[1], {})[cmd[2]] = cmd[3]
+            else:
+                sets.setdefault(cmd[1], set()).add(cmd[2])
+    return hashes, sets
+
+
+def test_stream_totals_are_mirrored_to_a_hash(spark, scratch):
+    from shopsight.streaming import jobs
+    from shopsight.streaming import totals as T
+
+    folder = data_dir("sf0.001")
+    log_path = os.path.join(scratch, "redis.log")
+    mirror = RedisMirror(lambda: FileRedis(log_path))
+    got = jobs.run_running_totals(spark, folder, T.area_city_keys(), ["day", "area", "city", "ad_id"],
+                                  os.path.join(scratch, "w"), mirror=mirror,
+                                  hash_key=ads.AREA_CITY_HASH)
+    hashes, _ = _replay_redis(log_path)
+    expected = {r["field"]: r["click_count"] for r in ads.area_city_field_totals(
+        ad_ops.parse_ad_clicks(read_ad_log(spark, folder))).collect()}
+    assert hashes[ads.AREA_CITY_HASH] == expected
+    assert got.count() > 0
+
+
+def test_live_blacklist_mirrors_totals_and_members(spark, scratch):
+    from shopsight.sources.tables import read_blacklist_seed
+    from shopsight.streaming.blacklist import BLACKLIST_SET, USER_AD_HASH, AdBlacklistJob
+
+    folder = data_dir("sf0.001")
+    log_path = os.path.join(scratch, "redis.log")
+    job = AdBlacklistJob(spark, os.path.join(scratch, "state"),
+                         lambda: read_blacklist_seed(spark, folder), min_clicks=5,
+                         mirror=RedisMirror(lambda: FileRedis(log_path)))
+    job.process(read_ad_log(spark, folder), 0)
+    hashes, sets = _replay_redis(log_path)
+    expected = {r["field"]: r["click_count"]
+                for r in ads.user_ad_field_totals(job.totals()).collect()}
+    assert hashes[USER_AD_HASH] == expected
+    assert sets[BLACKLIST_SET] == {r["member"] for r in job.blocks.members().collect()}
