@@ -11,24 +11,31 @@ from shopsight.operators.ranking import top_n_per_group
 CLICK_COLUMNS = ("log_offset", "ts", "day", "area", "city", "user_id", "ad_id")
 
 
-def parse_ad_clicks(log: DataFrame, extra: tuple[str, ...] = (), tz: str = "UTC") -> DataFrame:
+def _gate(gate: str | None):
+    return F.col(gate) if gate else L.parseable(F.col("value"))
+
+
+def parse_ad_clicks(log: DataFrame, extra: tuple[str, ...] = (), tz: str = "UTC",
+                    gate: str | None = None) -> DataFrame:
     """The valid messages as typed clicks: log_offset, ts, day, area, city, user_id, ad_id.
 
     ``extra`` log columns (such as arrival_ts) are carried along after them; ``day`` is the
-    click's calendar day in time zone ``tz``.
+    click's calendar day in time zone ``tz``. ``gate`` names a column already holding
+    ``parseable(value)``, for a log that is split into clicks and rejects.
     """
     parsed = L.parsed_fields(F.col("value"), tz, shape_checked=True)
-    kept = log.where(L.parseable(F.col("value")))
+    kept = log.where(_gate(gate))
     return kept.select(*[parsed[c].alias(c) if c in parsed else F.col(c) for c in CLICK_COLUMNS],
                        *extra)
 
 
-def ad_click_rejects(log: DataFrame) -> DataFrame:
+def ad_click_rejects(log: DataFrame, gate: str | None = None) -> DataFrame:
     """The messages that cannot be parsed: log_offset, value unchanged and the reason.
 
-    The cheap line-shape gate picks the rejects; only they are taken apart for a reason.
+    The cheap line-shape gate (or the ``gate`` column) picks the rejects; only they are
+    taken apart for a reason.
     """
-    rejected = log.where(~L.parseable(F.col("value")))
+    rejected = log.where(~_gate(gate))
     return rejected.select("log_offset", "value", L.reject_reason(F.col("value")).alias("reason"))
 
 

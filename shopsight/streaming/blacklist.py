@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopsight.functions.keys import key_label
 from shopsight.operators import blacklist as bl
+from shopsight.functions.ad_lines import parseable
 from shopsight.operators.ads import ad_click_rejects, parse_ad_clicks
 from shopsight.sources.kv import TableSetStore, overwrite_partitions
 
@@ -117,14 +118,15 @@ class AdBlacklistJob:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Run one micro-batch of raw log rows."""
-        batch.persist()
+        # The shape gate is evaluated once; rejects and clicks both read it from the cache.
+        marked = batch.withColumn("__ok", parseable(F.col("value"))).persist()
         counted = None
         try:
-            rejects = ad_click_rejects(batch).withColumn(
+            rejects = ad_click_rejects(marked, gate="__ok").withColumn(
                 "batch_id", F.lit(int(batch_id)).cast("bigint"))
             overwrite_partitions(rejects, self.rejects_path)
 
-            clicks = bl.with_batch_hour(parse_ad_clicks(batch, extra=("arrival_ts",)))
+            clicks = bl.with_batch_hour(parse_ad_clicks(marked, extra=("arrival_ts",), gate="__ok"))
             counted = bl.hourly_counts(clicks).persist()
             # The days of one micro-batch are few: at most the span of its late clicks.
             days = [r["day"] for r in counted.select("day").distinct().collect()]
@@ -153,7 +155,7 @@ class AdBlacklistJob:
         finally:
             if counted is not None:
                 counted.unpersist()
-            batch.unpersist()
+            marked.unpersist()
 
     def start(self, log_stream: DataFrame, checkpoint: str, trigger: dict) -> StreamingQuery:
         """Start the job on a stream of raw log rows."""
