@@ -7,6 +7,7 @@ session form a move, over all pages: a move from a to x to b is no move from a t
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -272,18 +273,64 @@ def path_completion_sessions(actions: DataFrame, flow: list[int]) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("completions")))
 
 
+# Two to the 63rd: added to a page id so that every id, and null as 0, is a
+# non-negative number that keeps the page order with nulls first.
+PAGE_SHIFT = Decimal(2**63)
+# Room for a shifted page id below the packed time digits.
+PAGE_SPACE = Decimal(10**20)
+
+
+def _dec(value: Decimal) -> Column:
+    return F.lit(value).cast("decimal(38,0)")
+
+
+def _position_number(actions: DataFrame) -> Column:
+    """(action_time, page_id) of a row with a well-formed time as one decimal number that
+    sorts like the pair, nulls first; null for malformed or missing times."""
+    from shopsight.operators.sessions import time_number
+
+    page = F.coalesce(F.col("page_id").cast("decimal(38,0)") + _dec(PAGE_SHIFT) + _dec(Decimal(1)),
+                      _dec(Decimal(0)))
+    t = time_number(F.col("action_time")).cast("decimal(38,0)")
+    return (t * _dec(PAGE_SPACE) + page).cast("decimal(38,0)")
+
+
+def _page_of(position: Column) -> Column:
+    """The page_id packed in a ``_position_number`` (null for the null page)."""
+    rest = F.pmod(position, _dec(PAGE_SPACE))
+    return F.when(rest > 0, (rest - _dec(Decimal(1)) - _dec(PAGE_SHIFT)).cast("bigint"))
+
+
 def page_entry_exit_counts(actions: DataFrame) -> DataFrame:
     """Per page, the sessions entering (first row) and leaving (last row) on it.
 
-    The first and last rows come from min and max of (action_time, page_id) per session,
-    which aggregate partially on the map side, so a very long session is not gathered
-    in one task.
+    A row's (action_time, page_id) is packed into one decimal that sorts like the pair, so
+    the first and last rows of every session come from a hash aggregate with map-side
+    partial aggregation; no session is gathered in one task and nothing is sorted. Rows
+    with malformed times, which do not pack, are reduced in a small separate aggregate and
+    compared with the packed ends as (time, page) pairs.
     """
-    key = F.struct("action_time", "page_id")
-    ends = actions.groupBy("session_id").agg(F.min(key).alias("first"), F.max(key).alias("last"))
-    marks = ends.select(F.explode(F.array(
-        F.struct(F.col("first.page_id").alias("page_id"), F.lit(1).alias("e"), F.lit(0).alias("x")),
-        F.struct(F.col("last.page_id").alias("page_id"), F.lit(0).alias("e"), F.lit(1).alias("x")),
+    packed = actions.select("session_id", _position_number(actions).alias("pos"))
+    main = packed.groupBy("session_id").agg(F.min("pos").alias("__lo"), F.max("pos").alias("__hi"))
+
+    from shopsight.operators.sessions import time_number, time_text
+
+    pair = F.struct("action_time", "page_id")
+    odd = (actions.where(F.col("action_time").isNull() | time_number(F.col("action_time")).isNull())
+           .groupBy(F.col("session_id").alias("__s"))
+           .agg(F.min(pair).alias("__omin"), F.max(pair).alias("__omax")))
+    joined = main.join(odd, main["session_id"].eqNullSafe(odd["__s"]), "full")
+
+    def as_pair(position: Column) -> Column:
+        digits = F.floor(position / _dec(PAGE_SPACE)).cast("bigint")
+        return F.when(position.isNotNull(), F.struct(
+            time_text(digits).alias("action_time"), _page_of(position).alias("page_id")))
+
+    first = F.least(as_pair(F.col("__lo")), F.col("__omin"))
+    last = F.greatest(as_pair(F.col("__hi")), F.col("__omax"))
+    marks = joined.select(F.explode(F.array(
+        F.struct(first["page_id"].alias("page_id"), F.lit(1).alias("e"), F.lit(0).alias("x")),
+        F.struct(last["page_id"].alias("page_id"), F.lit(0).alias("e"), F.lit(1).alias("x")),
     )).alias("m"))
     return (marks.groupBy(F.col("m.page_id").alias("page_id"))
             .agg(F.sum("m.e").cast("bigint").alias("entries"),
