@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +29,14 @@ def parse_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ad_click_rejects(spark: SparkSession, tables_dir: str,
                      quarantine_dir: str | None = None) -> DataFrame:
-    """Messages that cannot be parsed, with the reason, written to a quarantine table and
-    read back from it."""
+    """Messages that cannot be parsed, with the reason, appended to a quarantine table;
+    returns this run's rejects as read back from it."""
     target = quarantine_dir or fresh_dir(spark, "ad_click_rejects")
-    ad_ops.ad_click_rejects(read_ad_log(spark, tables_dir)).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    run = uuid.uuid4().hex
+    rejects = ad_ops.ad_click_rejects(read_ad_log(spark, tables_dir))
+    rejects.withColumn("run_id", F.lit(run)).write.mode("append").partitionBy("run_id").parquet(target)
+    stored = spark.read.schema("log_offset bigint, value string, reason string, run_id string")
+    return stored.parquet(target).where(F.col("run_id") == run).drop("run_id")
 
 
 def ad_top3_per_area_daily(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
