@@ -164,3 +164,29 @@ def test_watermarked_totals_equal_unbounded_ones_when_nothing_is_late(spark, scr
     got = T.read_running_totals(spark, os.path.join(scratch, "t"), ["day", "area", "city", "ad_id"])
     expected = duck(source).execute(reference_sql.load("ad_clicks_by_area_city")).fetchall()
     assert_same_rows(got.collect(), expected)
+
+
+def test_live_trigger_processes_files_as_they_land(spark, scratch):
+    from shopsight.streaming.runner import run_micro_batches
+
+    source = data_dir("sf0.001")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    table = _sorted_log(source)
+    half = len(table) // 2
+    seen = []
+
+    def record(batch, batch_id):
+        seen.append((batch_id, batch.count()))
+
+    stream = read_ad_log_stream(spark, landing, file_pattern="ad_click_log*.parquet")
+    query = run_micro_batches(stream, record, os.path.join(scratch, "ck"), interval="1 second")
+    try:
+        _stage(table, landing, [0, half, len(table)], 0)
+        query.processAllAvailable()
+        _stage(table, landing, [0, half, len(table)], 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sum(n for _, n in seen) == len(table)
+    assert len({b for b, n in seen if n > 0}) >= 2
