@@ -28,8 +28,8 @@ from shopsight.llm.store import materialize
 from shopsight.sources.tables import table_path
 
 HEAD_WORDS = 1_500_000
-OWN_CLASSES = 32
-ENDING_CLASSES = 32
+OWN_CLASSES = 24
+ENDING_CLASSES = 24
 CLASSES = OWN_CLASSES + ENDING_CLASSES
 #: Context rows of the weight matrix: pairs of classes before, pairs one token back, hashed words.
 PAIRS = (CLASSES + 1) ** 2
