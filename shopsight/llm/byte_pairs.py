@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from shopsight.llm import text as T
 from shopsight.sources.tables import table_path
@@ -40,8 +40,11 @@ _NONE = np.int32(2**31 - 1)
 
 
 def read_ranks(spark: SparkSession, path: str) -> bytes:
-    """The rank file's content, read through Spark so that any store will do."""
-    return b"\n".join(bytes(r["value"], "ascii") for r in spark.read.text(path, wholetext=True).collect())
+    """The rank file's content. A path with a scheme is read by Spark, others by this process."""
+    if "://" not in path:
+        with open(path, "rb") as file:
+            return file.read()
+    return "\n".join(r["value"] for r in spark.read.text(path, wholetext=True).collect()).encode()
 
 
 class Vocabulary:
@@ -228,7 +231,7 @@ def encode(docs: DataFrame, rank_path: str) -> DataFrame:
     keep = [c for c in docs.columns if c not in ("text", "token_ids")]
     rows = docs.select(*keep, "text")
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(docs.sparkSession, rank_path))
-    schema = rows.drop("text").schema.add("token_ids", "array<int>")
+    schema = rows.drop("text").schema.add("token_ids", ArrayType(IntegerType()))
     return rows.mapInArrow(_encode(ranks), schema)
 
 
@@ -256,7 +259,7 @@ def token_digests(encoded: DataFrame, rank_path: str) -> DataFrame:
 
 def default_ranks() -> str:
     """The rank file in the folder that the environment variable TOKENIZER_DIR names."""
-    return f"file://{os.path.abspath(os.path.join(os.environ['TOKENIZER_DIR'], RANK_FILE))}"
+    return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
 def document_tokens(spark: SparkSession, tables_dir: str, rank_path: str | None = None) -> DataFrame:
