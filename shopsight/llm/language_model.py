@@ -27,7 +27,7 @@ from shopsight.llm import text as T
 from shopsight.llm.store import materialize
 from shopsight.sources.tables import table_path
 
-HEAD_WORDS = 1_500_000
+HEAD_WORDS = 400_000
 OWN_CLASSES = 24
 ENDING_CLASSES = 24
 CLASSES = OWN_CLASSES + ENDING_CLASSES
@@ -235,9 +235,10 @@ def _frequent(counts: DataFrame) -> DataFrame:
 
 
 def _known_words(counts: DataFrame, n_all: int) -> Words:
-    head = _frequent(counts).select("word", "n").toPandas()
-    order = np.argsort(head["word"].to_numpy().view(np.uint64))
-    hashes, n = head["word"].to_numpy().view(np.uint64)[order], head["n"].to_numpy()[order]
+    head = _frequent(counts).select("word", "n").toArrow()
+    hashes, n = head["word"].to_numpy().view(np.uint64), head["n"].to_numpy()
+    order = np.argsort(hashes)
+    hashes, n = hashes[order], n[order]
     own = counts.where(F.col("word") != int(END.view(np.int64))).orderBy(F.desc("n"), "word").limit(OWN_CLASSES - 1).collect()
     sizes = np.zeros((ENDING_CLASSES, 2))
     for r in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
@@ -275,10 +276,11 @@ def language_scores(docs: DataFrame) -> DataFrame:
     for part in (first, ~first):
         changes = (train.where(part).select("text")
                    .mapInArrow(_train(words, context.broadcast(weights)), "row int, used double, change array<float>")
-                   .repartition("row").mapInArrow(_summed_changes, "row int, used double, change array<float>").toPandas())
+                   .repartition("row").mapInArrow(_summed_changes, "row int, used double, change array<float>").toArrow())
         weights = weights.copy()
         if len(changes):
-            weights[changes["row"]] += np.stack(changes["change"]) / changes["used"].to_numpy(np.float32)[:, None]
+            change = changes["change"].combine_chunks().flatten().to_numpy().reshape(-1, CLASSES)
+            weights[changes["row"].to_numpy()] += change / changes["used"].to_numpy().astype(np.float32)[:, None]
     scored = materialize(texts.mapInArrow(
         _score(words, context.broadcast(weights)),
         "doc_id long, word long, n long, known long, log_count double, log_model double"), "scores")
