@@ -15,6 +15,9 @@ ORDER = "order"
 PAY = "pay"
 ACTION_TYPES = (CLICK, ORDER, PAY)
 
+#: An action time as the log should have it.
+WELL_FORMED_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
 
 def is_click() -> Column:
     """A click fills click_category_id with something other than -1."""

@@ -45,7 +45,7 @@ def as_integer(text: Column) -> Column:
     the trimmed field between the filter and the projection.
     """
     trimmed = F.trim(text, F.lit(ASCII_SPACE))
-    return F.regexp_extract(trimmed, "^-?[0-9]+$", 0).try_cast("bigint")
+    return F.regexp_extract(trimmed, r"^-?[0-9]+\z", 0).try_cast("bigint")
 
 
 def reject_reason(value: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsight.functions import actions as A
+from shopsight.functions.actions import WELL_FORMED_TIME
 from shopsight.schemas import ACTION_COLUMNS
 
 
@@ -67,9 +68,6 @@ def dedupe_actions(actions: DataFrame) -> DataFrame:
     return actions.select(*ACTION_COLUMNS).dropDuplicates()
 
 
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-
-
 def validation_reason():
     """The first broken rule of an action row, or null for a clean row.
 
@@ -80,7 +78,7 @@ def validation_reason():
     """
     t = F.col("action_time")
     parsed = F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))
-    good_time = t.isNotNull() & t.rlike(TIME_PATTERN) & parsed.isNotNull()
+    good_time = t.isNotNull() & t.rlike(WELL_FORMED_TIME) & parsed.isNotNull()
     cat, prod = F.col("click_category_id"), F.col("click_product_id")
     bad_click = cat.isNull() | prod.isNull() | ((cat == -1) != (prod == -1))
     return (F.when(~good_time | good_time.isNull(), F.lit("bad_time"))

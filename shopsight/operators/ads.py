@@ -126,10 +126,10 @@ def ad_distinct_users_approx(clicks: DataFrame, lg_k: int = 16) -> DataFrame:
 
 def late_clicks_by_day(clicks_with_arrival: DataFrame, lateness_ms: int = 3_600_000) -> DataFrame:
     """Per click day, the clicks and those arriving more than ``lateness_ms`` after the click."""
-    delay = F.unix_millis("arrival_ts") - F.unix_millis("ts")
+    delay = F.unix_micros("arrival_ts") - F.unix_micros("ts")
     return clicks_with_arrival.groupBy("day").agg(
         F.count(F.lit(1)).alias("clicks"),
-        F.count_if(delay > lateness_ms).alias("late_clicks"))
+        F.count_if(delay > lateness_ms * 1000).alias("late_clicks"))
 
 
 def click_delay_quantiles(clicks_with_arrival: DataFrame, accuracy: int = 10_000) -> DataFrame:

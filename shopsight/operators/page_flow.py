@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopsight.functions.actions import WELL_FORMED_TIME
 from shopsight.session import work_root
 
 # Rows are bucketed by the first 13 characters of action_time (the clock hour). Text
@@ -349,7 +350,7 @@ def page_dwell_seconds(actions: DataFrame) -> DataFrame:
     fmt = F.lit("yyyy-MM-dd HH:mm:ss")
     start = F.try_to_timestamp(F.col("from_time"), fmt)
     end = F.try_to_timestamp(F.col("to_time"), fmt)
-    good = (F.col("from_time").rlike(TIME_SHAPE) & F.col("to_time").rlike(TIME_SHAPE)
+    good = (F.col("from_time").rlike(WELL_FORMED_TIME) & F.col("to_time").rlike(WELL_FORMED_TIME)
             & start.isNotNull() & end.isNotNull())
     timed = moves.where(good).select(
         "from_page", "weight", (F.unix_seconds(end) - F.unix_seconds(start)).alias("gap"))
@@ -359,10 +360,6 @@ def page_dwell_seconds(actions: DataFrame) -> DataFrame:
         F.max("gap").cast("bigint").alias("max_seconds"))
 
 
-# A well-formed action time.
-TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-
-
 def path_funnel(actions: DataFrame, flow: list[int]) -> DataFrame:
     """How many sessions reach each step of ``flow`` in order, detours allowed.
 

@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsight.functions.actions import WELL_FORMED_TIME
 from shopsight.functions import actions as A
 
 
-# A well-formed action time; its digits, read as one number, sort like its text.
-WELL_FORMED_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-
-
 def time_number(t: Column) -> Column:
     """yyyyMMddHHmmss of a well-formed action time as a bigint, else null."""
     return F.when(t.rlike(WELL_FORMED_TIME), F.regexp_replace(t, "[^0-9]", "").cast("bigint"))

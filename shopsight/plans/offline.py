@@ -33,8 +33,9 @@ def default_results(spark: SparkSession):
 
 def _store(results, df: DataFrame, table: str, task_id: str | None) -> DataFrame:
     tid = task_id or new_task_id()
-    results.append(with_task_id(df, tid), table)
-    return results.read_run(table, tid)
+    rows = with_task_id(df, tid)
+    results.append(rows, table)
+    return results.read_run(table, tid, rows.schema)
 
 
 def top_categories_in_range(actions: DataFrame, start: str | None, end: str | None,

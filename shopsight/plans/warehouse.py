@@ -13,6 +13,7 @@ from shopsight.functions.keys import with_task_id as stamp_task_id
 from shopsight.operators.actions import with_validation_reason
 from shopsight.schemas import ACTION_COLUMNS, USER_VISIT_ACTION
 from shopsight.session import fresh_dir, work_root
+from shopsight.sources.kv import read_stored
 from shopsight.sources.tables import read_actions, read_table
 
 log = logging.getLogger(__name__)
@@ -63,10 +64,11 @@ def load_by_date(actions: DataFrame, target: str) -> DataFrame:
     """Write actions partitioned by date, replacing only the dates present in the input.
 
     A rerun of the same input, or a late-arriving day, rewrites just its own partitions.
+    A date's rows are brought together first, so it gets few files however many tasks read it.
     Rows with a null date share one partition. Returns (date, row_count) of each partition
     the input touched, counted from the table after the write.
     """
-    (actions.select(*ACTION_COLUMNS).write.mode("overwrite")
+    (actions.select(*ACTION_COLUMNS).hint("rebalance", "date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(target))
     stored = read_by_date(actions.sparkSession, target)
     touched = actions.select(F.col("date").alias("__d")).distinct()
@@ -104,19 +106,13 @@ def validate(actions: DataFrame, target: str) -> DataFrame:
 
 def read_clean(spark: SparkSession, target: str) -> DataFrame:
     """The clean rows written by ``validate``."""
-    try:
-        return spark.read.schema(USER_VISIT_ACTION).parquet(f"{target}/status=clean")
-    except Exception:
-        return spark.createDataFrame([], USER_VISIT_ACTION)
+    return read_stored(spark, f"{target}/status=clean", USER_VISIT_ACTION)
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     """The quarantined rows written by ``validate``, with their reason."""
     schema = StructType(USER_VISIT_ACTION.fields + [StructField("reason", StringType(), True)])
-    try:
-        return spark.read.schema(schema).parquet(f"{target}/status=quarantine")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return read_stored(spark, f"{target}/status=quarantine", schema)
 
 
 def validate_actions(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

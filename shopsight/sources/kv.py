@@ -12,6 +12,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.errors import AnalysisException
 
 
 def overwrite_partitions(df: DataFrame, path: str, column: str = "batch_id") -> None:
@@ -20,6 +22,20 @@ def overwrite_partitions(df: DataFrame, path: str, column: str = "batch_id") ->
      .partitionBy(column).parquet(path))
 
 
+def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Rows written under ``path``; none if nothing was written there yet.
+
+    Only a missing path counts as empty. Any other failure is raised, so that a job never
+    takes a store it could not read for an empty one.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class TableHashStore:
     """Hashes stored as rows (hash_key, field, value, batch_id) under ``path``.
 
@@ -37,23 +53,18 @@ class TableHashStore:
                           F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
         overwrite_partitions(out, self.path)
 
-    def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).schema
-            return True
-        except Exception:
-            return False
+    def _rows(self) -> DataFrame:
+        return read_stored(self.spark, self.path,
+                           "hash_key string, field string, value bigint, batch_id bigint")
 
     def next_batch_id(self) -> int:
         """One more than the highest batch id written so far (0 for an empty store)."""
-        if not self.exists():
-            return 0
-        top = self.spark.read.parquet(self.path).agg(F.max("batch_id")).first()[0]
+        top = self._rows().agg(F.max("batch_id")).first()[0]
         return 0 if top is None else int(top) + 1
 
     def read(self, hash_key: str | None = None, value_col: str = "value") -> DataFrame:
         """Current fields: hash_key, field and the latest value."""
-        df = self.spark.read.parquet(self.path)
+        df = self._rows()
         if hash_key is not None:
             df = df.where(F.col("hash_key") == hash_key)
         latest = df.groupBy("hash_key", "field").agg(
@@ -65,12 +76,14 @@ class TableSetStore:
     """Sets stored as rows (member, batch_id, plus optional attributes) under ``path``.
 
     ``sadd`` of a member already present changes nothing visible: ``members`` returns each
-    member once, with the attributes of its first addition.
+    member once, with the attributes of its first addition. ``attributes`` names their types,
+    such as "since timestamp".
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, attributes: str = ""):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = ", ".join(x for x in ("member string", attributes, "batch_id bigint") if x)
 
     def sadd(self, members: DataFrame, batch_id: int) -> None:
         out = members.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
@@ -78,7 +91,7 @@ class TableSetStore:
 
     def members(self, upto_batch: int | None = None) -> DataFrame:
         """Each member once, as first added; only batches before ``upto_batch`` if given."""
-        df = self.spark.read.parquet(self.path)
+        df = read_stored(self.spark, self.path, self.schema)
         if upto_batch is not None:
             df = df.where(F.col("batch_id") < upto_batch)
         first = Window.partitionBy("member").orderBy("batch_id")

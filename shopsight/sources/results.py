@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class ParquetResults:
@@ -19,8 +20,9 @@ class ParquetResults:
     def append(self, df: DataFrame, table: str) -> None:
         df.write.mode("append").partitionBy("task_id").parquet(f"{self.root}/{table}")
 
-    def read_run(self, table: str, task_id: str) -> DataFrame:
-        df = self.spark.read.parquet(f"{self.root}/{table}")
+    def read_run(self, table: str, task_id: str, schema: StructType) -> DataFrame:
+        """Rows of one run. ``schema`` is that of the stored rows, so a run may have none."""
+        df = self.spark.read.schema(schema).parquet(f"{self.root}/{table}")
         return df.where(F.col("task_id") == task_id).drop("task_id")
 
 
@@ -44,7 +46,8 @@ class JdbcResults:
         append_jdbc(df, self.url, table, self.properties, self.batch_size,
                     {c: t for c, t in self.column_types.items() if c in df.columns})
 
-    def read_run(self, table: str, task_id: str) -> DataFrame:
+    def read_run(self, table: str, task_id: str, schema: StructType | None = None) -> DataFrame:
+        """Rows of one run; the database gives their types."""
         df = self.spark.read.jdbc(self.url, table, properties=self.properties)
         return df.where(F.col("task_id") == task_id).drop("task_id")
 

@@ -32,10 +32,11 @@ from shopsight.functions.keys import key_label
 from shopsight.operators import blacklist as bl
 from shopsight.functions.ad_lines import parseable
 from shopsight.operators.ads import ad_click_rejects, parse_ad_clicks
-from shopsight.sources.kv import TableSetStore, overwrite_partitions
+from shopsight.sources.kv import TableSetStore, overwrite_partitions, read_stored
 
 USER_AD_HASH = "date:user:ad:clickcount"
 BLACKLIST_SET = "blacklist"
+COUNTS = "day date, user_id bigint, ad_id bigint, click_count bigint, batch_id bigint"
 
 
 class AdBlacklistJob:
@@ -56,18 +57,12 @@ class AdBlacklistJob:
         self.counts_path = f"{self.state_dir}/counts"
         self.snapshots_path = f"{self.state_dir}/snapshots"
         self.rejects_path = f"{self.state_dir}/rejects"
-        self.blocks = TableSetStore(spark, f"{self.state_dir}/blocks")
+        self.blocks = TableSetStore(spark, f"{self.state_dir}/blocks", "blocked_hour timestamp")
 
-    def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path).schema
-            return True
-        except Exception:
-            return False
-
-    def _prior_blocks(self, batch_id: int) -> DataFrame | None:
-        if not self._exists(self.blocks.path):
-            return None
+    def _counts(self) -> DataFrame:
+        return read_stored(self.spark, self.counts_path, COUNTS)
+
+    def _prior_blocks(self, batch_id: int) -> DataFrame:
         return self.blocks.members(upto_batch=batch_id)
 
     def _snapshot_before(self, batch_id: int) -> int | None:
@@ -80,30 +75,25 @@ class AdBlacklistJob:
         return last if last > 0 else None
 
     def _latest(self, before: int | None, days: list | None = None,
-                snapshot_below: int | None = None) -> DataFrame | None:
+                snapshot_below: int | None = None) -> DataFrame:
         """Latest total per (day, user_id, ad_id) over the batches before ``before``,
         starting from the latest snapshot written before ``snapshot_below`` (default
         ``before``)."""
-        if not self._exists(self.counts_path):
-            return None
-        parts = self.spark.read.parquet(self.counts_path)
+        parts = self._counts()
         limit = snapshot_below if snapshot_below is not None else before
         snap = self._snapshot_before(limit) if limit is not None else None
         if before is not None:
             parts = parts.where(F.col("batch_id") < before)
         if snap is not None:
-            base = self.spark.read.parquet(f"{self.snapshots_path}/upto={snap}")
+            base = self.spark.read.schema(COUNTS).parquet(f"{self.snapshots_path}/upto={snap}")
             parts = base.unionByName(parts.where(F.col("batch_id") > snap))
         if days is not None:
             parts = parts.where(F.col("day").isin(days))
         return parts.groupBy(*bl.KEY).agg(F.max_by("click_count", "batch_id").alias("click_count"),
                                           F.max("batch_id").alias("batch_id"))
 
-    def _prior_totals(self, days: list, batch_id: int) -> DataFrame | None:
-        if not days:
-            return None
-        latest = self._latest(batch_id, days)
-        return None if latest is None else latest.drop("batch_id")
+    def _prior_totals(self, days: list, batch_id: int) -> DataFrame:
+        return self._latest(batch_id, days).drop("batch_id")
 
     def _snapshot(self, batch_id: int) -> None:
         """Write the latest totals up to this batch as a snapshot, at every
@@ -111,9 +101,6 @@ class AdBlacklistJob:
         if batch_id <= 0 or batch_id % self.snapshot_every:
             return
         latest = self._latest(batch_id + 1, snapshot_below=batch_id)
-        if latest is None:
-            latest = self.spark.createDataFrame(
-                [], "day date, user_id bigint, ad_id bigint, click_count bigint, batch_id bigint")
         latest.write.mode("overwrite").parquet(f"{self.snapshots_path}/upto={batch_id}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -144,7 +131,7 @@ class AdBlacklistJob:
             self.blocks.sadd(members, batch_id)
             self._snapshot(batch_id)
             if self.mirror is not None:
-                written = self.spark.read.parquet(self.counts_path).where(
+                written = self._counts().where(
                     F.col("batch_id") == batch_id)
                 self.mirror.hset(written.select(
                     F.lit(USER_AD_HASH).alias("hash_key"),
@@ -164,19 +151,16 @@ class AdBlacklistJob:
 
     def totals(self) -> DataFrame:
         """Current admitted clicks per (day, user_id, ad_id)."""
-        return (self.spark.read.parquet(self.counts_path).groupBy(*bl.KEY)
+        return (self._counts().groupBy(*bl.KEY)
                 .agg(F.max_by("click_count", "batch_id").alias("click_count")))
 
-    def totals_from_snapshot(self, next_batch: int) -> DataFrame | None:
+    def totals_from_snapshot(self, next_batch: int) -> DataFrame:
         """Totals before ``next_batch``, read from the latest snapshot and later batches."""
-        latest = self._latest(next_batch)
-        return None if latest is None else latest.drop("batch_id")
+        return self._latest(next_batch).drop("batch_id")
 
     def blocked(self) -> DataFrame:
         """Current blacklist members: the seed and every block raised so far."""
         seed = self.read_seed().select(F.col("user_id").alias("member"))
-        if not self._exists(self.blocks.path):
-            return seed.distinct()
         return seed.union(self.blocks.members().select("member")).distinct()
 
     def result(self) -> DataFrame:

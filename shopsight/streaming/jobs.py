@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsight.session import fresh_dir
-from shopsight.sources.kv import TableSetStore, overwrite_partitions
+from shopsight.sources.kv import TableSetStore, overwrite_partitions, read_stored
 from shopsight.sources.tables import read_blacklist_seed
 from shopsight.streaming import totals as T
 from shopsight.streaming.blacklist import AdBlacklistJob
@@ -21,7 +21,10 @@ from shopsight.streaming.rejects import start_reject_quarantine
 from shopsight.streaming.source import read_ad_log_stream, trigger_options
 from shopsight.streaming.stateful_blacklist import newly_blocked
 
-LOG_FILES = "ad_click_log*.parquet"
+#: The log table's path as a pattern: a file stream takes a single file only if a pattern names it.
+LOG_TABLE = "ad_click_log.parque[t]"
+#: Files of a backlog that one micro-batch takes at most.
+FILES_PER_BATCH = 1000
 
 
 def drain(*queries: StreamingQuery) -> None:
@@ -33,7 +36,8 @@ def drain(*queries: StreamingQuery) -> None:
 
 
 def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_ad_log_stream(spark, tables_dir, file_pattern=LOG_FILES)
+    return read_ad_log_stream(spark, f"{tables_dir.rstrip('/')}/{LOG_TABLE}",
+                              max_files_per_trigger=FILES_PER_BATCH)
 
 
 def run_running_totals(spark: SparkSession, tables_dir: str, keys: dict, key_columns: list[str],
@@ -42,7 +46,8 @@ def run_running_totals(spark: SparkSession, tables_dir: str, keys: dict, key_col
     stream = _log_stream(spark, tables_dir)
     trig = trigger_options(available_now=True)
     totals = T.start_running_totals(stream, keys, f"{work}/totals", f"{work}/checkpoints/totals",
-                                    trig, flatten=flatten, mirror=mirror, hash_key=hash_key)
+                                    trig, flatten=flatten, mirror=mirror, hash_key=hash_key,
+                                    hash_path=f"{work}/hashes" if hash_key else None)
     rejects = start_reject_quarantine(stream, f"{work}/rejects", f"{work}/checkpoints/rejects", trig)
     drain(totals, rejects)
     return T.read_running_totals(spark, f"{work}/totals", key_columns)
@@ -128,8 +133,5 @@ def ad_blacklist_stateful(spark: SparkSession, tables_dir: str, min_clicks: int
 
 def read_blocked(spark: SparkSession, blocked_path: str) -> DataFrame:
     """Users emitted as newly blocked, each once with its blocking hour."""
-    try:
-        df = spark.read.parquet(blocked_path)
-    except Exception:
-        return spark.createDataFrame([], "user_id long, blocked_hour timestamp")
+    df = read_stored(spark, blocked_path, "user_id bigint, blocked_hour timestamp, batch_id bigint")
     return df.groupBy("user_id").agg(F.min("blocked_hour").alias("blocked_hour"))

@@ -18,7 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopsight.functions.keys import key_label
 from shopsight.operators.ads import parse_ad_clicks
-from shopsight.sources.kv import overwrite_partitions
+from shopsight.sources.kv import TableHashStore, overwrite_partitions, read_stored
+
+
+KEY_TYPES = {"day": "date", "area": "string", "city": "string", "user_id": "bigint",
+             "ad_id": "bigint", "window_start": "timestamp"}
 
 
 def running_counts(clicks: DataFrame, keys: dict[str, Column],
@@ -59,12 +63,13 @@ def hourly_ad_keys() -> dict[str, Column]:
 
 def start_running_totals(log_stream: DataFrame, keys: dict[str, Column], totals_path: str,
                          checkpoint: str, trigger: dict, watermark: str | None = None,
-                         mirror=None, hash_key: str | None = None,
+                         mirror=None, hash_key: str | None = None, hash_path: str | None = None,
                          flatten: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Parse the stream, keep running counts per ``keys`` and write changed totals per batch.
 
-    With a Redis ``mirror`` and ``hash_key``, the changed totals are also set as fields of
-    that hash, named by the key values joined with '_'.
+    With a ``hash_key``, the changed totals are also set as fields of that hash, named by the
+    key values joined with '_': in the table of hashes at ``hash_path`` and in a Redis
+    ``mirror``, as far as these are given.
     """
     counts = running_counts(parse_ad_clicks(log_stream), keys, watermark)
     names = list(keys)
@@ -73,12 +78,15 @@ def start_running_totals(log_stream: DataFrame, keys: dict[str, Column], totals_
         rows = flatten(changed) if flatten else changed
         out = rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
         overwrite_partitions(out, totals_path)
-        if mirror is not None and hash_key:
+        if hash_key and (mirror is not None or hash_path):
             labels = [F.date_format(c, "yyyy-MM-dd") if c == "day" else F.col(c)
                       for c in rows.columns if c != "click_count"]
-            mirror.hset(rows.select(F.lit(hash_key).alias("hash_key"),
-                                    key_label(labels).alias("field"), "click_count"),
-                        value_col="click_count")
+            fields = rows.select(F.lit(hash_key).alias("hash_key"), key_label(labels).alias("field"),
+                                 "click_count")
+            if hash_path:
+                TableHashStore(rows.sparkSession, hash_path).hset(fields, batch_id, "click_count")
+            if mirror is not None:
+                mirror.hset(fields, value_col="click_count")
 
     return (counts.writeStream.outputMode("update").foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
@@ -86,7 +94,8 @@ def start_running_totals(log_stream: DataFrame, keys: dict[str, Column], totals_
 
 def read_running_totals(spark: SparkSession, totals_path: str, key_columns: list[str]) -> DataFrame:
     """Current total per key: the value written by the key's latest micro-batch."""
-    df = spark.read.parquet(totals_path)
+    keys = ", ".join(f"{c} {KEY_TYPES[c]}" for c in key_columns)
+    df = read_stored(spark, totals_path, f"{keys}, click_count bigint, batch_id bigint")
     return df.groupBy(*key_columns).agg(F.max_by("click_count", "batch_id").alias("click_count"))
 
 

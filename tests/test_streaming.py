@@ -137,12 +137,13 @@ def test_stateful_blacklist_resumes_after_restarts(spark, scratch):
 def test_running_totals_resume_after_restarts(spark, scratch):
     source = data_dir("odd")
     landing = os.path.join(scratch, "landing")
-    os.makedirs(landing)
+    log = os.path.join(landing, "ad_click_log.parquet")
+    os.makedirs(log)
     table = _sorted_log(source)
     cuts = [0, len(table) // 3, 2 * len(table) // 3, len(table)]
     work = os.path.join(scratch, "work")
     for i in range(3):
-        _stage(table, landing, cuts, i)
+        _stage(table, log, cuts, i)
         got = jobs.run_running_totals(spark, landing, jobs.T.area_city_keys(),
                                       ["day", "area", "city", "ad_id"], work)
     expected = duck(source).execute(reference_sql.load("ad_clicks_by_area_city")).fetchall()
