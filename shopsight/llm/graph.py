@@ -12,8 +12,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Give every linked node the smallest node it can reach.
 
     ``links`` has two columns of the same orderable type; direction, repeats and links of a
-    node with itself don't matter. Returns ``node`` and ``component``, one row per node with
-    a link to another; nodes without one aren't listed.
+    node with itself don't matter. Returns ``node`` and ``component``, one row per node that
+    reaches a smaller one; the smallest node of a component isn't listed.
 
     Two steps take turns until nothing changes: every node sends its larger neighbours to its
     smallest one, then its smaller neighbours and itself. Each step is a minimum per node and
