@@ -26,96 +26,46 @@ def session_order(tiebreak: tuple[str, ...] = ()) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in ("action_time", "page_id", *tiebreak)]
 
 
-def _node(extra: tuple[str, ...] = ()) -> Column:
-    """A run's position as a struct that orders like the session order."""
-    return F.struct(F.col("action_time").alias("t"), F.col("page_id").alias("p"),
-                    *[F.col(c).alias(f"x_{c}") for c in extra],
-                    F.col("copies").alias("c"))
+def action_runs(actions: DataFrame) -> DataFrame:
+    """Rows equal in session, time and page collapsed to one run with ``copies``.
 
-
-def action_runs(actions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Rows equal in session, time, page and ``extra`` collapsed to one run with ``copies``.
-
-    Equal rows are adjacent in session order and only move to one another, so they need
-    not travel one by one; the map-side partial aggregate folds any group of copies, however
-    large, before the shuffle.
+    The map-side partial aggregate folds any group of copies, however large, before the shuffle.
     """
-    return (actions.groupBy("session_id", "action_time", "page_id", *extra)
-            .agg(F.count(F.lit(1)).alias("copies"))
-            .withColumn("bucket", F.substring("action_time", 1, BUCKET_CHARS)))
+    return (actions.groupBy("session_id", "action_time", "page_id")
+            .agg(F.count(F.lit(1)).alias("copies")))
 
 
 def page_moves(actions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Every move, with a multiplicity: session_id, from_page, to_page, from_time, to_time,
-    ``extra`` (of the first row), ``from_copy``, ``to_copy`` and ``weight``.
-
-    Moves are found in three parts, none of which gathers a whole session in one task:
-    runs of copies move to themselves (weight copies - 1); within a session-hour bucket each
-    run moves to the next run; and the last run of a bucket moves to the first run of the
-    session's next bucket, found from the last run of each bucket. A bucket holds at most
-    one run per distinct (second, page, extra) value, so its size is bounded by the key
-    space and not by the data. ``from_copy`` and ``to_copy`` number the copies of a run and
-    identify rows, so that consecutive moves can be chained.
+    """One row per move: session_id, from_page, to_page, from_time, to_time, ``extra`` (of the
+    first row), ``from_row`` and ``to_row``.
+
+    The table is shuffled once, by session and clock hour, so a key holds one session's
+    rows of an hour, or all rows of an hour without a session. Each row moves to the next one of its hour. The last row of
+    an hour moves to the first row of the session's next hour, found among one row per session
+    and hour. ``from_row`` and ``to_row`` number the rows within their hour; with the time they
+    identify a row of the session, so that consecutive moves can be chained.
     """
-    runs = action_runs(actions, extra)
-
+    rows = actions.select("session_id", "action_time", "page_id", *extra,
+                          F.substring("action_time", 1, BUCKET_CHARS).alias("bucket"))
+    # Named here, the shuffle carries just these columns and serves both passes below.
+    rows = rows.repartition("session_id", "bucket")
     within = Window.partitionBy("session_id", "bucket").orderBy(*session_order(extra))
-    node = _node(extra=extra)
-    # One explicit shuffle by (session, bucket) serves both the ordered pass and the
-    # bucket ends below.
-    framed = runs.repartition("session_id", "bucket").select(
-        "session_id", "bucket", node.alias("a"), F.lead(node).over(within).alias("b"),
-        F.first(node).over(within).alias("f"))
-    x_cols = [F.col(f"a.x_{c}").alias(c) for c in extra]
-
-    # Each run gives its move to the next run of the bucket and, if it has copies, the
-    # moves among its copies; both come out of one pass over the ordered runs.
-    to_next = F.when(F.col("b").isNotNull(), F.struct(
-        F.col("b.p").alias("to_page"), F.col("b.t").alias("to_time"),
-        (F.col("a.c") - 1).alias("from_copy"), F.lit(0).cast("bigint").alias("to_copy"),
-        F.lit(1).cast("bigint").alias("weight")))
-    to_self = F.when(F.col("a.c") > 1, F.struct(
-        F.col("a.p").alias("to_page"), F.col("a.t").alias("to_time"),
-        F.lit(-1).cast("bigint").alias("from_copy"), F.lit(-1).cast("bigint").alias("to_copy"),
-        (F.col("a.c") - 1).alias("weight")))
-    local = framed.select("session_id", "a", F.explode(
-        F.filter(F.array(to_next, to_self), lambda m: m.isNotNull())).alias("m"))
-    local = local.select("session_id", F.col("a.p").alias("from_page"), "m.to_page",
-                         F.col("a.t").alias("from_time"), "m.to_time", *x_cols,
-                         "m.from_copy", "m.to_copy", "m.weight")
-
-    # The last run of each bucket (no lead) carries the bucket's first run too; ordering
-    # these few rows per session links each bucket's last run to the next bucket's first.
-    ends = framed.where(F.col("b").isNull())
+    position = F.struct(F.col("page_id").alias("page"), F.col("action_time").alias("time"))
+    ordered = rows.select(
+        "session_id", "bucket", F.col("page_id").alias("from_page"),
+        F.col("action_time").alias("from_time"), *extra,
+        F.row_number().over(within).alias("from_row"),
+        F.lead(position).over(within).alias("next"),
+        F.first(position).over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("start"))
+
+    inside = ordered.where(F.col("next").isNotNull()).withColumn("to_row", F.col("from_row") + 1)
     across = Window.partitionBy("session_id").orderBy(F.col("bucket").asc_nulls_first())
-    linked = ends.select("session_id", "a", F.lead("f").over(across).alias("b"))
-    cross = linked.where(F.col("b").isNotNull()).select(
-        "session_id", F.col("a.p").alias("from_page"), F.col("b.p").alias("to_page"),
-        F.col("a.t").alias("from_time"), F.col("b.t").alias("to_time"), *x_cols,
-        (F.col("a.c") - 1).alias("from_copy"), F.lit(0).cast("bigint").alias("to_copy"),
-        F.lit(1).cast("bigint").alias("weight"))
-    return local.unionByName(cross)
-
-
-# Most moves a single task writes out for one weighted move.
-EXPAND_CHUNK = 100_000
-
-
-def expand_moves(moves: DataFrame, columns: list[str], chunk: int = EXPAND_CHUNK) -> DataFrame:
-    """One row per move of weighted ``moves``, with ``columns``.
-
-    A weight is first cut into pieces of at most ``chunk`` moves, and the pieces are spread
-    over tasks before they are expanded, so the copies of one hugely repeated row are
-    written by many tasks, not one.
-    """
-    last = ((F.col("weight") - 1) / F.lit(chunk)).cast("bigint")
-    pieces = moves.select(*columns, "weight",
-                          F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("__piece"))
-    sized = pieces.withColumn("__n", F.least(F.lit(chunk).cast("bigint"),
-                                             F.col("weight") - F.col("__piece") * F.lit(chunk)))
-    spread = sized.repartition("session_id", "from_time", "__piece")
-    return spread.select(*columns, F.explode(F.array_repeat(F.lit(True), F.col("__n").cast("int")))
-                         .alias("__one")).drop("__one")
+    between = (ordered.where(F.col("next").isNull())
+               .withColumn("next", F.lead("start").over(across))
+               .where(F.col("next").isNotNull()).withColumn("to_row", F.lit(1)))
+    return inside.unionByName(between).select(
+        "session_id", "from_page", F.col("next.page").alias("to_page"), "from_time",
+        F.col("next.time").alias("to_time"), *extra, "from_row", "to_row")
 
 
 def page_transitions(actions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -124,8 +74,7 @@ def page_transitions(actions: DataFrame, extra: tuple[str, ...] = ()) -> DataFra
     Rows equal in time and page are further ordered by the ``extra`` columns, so a move
     carries the same ``extra`` values on every run.
     """
-    return expand_moves(page_moves(actions, extra),
-                        ["session_id", "from_page", "to_page", "from_time", "to_time", *extra])
+    return page_moves(actions, extra).drop("from_row", "to_row")
 
 
 def page_visit_counts(actions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -134,14 +83,10 @@ def page_visit_counts(actions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame
 
 
 def page_transition_counts(moves: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Moves per (from_page, to_page), both non-null; repeats within a session all count.
-
-    Takes weighted moves (``page_moves``) or one row per move (``page_transitions``).
-    """
-    weight = F.col("weight") if "weight" in moves.columns else F.lit(1)
+    """Moves per (from_page, to_page), both non-null; repeats within a session all count."""
     return (moves.where(F.col("from_page").isNotNull() & F.col("to_page").isNotNull())
             .groupBy(*by, "from_page", "to_page")
-            .agg(F.sum(weight).cast("bigint").alias("transition_count")))
+            .agg(F.count(F.lit(1)).alias("transition_count")))
 
 
 def flow_pairs(flow: list[int]) -> list[tuple[int, int]]:
@@ -160,16 +105,8 @@ def is_flow_pair(flow: list[int]) -> Column:
 
 
 def path_transitions(moves: DataFrame, flow: list[int]) -> DataFrame:
-    """Moves equal to an adjacent pair of ``flow``: session_id, from_page, to_page, from_time.
-
-    Takes weighted moves (``page_moves``), filtered before they are expanded, or one row
-    per move (``page_transitions``).
-    """
-    wanted = moves.where(is_flow_pair(flow))
-    columns = ["session_id", "from_page", "to_page", "from_time"]
-    if "weight" in moves.columns:
-        return expand_moves(wanted, columns)
-    return wanted.select(*columns)
+    """Moves equal to an adjacent pair of ``flow``: session_id, from_page, to_page, from_time."""
+    return moves.where(is_flow_pair(flow)).select("session_id", "from_page", "to_page", "from_time")
 
 
 def flow_label(from_page: Column, to_page: Column) -> Column:
@@ -230,45 +167,38 @@ def path_completion_sessions(actions: DataFrame, flow: list[int]) -> DataFrame:
     """Sessions whose consecutive pages walk ``flow`` exactly, with the number of walks.
 
     A walk is a chain of len(flow) - 1 moves, each equal to the next pair of the path and
-    starting at the row where the previous one ended. Only moves on path pairs take part;
-    they are chained by equi-joins on the row they share (session, time, page and copy
-    number), keys that are unique per row, so no session is gathered in one task. The
-    path moves are checkpointed once and read by every step.
+    starting at the row where the previous one ended. Only moves on path pairs take part, and
+    only in sessions that have a move on every pair, which are few. They are chained by
+    equi-joins on the row they share (session, time and row number), keys that are unique per
+    row, so no session is gathered in one task.
     Overlapping walks all count, and a null or repeated page breaks a walk.
     """
     flow = [int(p) for p in flow]
     if len(flow) == 1:
         hits = actions.where(F.col("page_id") == flow[0])
         return hits.groupBy("session_id").agg(F.count(F.lit(1)).alias("completions"))
-    moves = page_moves(actions).where(is_flow_pair(flow))
-    self_pairs = {a for a, b in zip(flow, flow[1:]) if a == b}
-    run_moves = moves.where(F.col("from_copy") >= 0)
-    if self_pairs:
-        loops = moves.where((F.col("from_copy") < 0) & F.col("from_page").isin(sorted(self_pairs)))
-        idx = F.sequence(F.lit(0), (F.col("weight") - 1).cast("bigint"))
-        loops = loops.select("session_id", "from_page", "to_page", "from_time", "to_time",
-                             F.explode(idx).alias("from_copy")) \
-            .withColumn("to_copy", F.col("from_copy") + 1)
-        run_moves = run_moves.select(*loops.columns).unionByName(loops)
-    # Every step of the chain reads these moves; materialize them once in the shared
-    # checkpoint folder instead of recomputing the session ordering per step.
+    # Each checkpoint is read several times: by the pair check and the filter, then by every step.
     work_root(actions.sparkSession)
-    run_moves = run_moves.select("session_id", "from_page", "to_page", "from_time", "to_time",
-                                 "from_copy", "to_copy").checkpoint(eager=True)
+    moves = page_moves(actions).where(is_flow_pair(flow)).checkpoint(eager=True)
+    every_pair = reduce(lambda x, y: x & y, [
+        F.bool_or((F.col("from_page") == a) & (F.col("to_page") == b)) for a, b in flow_pairs(flow)])
+    able = (moves.groupBy(F.col("session_id").alias("__s")).agg(every_pair.alias("able"))
+            .where("able"))
+    moves = (moves.join(able, moves["session_id"].eqNullSafe(able["__s"]), "left_semi")
+             .checkpoint(eager=True))
 
     def step(j: int) -> DataFrame:
-        a, b = flow[j], flow[j + 1]
-        m = run_moves.where((F.col("from_page") == a) & (F.col("to_page") == b))
-        return m.select(F.col("session_id").alias(f"s{j}"), F.col("from_time").alias(f"ft{j}"),
-                        F.col("from_page").alias(f"fp{j}"), F.col("from_copy").alias(f"fc{j}"),
-                        F.col("to_time").alias(f"tt{j}"), F.col("to_page").alias(f"tp{j}"),
-                        F.col("to_copy").alias(f"tc{j}"))
+        m = moves.where((F.col("from_page") == flow[j]) & (F.col("to_page") == flow[j + 1]))
+        return m.select(F.col("session_id").alias(f"s{j}"),
+                        F.col("from_time").alias(f"ft{j}"), F.col("from_row").alias(f"fr{j}"),
+                        F.col("to_time").alias(f"tt{j}"), F.col("to_row").alias(f"tr{j}"))
 
     chain = step(0)
     for j in range(1, len(flow) - 1):
         nxt = step(j)
-        cond = (chain[f"s{j - 1}"].eqNullSafe(nxt[f"s{j}"]) & (chain[f"tt{j - 1}"] == nxt[f"ft{j}"])
-                & (chain[f"tp{j - 1}"] == nxt[f"fp{j}"]) & (chain[f"tc{j - 1}"] == nxt[f"fc{j}"]))
+        cond = (chain[f"s{j - 1}"].eqNullSafe(nxt[f"s{j}"])
+                & chain[f"tt{j - 1}"].eqNullSafe(nxt[f"ft{j}"])
+                & (chain[f"tr{j - 1}"] == nxt[f"fr{j}"]))
         chain = chain.join(nxt, cond, "inner").select("s0", *nxt.columns)
     return (chain.groupBy(F.col("s0").alias("session_id"))
             .agg(F.count(F.lit(1)).alias("completions")))
@@ -344,7 +274,7 @@ def page_dwell_seconds(actions: DataFrame) -> DataFrame:
     Each move from a page gives the seconds between its row and the next row of the
     session; moves whose two times are not both well-formed 'yyyy-MM-dd HH:mm:ss' are left
     out. One row per non-null from_page with such a move: moves, avg_seconds and
-    max_seconds. Built on the weighted moves, so copies count with their multiplicity.
+    max_seconds.
     """
     moves = page_moves(actions).where(F.col("from_page").isNotNull())
     fmt = F.lit("yyyy-MM-dd HH:mm:ss")
@@ -353,10 +283,10 @@ def page_dwell_seconds(actions: DataFrame) -> DataFrame:
     good = (F.col("from_time").rlike(WELL_FORMED_TIME) & F.col("to_time").rlike(WELL_FORMED_TIME)
             & start.isNotNull() & end.isNotNull())
     timed = moves.where(good).select(
-        "from_page", "weight", (F.unix_seconds(end) - F.unix_seconds(start)).alias("gap"))
+        "from_page", (F.unix_seconds(end) - F.unix_seconds(start)).alias("gap"))
     return timed.groupBy(F.col("from_page").alias("page_id")).agg(
-        F.sum("weight").cast("bigint").alias("moves"),
-        (F.sum(F.col("gap") * F.col("weight")) / F.sum("weight")).alias("avg_seconds"),
+        F.count(F.lit(1)).alias("moves"),
+        F.avg("gap").alias("avg_seconds"),
         F.max("gap").cast("bigint").alias("max_seconds"))
 
 
@@ -373,7 +303,8 @@ def path_funnel(actions: DataFrame, flow: list[int]) -> DataFrame:
     """
     flow = [int(p) for p in flow]
     work_root(actions.sparkSession)
-    runs = action_runs(actions).where(F.col("page_id").isin(sorted(set(flow))))
+    # Every step reads the rows on the path's pages; they are found once.
+    runs = action_runs(actions.where(F.col("page_id").isin(sorted(set(flow))))).checkpoint(eager=True)
     key = F.struct("action_time", "page_id")
     reached = []
     prev = None

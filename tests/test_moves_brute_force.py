@@ -93,7 +93,7 @@ def test_entry_exit_match_brute_force(spark, seed):
     assert got == {p: (entries[p], exits[p]) for p in pages}
 
 
-def test_heavy_copies_expand_in_pieces(spark):
+def test_copies_of_a_row_move_to_one_another(spark):
     # Made-up session: one row repeated 25 times between two other rows.
     rows = ([("2025-03-01", 1, "s", 1, "2025-03-01 00:00:00", None, -1, -1, None, None, None, None, 1)]
             + [("2025-03-01", 1, "s", 2, "2025-03-01 00:00:01", None, -1, -1, None, None, None,
@@ -101,10 +101,7 @@ def test_heavy_copies_expand_in_pieces(spark):
             + [("2025-03-01", 1, "s", 3, "2025-03-01 00:00:02", None, -1, -1, None, None, None,
                 None, 1)])
     df = spark.createDataFrame(rows, USER_VISIT_ACTION)
-    moves = pf.page_moves(df)
-    expanded = pf.expand_moves(moves, ["session_id", "from_page", "to_page", "from_time", "to_time"],
-                               chunk=4)
-    assert Counter(tuple(r) for r in expanded.collect()) == _brute_moves(rows)
+    assert Counter(tuple(r) for r in pf.page_transitions(df).collect()) == _brute_moves(rows)
 
 
 def _brute_funnel(rows, flow):
