@@ -3,9 +3,9 @@
 State is keyed by user: the hour the user was blocked (or null) and the user's running
 count per (day, ad). Each micro-batch of a user's clicks is replayed in order of arrival
 hour, and the user is blocked in the first hour in which a count reaches ``min_clicks``;
-the whole hour is counted first. The user's rows arrive in chunks and are counted per
-(hour, day, ad) as they come, so a heavy user's micro-batch needs memory for its distinct
-keys only; the replay is a plain loop, cheaper than pandas group-bys for small groups. A blocked user's
+the whole hour is counted first. Clicks are counted per (user, hour, day, ad) where they are
+read, Arrow batch by Arrow batch, so a heavy user sends few rows to the one task that holds the
+user's state, and that task needs memory for the distinct keys only; the replay is a plain loop, cheaper than pandas group-bys for small groups. A blocked user's
 later clicks are dropped, the counts are released, and the user is emitted once. The seed blacklist is joined as a
 static table, so edits to it are seen after a restart.
 """
@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -25,6 +26,14 @@ from shopsight.operators.ads import parse_ad_clicks
 
 OUTPUT_SCHEMA = "user_id long, blocked_hour timestamp"
 STATE_SCHEMA = "blocked_hour timestamp, days array<date>, ads array<long>, counts array<long>"
+COUNT_KEY = ["user_id", "batch_hour", "day", "ad_id"]
+
+
+def _count_clicks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Clicks per key and Arrow batch, as column ``n``."""
+    for batch in batches:
+        counts = pa.Table.from_batches([batch]).group_by(COUNT_KEY).aggregate([([], "count_all")])
+        yield from counts.select([*COUNT_KEY, "count_all"]).rename_columns([*COUNT_KEY, "n"]).to_batches()
 
 
 def _advance_user(min_clicks: int):
@@ -39,12 +48,12 @@ def _advance_user(min_clicks: int):
             for _ in batches:
                 pass
             return
-        # Count the user's clicks per (arrival hour, day, ad) chunk by chunk, so memory
-        # follows the number of distinct keys, not the number of clicks.
+        # Several tasks and Arrow batches may have counted the same key.
         per_key: Counter = Counter()
         for pdf in batches:
-            per_key.update(zip(pdf["batch_hour"].to_numpy(), pdf["day"].to_numpy(),
-                               pdf["ad_id"].to_numpy()))
+            for hour, day, ad, n in zip(pdf["batch_hour"].to_numpy(), pdf["day"].to_numpy(),
+                                        pdf["ad_id"].to_numpy(), pdf["n"].to_numpy()):
+                per_key[hour, day, ad] += int(n)
         if not per_key:
             return
         # Replay hour by hour; the hour that reaches the threshold is counted in full
@@ -75,6 +84,8 @@ def newly_blocked(log_stream: DataFrame, seed: DataFrame, min_clicks: int = 51)
     clicks = bl.with_batch_hour(parse_ad_clicks(log_stream, extra=("arrival_ts",)))
     members = seed.select(F.col("user_id").alias("__m"))
     kept = clicks.join(members, clicks["user_id"].cast("string") == members["__m"], "left_anti")
-    return (kept.select("user_id", "batch_hour", "day", "ad_id").groupBy("user_id")
+    counts = kept.select(*COUNT_KEY).mapInArrow(
+        _count_clicks, "user_id long, batch_hour timestamp, day date, ad_id long, n long")
+    return (counts.groupBy("user_id")
             .applyInPandasWithState(_advance_user(min_clicks), OUTPUT_SCHEMA, STATE_SCHEMA,
                                     "append", GroupStateTimeout.NoTimeout))

@@ -16,6 +16,7 @@ from shopsight.sources.tables import read_blacklist_seed
 from shopsight.streaming import jobs
 from shopsight.streaming.blacklist import AdBlacklistJob
 from shopsight.streaming.source import read_ad_log_stream, trigger_options
+from shopsight.streaming.stateful_blacklist import _count_clicks
 
 from .conftest import assert_same_rows, data_dir, duck
 
@@ -191,3 +192,10 @@ def test_live_trigger_processes_files_as_they_land(spark, scratch):
         query.stop()
     assert sum(n for _, n in seen) == len(table)
     assert len({b for b, n in seen if n > 0}) >= 2
+
+
+def test_clicks_are_counted_before_they_reach_the_state():
+    # Made-up clicks: one user clicks one ad 5,000 times in an hour, and another ad once.
+    key = {"user_id": [7] * 5001, "batch_hour": [3] * 5001, "day": [1] * 5001, "ad_id": [1] * 5000 + [2]}
+    counted = [row for batch in _count_clicks([pa.record_batch(key)]) for row in batch.to_pylist()]
+    assert sorted((r["ad_id"], r["n"]) for r in counted) == [(1, 5000), (2, 1)]
