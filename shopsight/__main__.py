@@ -10,10 +10,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from shopsight.plans import ads, offline, reports, warehouse
+from shopsight.plans import ads, offline, reports, shoppers, warehouse
 from shopsight.streaming import jobs
 
-MODULES = (offline, reports, ads, warehouse, jobs)
+MODULES = (offline, reports, ads, shoppers, warehouse, jobs)
 
 
 def available_jobs() -> dict:

@@ -83,3 +83,18 @@ def within_time_range(start: str | None, end: str | None) -> Column | None:
         upper = F.col("action_time") <= F.lit(end)
         cond = upper if cond is None else cond & upper
     return cond
+
+
+def calendar_day(text: Column) -> Column:
+    """The date of a real calendar day written exactly yyyy-MM-dd, else null."""
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def utc_millis(text: Column) -> Column:
+    """Epoch milliseconds of a real UTC time written exactly yyyy-MM-dd HH:mm:ss, else null."""
+    def part(start: int) -> Column:
+        return F.substring(text, start, 2).cast("int")
+
+    days = F.unix_date(calendar_day(F.substring(text, 1, 10)))
+    real = text.rlike(WELL_FORMED_TIME) & text.rlike(r" ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
+    return F.when(real, (days.cast("bigint") * 86400 + part(12) * 3600 + part(15) * 60 + part(18)) * 1000)

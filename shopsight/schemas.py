@@ -46,6 +46,12 @@ CITY_INFO = _schema(
     ("area", StringType()),
 )
 
+AD_INFO = _schema(
+    ("ad_id", LongType()),
+    ("product_id", LongType()),
+    ("category_id", LongType()),
+)
+
 # One record per message of the ad-click topic, as a message broker delivers it.
 AD_CLICK_LOG = _schema(
     ("log_offset", LongType()),
@@ -93,6 +99,7 @@ TABLE_SCHEMAS = {
     "user_info": USER_INFO,
     "product_info": PRODUCT_INFO,
     "city_info": CITY_INFO,
+    "ad_info": AD_INFO,
     "ad_click_log": AD_CLICK_LOG,
     "blacklist_seed": BLACKLIST,
 }

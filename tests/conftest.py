@@ -14,8 +14,8 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = ("user_visit_action", "user_info", "product_info", "city_info", "ad_click_log",
-          "blacklist_seed")
+TABLES = ("user_visit_action", "user_info", "product_info", "city_info", "ad_info",
+          "ad_click_log", "blacklist_seed")
 
 
 def data_dir(name: str) -> str:
