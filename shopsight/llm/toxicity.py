@@ -88,17 +88,16 @@ def _triple_matrix(words: list[str], columns: np.ndarray | None = None) -> np.nd
     ``columns`` gives each triple's column, or -1 for triples that don't matter.
     """
     columns = np.arange(CODES ** 3) if columns is None else columns
-    out = np.zeros((len(words), columns.max() + 1), np.float32)
-    for k, w in enumerate(words):
-        codes = _CODE[np.frombuffer(w.encode(), np.uint8)]
-        codes = codes[codes > 0]
-        square = 0.0
-        for triple, _, weight in triples(codes, np.zeros(len(codes), np.int64)):
-            at = columns[triple]
-            np.add.at(out[k], at[at >= 0], weight)
-            square += weight ** 2 * len(triple)
-        out[k] /= np.sqrt(max(square, 1))
-    return out
+    width = columns.max() + 1
+    letters = [w.encode() for w in words]
+    codes = _CODE[np.frombuffer(b"".join(letters), np.uint8)]
+    word = np.repeat(np.arange(len(words)), [len(w) for w in letters])[codes > 0]
+    out, square = np.zeros(len(words) * width, np.float32), np.zeros(len(words))
+    for triple, of, weight in triples(codes[codes > 0], word):
+        at = columns[triple]
+        np.add.at(out, (of * width + at)[at >= 0], np.float32(weight))
+        square += weight ** 2 * np.bincount(of, minlength=len(words))
+    return out.reshape(len(words), width) / np.sqrt(np.maximum(square, 1), dtype=np.float32)[:, None]
 
 
 def _sentence_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,10 +125,9 @@ def _sentence_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                               names=["word", "clean", "toxic", "clean_before", "toxic_before"])
 
 
-def _solve(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
-    """A linear support vector machine with squared hinge loss, by Newton steps."""
+def _solve(x: np.ndarray, y: np.ndarray, weight: np.ndarray, beta: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
+    """A linear support vector machine with squared hinge loss, by Newton steps from ``beta``."""
     x = np.column_stack([x, np.ones(len(x))])
-    beta = np.zeros(x.shape[1])
     for _ in range(20):
         margin = 1 - y * (x @ beta)
         on = margin > 0
@@ -169,21 +167,20 @@ def fit(docs: DataFrame, known: DataFrame) -> tuple[np.ndarray, float]:
     fold = landmarks.T @ whiten
     clean = {r["word"] for r in words.where("clean > 0").orderBy(F.desc("clean"), "word").limit(CLEAN_WORDS).collect()}
     weights, constant = np.zeros(CODES ** 3), 0.0
+    x, beta, new = landmarks @ fold, np.zeros(fold.shape[1] + 1), sorted(clean)
     for _ in range(3):
-        names = sorted(clean)
-        x = np.concatenate([landmarks @ fold] + [_triple_matrix(names[a:a + 1000], columns) @ fold
-                                                 for a in range(0, len(names), 1000)])
-        y = np.concatenate([np.ones(len(marked)), -np.ones(len(names))])
-        weight = np.concatenate([np.full(len(marked), 1 / len(marked)), np.full(len(names), 4 / len(names))])
-        beta = _solve(x, y, weight)
+        x = np.concatenate([x] + [_triple_matrix(new[a:a + 1000], columns) @ fold for a in range(0, len(new), 1000)])
+        y = np.concatenate([np.ones(len(marked)), -np.ones(len(clean))])
+        weight = np.concatenate([np.full(len(marked), 1 / len(marked)), np.full(len(clean), 4 / len(clean))])
+        beta = _solve(x, y, weight, beta)
         weights[used], constant = fold @ beta[:-1], float(beta[-1])
         hard = (words.where("clean > 0 AND toxic <= clean").select("word")
                 .mapInArrow(_hardest(weights, constant), "word string, raw double")
                 .orderBy(F.desc("raw"), "word").limit(HARD_WORDS).collect())
-        hard = {r["word"] for r in hard}
-        if hard <= clean:
+        new = sorted({r["word"] for r in hard} - clean)
+        if not new:
             break
-        clean |= hard
+        clean.update(new)
     return weights, constant
 
 
