@@ -43,6 +43,7 @@ def admit(clicks: DataFrame, blocked: DataFrame) -> DataFrame:
 
     Several blocks of one user (a seed entry and a later one) are reduced to the earliest
     before the join, so no row is duplicated.
+    ``member`` is the user's text in ``blocked``, null for a user without any block.
     """
     earliest = blocked.groupBy("member").agg(
         F.max(F.col("blocked_hour").isNull()).alias("__always"),
@@ -50,7 +51,7 @@ def admit(clicks: DataFrame, blocked: DataFrame) -> DataFrame:
     joined = clicks.join(earliest, clicks["user_id"].cast("string") == earliest["member"], "left")
     keep = (F.col("member").isNull()
             | (~F.col("__always") & (F.col("batch_hour") <= F.col("__until"))))
-    return joined.where(keep).drop("member", "__always", "__until")
+    return joined.where(keep).drop("__always", "__until")
 
 
 def hourly_counts(clicks: DataFrame) -> DataFrame:
@@ -69,8 +70,8 @@ def advance(counted: DataFrame, blocked: DataFrame, prior: DataFrame | None,
     ``blocked``: (member, blocked_hour) of blocks raised before these batches; ``prior``:
     running (day, user_id, ad_id, click_count) before them, or None.
     Returns ``(deltas, new_blocks)``: admitted clicks per (day, user_id, ad_id) with
-    ``click_count`` and the new total ``total``, and (user_id, blocked_hour) of users
-    blocked by these batches.
+    ``click_count``, the new total ``total`` and the ``blocked_hour`` of users blocked by
+    these batches, and (user_id, blocked_hour) of these users.
     """
     per_hour = admit(counted, blocked)
     if prior is not None:
@@ -83,38 +84,29 @@ def advance(counted: DataFrame, blocked: DataFrame, prior: DataFrame | None,
     running = per_hour.withColumn(
         "running", F.coalesce(F.col("__prior"), F.lit(0)) + F.sum("n").over(upto))
 
-    members = blocked.select(F.col("member").alias("__m")).distinct()
-    crossings = running.where(F.col("running") >= min_clicks)
-    crossings = crossings.join(members, crossings["user_id"].cast("string") == members["__m"],
-                               "left_anti")
-    new_blocks = crossings.groupBy("user_id").agg(F.min("batch_hour").alias("blocked_hour"))
-
-    kept = running.join(new_blocks, "user_id", "left").where(
-        F.col("blocked_hour").isNull() | (F.col("batch_hour") <= F.col("blocked_hour")))
+    crossing = F.when((F.col("running") >= min_clicks) & F.col("member").isNull(), F.col("batch_hour"))
+    judged = running.withColumn("blocked_hour", F.min(crossing).over(Window.partitionBy("user_id")))
+    kept = judged.where(F.col("blocked_hour").isNull() | (F.col("batch_hour") <= F.col("blocked_hour")))
     deltas = kept.groupBy(*KEY).agg(
         F.sum("n").cast("bigint").alias("click_count"),
-        F.max("running").cast("bigint").alias("total"))
+        F.max("running").cast("bigint").alias("total"), F.max("blocked_hour").alias("blocked_hour"))
+    new_blocks = deltas.where("blocked_hour IS NOT NULL").select("user_id", "blocked_hour").distinct()
     return deltas, new_blocks
 
 
-def replay(clicks: DataFrame, seed: DataFrame, min_clicks: int = 100) -> tuple[DataFrame, DataFrame]:
-    """Replay a stored log from an empty state: (admitted counts, new blocks)."""
-    return advance(hourly_counts(with_batch_hour(clicks)), blocked_users(seed), None, min_clicks)
+def replay(clicks: DataFrame, seed: DataFrame, min_clicks: int = 100) -> DataFrame:
+    """Replay a stored log from an empty state: the admitted counts of ``advance``."""
+    return advance(hourly_counts(with_batch_hour(clicks)), blocked_users(seed), None, min_clicks)[0]
 
 
 def blacklist_replay(clicks: DataFrame, seed: DataFrame, min_clicks: int = 100) -> DataFrame:
     """Newly blocked users: user_id, blocked_hour and admitted_clicks (their valid lines in
     that and earlier batches)."""
-    deltas, blocks = replay(clicks, seed, min_clicks)
-    admitted = deltas.groupBy("user_id").agg(F.sum("click_count").cast("bigint")
-                                             .alias("admitted_clicks"))
-    return blocks.join(admitted, "user_id", "inner").select("user_id", "blocked_hour",
-                                                           "admitted_clicks")
+    return (replay(clicks, seed, min_clicks).where("blocked_hour IS NOT NULL").groupBy("user_id", "blocked_hour")
+            .agg(F.sum("click_count").alias("admitted_clicks")))
 
 
 def admitted_counts(clicks: DataFrame, seed: DataFrame, min_clicks: int = 100) -> DataFrame:
     """Admitted clicks per (day, user_id, ad_id) and whether the user ends up blocked."""
-    deltas, blocks = replay(clicks, seed, min_clicks)
-    flagged = deltas.join(blocks.select("user_id", F.lit(True).alias("__b")), "user_id", "left")
-    return flagged.select(*KEY, "click_count",
-                          F.coalesce(F.col("__b"), F.lit(False)).alias("blocked"))
+    return replay(clicks, seed, min_clicks).select(
+        *KEY, "click_count", F.col("blocked_hour").isNotNull().alias("blocked"))

@@ -7,7 +7,7 @@ each micro-batch runs as a batch job inside ``foreachBatch``:
 1. set aside the messages that cannot be parsed, and count the others per
    (day, user, ad, arrival hour);
 2. read the seed blacklist and the blocks raised by earlier batches;
-3. read the running totals of the (day, user, ad) keys of the batch's days;
+3. read the running totals of the batch's (day, user, ad) keys;
 4. run the hourly batches of the micro-batch (see ``operators.blacklist.advance``);
 5. write the new totals and the new blocks as this batch's partitions.
 
@@ -74,11 +74,11 @@ class AdBlacklistJob:
         last = (batch_id - 1) // self.snapshot_every * self.snapshot_every
         return last if last > 0 else None
 
-    def _latest(self, before: int | None, days: list | None = None,
+    def _latest(self, before: int | None, keys: DataFrame | None = None,
                 snapshot_below: int | None = None) -> DataFrame:
         """Latest total per (day, user_id, ad_id) over the batches before ``before``,
         starting from the latest snapshot written before ``snapshot_below`` (default
-        ``before``)."""
+        ``before``); only those of ``keys`` if given."""
         parts = self._counts()
         limit = snapshot_below if snapshot_below is not None else before
         snap = self._snapshot_before(limit) if limit is not None else None
@@ -87,13 +87,13 @@ class AdBlacklistJob:
         if snap is not None:
             base = self.spark.read.schema(COUNTS).parquet(f"{self.snapshots_path}/upto={snap}")
             parts = base.unionByName(parts.where(F.col("batch_id") > snap))
-        if days is not None:
-            parts = parts.where(F.col("day").isin(days))
+        if keys is not None:
+            parts = parts.join(keys, bl.KEY, "left_semi")
         return parts.groupBy(*bl.KEY).agg(F.max_by("click_count", "batch_id").alias("click_count"),
                                           F.max("batch_id").alias("batch_id"))
 
-    def _prior_totals(self, days: list, batch_id: int) -> DataFrame:
-        return self._latest(batch_id, days).drop("batch_id")
+    def _prior_totals(self, keys: DataFrame, batch_id: int) -> DataFrame:
+        return self._latest(batch_id, keys).drop("batch_id")
 
     def _snapshot(self, batch_id: int) -> None:
         """Write the latest totals up to this batch as a snapshot, at every
@@ -115,13 +115,11 @@ class AdBlacklistJob:
 
             clicks = bl.with_batch_hour(parse_ad_clicks(marked, extra=("arrival_ts",), gate="__ok"))
             counted = bl.hourly_counts(clicks).persist()
-            # The days of one micro-batch are few: at most the span of its late clicks.
-            days = [r["day"] for r in counted.select("day").distinct().collect()]
-            if not days:
+            if counted.isEmpty():
                 self._snapshot(batch_id)
                 return
             blocked = bl.blocked_users(self.read_seed(), self._prior_blocks(batch_id))
-            deltas, new_blocks = bl.advance(counted, blocked, self._prior_totals(days, batch_id),
+            deltas, new_blocks = bl.advance(counted, blocked, self._prior_totals(counted.select(*bl.KEY), batch_id),
                                             self.min_clicks)
             totals = deltas.select(*bl.KEY, F.col("total").alias("click_count"),
                                    F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
