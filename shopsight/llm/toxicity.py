@@ -3,11 +3,14 @@
 The kernel compares words by the letter triples they share in order, where up to two other
 letters may come between; each such letter lowers a triple's weight. So an insult still
 matches with letters dropped or inserted, with an ending, with dots inside or with its letters
-spaced out. Landmarks are words that sentences of toxic texts hold in many contexts and those of
-clean texts hardly ever. The machine is fitted on kernel values against the landmarks (Nyström
-features). As the kernel is a product of triple weights, the fitted sum over landmarks folds
-into one weight per letter triple, and scoring needs no comparison with single landmarks.
-A text's score is that of its worst word.
+spaced out. Landmarks are the words that tell most about the label: those that a larger share of
+toxic texts than of clean texts holds, in many contexts. They only span the features, which are
+kernel values against them (Nyström features). As the kernel is a product of triple weights, the
+fitted sum over landmarks folds into one weight per letter triple, and scoring needs no
+comparison with single landmarks.
+
+A text's score is that of its worst word, and the machine is fitted on labelled texts in the same
+way: each stands for its worst word by the weights so far, and the weights are fitted anew.
 """
 
 from __future__ import annotations
@@ -29,12 +32,9 @@ from shopsight.sources.tables import table_path
 #: Labelled texts that the machine is fitted on, at most; taken in the order of an id hash.
 FIT_TEXTS = 20_000
 LANDMARKS = 400
-#: A landmark follows at least this share of the different words that the best one follows.
-#: It keeps out the other words of a toxic text that was copied often.
-LEAST_CONTEXTS = 0.2
-#: Clean words to fit on: the most common ones, and in each round those that score highest.
+#: The most common clean words, which the machine is fitted on besides the texts.
 CLEAN_WORDS = 20_000
-HARD_WORDS = 2_000
+ROUNDS = 4
 GAP_WEIGHT = 0.7
 #: Second and third letter of a triple, counted from its first.
 STEPS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
@@ -82,22 +82,25 @@ def word_scores(codes: np.ndarray, word: np.ndarray, words: int, weights: np.nda
     return score / np.sqrt(np.maximum(square, 1))
 
 
-def _triple_matrix(words: list[str], columns: np.ndarray | None = None) -> np.ndarray:
+def _triple_rows(codes: np.ndarray, word: np.ndarray, words: int, columns: np.ndarray) -> np.ndarray:
     """One row of scaled triple weights per word; kernel values are products of rows.
 
     ``columns`` gives each triple's column, or -1 for triples that don't matter.
     """
-    columns = np.arange(CODES ** 3) if columns is None else columns
     width = columns.max() + 1
-    letters = [w.encode() for w in words]
-    codes = _CODE[np.frombuffer(b"".join(letters), np.uint8)]
-    word = np.repeat(np.arange(len(words)), [len(w) for w in letters])[codes > 0]
-    out, square = np.zeros(len(words) * width, np.float32), np.zeros(len(words))
-    for triple, of, weight in triples(codes[codes > 0], word):
+    out, square = np.zeros(words * width, np.float32), np.zeros(words)
+    for triple, of, weight in triples(codes, word):
         at = columns[triple]
         np.add.at(out, (of * width + at)[at >= 0], np.float32(weight))
-        square += weight ** 2 * np.bincount(of, minlength=len(words))
-    return out.reshape(len(words), width) / np.sqrt(np.maximum(square, 1), dtype=np.float32)[:, None]
+        square += weight ** 2 * np.bincount(of, minlength=words)
+    return out.reshape(words, width) / np.sqrt(np.maximum(square, 1), dtype=np.float32)[:, None]
+
+
+def _triple_matrix(words: list[str], columns: np.ndarray) -> np.ndarray:
+    letters = [w.encode() for w in words]
+    codes = _CODE[np.frombuffer(b"".join(letters), np.uint8)]
+    word = np.repeat(np.arange(len(words)), [len(w) for w in letters])
+    return _triple_rows(codes[codes > 0], word[codes > 0], len(words), columns)
 
 
 def _sentence_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,71 +128,109 @@ def _sentence_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                               names=["word", "clean", "toxic", "clean_before", "toxic_before"])
 
 
-def _solve(x: np.ndarray, y: np.ndarray, weight: np.ndarray, beta: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
-    """A linear support vector machine with squared hinge loss, by Newton steps from ``beta``."""
-    x = np.column_stack([x, np.ones(len(x))])
+def _solve(parts: list[tuple[np.ndarray, float, np.ndarray]], beta: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
+    """A linear support vector machine with squared hinge loss, by Newton steps from ``beta``.
+
+    Each part has features, their common label (1 or -1) and weights. Sums are taken over a
+    few thousand rows at a time, so that no copy of all features is made.
+    """
     for _ in range(20):
-        margin = 1 - y * (x @ beta)
-        on = margin > 0
-        hess = (x[on] * weight[on, None]).T @ x[on] + ridge * np.eye(len(beta))
-        new = np.linalg.solve(hess, x[on].T @ (weight[on] * y[on]))
+        hess, right = ridge * np.eye(len(beta)), np.zeros(len(beta))
+        for features, y, weight in parts:
+            for at in range(0, len(features), 4096):
+                x = np.column_stack([features[at:at + 4096], np.ones(len(features[at:at + 4096]))])
+                on = y * (x @ beta) < 1
+                weighted = x[on] * weight[at:at + 4096][on, None]
+                hess += weighted.T @ x[on]
+                right += y * weighted.sum(0)
+        new = np.linalg.solve(hess, right)
         if np.allclose(new, beta, atol=1e-6):
             break
         beta = new
     return beta
 
 
+def _landmarks(words: DataFrame, toxic: int, clean: int) -> tuple[list[str], np.ndarray]:
+    """The words whose presence tells most about the label, by their rates in toxic and clean texts.
+
+    A word's share of toxic texts, smoothed towards that of all texts, is compared with the
+    latter (relative entropy). Each different context counts as one observation, so the other
+    words of a toxic text that was copied often tell little.
+    """
+    usual = toxic / (toxic + clean)
+    share = (F.col("toxic") + usual) / (F.col("toxic") + F.col("clean") + 1)
+    told = F.col("contexts") * (share * F.log(share / usual) + (1 - share) * F.log((1 - share) / (1 - usual)))
+    letters = F.length(F.regexp_replace("word", r"[\x00-\x40\x5B-\x60\x7B-\x7F]", ""))
+    rows = (words.where((share > usual) & (letters >= 3))
+            .orderBy(F.desc(told), "word").select("word", told.alias("told")).limit(LANDMARKS).collect())
+    return [r["word"] for r in rows], np.array([r["told"] for r in rows])
+
+
 def fit(docs: DataFrame, known: DataFrame) -> tuple[np.ndarray, float]:
-    """One weight per letter triple and a constant, from labelled sentences.
+    """One weight per letter triple and a constant, from labelled texts.
 
     The labelled texts are a hashed sample of at most ``FIT_TEXTS``; their labels are sent to
-    where the texts lie. Only landmarks and the most common clean words reach the driver.
+    where the texts lie. Only landmarks, the most common clean words and the features of one
+    word per text reach the driver.
     """
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_TEXTS)
+    texts = materialize(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "y"), "labelled")
+    toxic, clean = texts.agg(F.count_if(F.col("y") > 0.5), F.count_if(F.col("y") <= 0.5)).first()
+    if not toxic or not clean:
+        return np.zeros(CODES ** 3), -1.0
     words = materialize(
-        docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "y")
-        .mapInArrow(_sentence_words, "word string, clean long, toxic long, clean_before long, toxic_before long")
+        texts.mapInArrow(_sentence_words, "word string, clean long, toxic long, clean_before long, toxic_before long")
         .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"),
                              F.bit_count(F.bit_or("toxic_before")).alias("contexts")), "words")
-    marked = (words.where("contexts >= 3 AND toxic > 20 * clean")
-              .orderBy(F.desc("contexts"), F.desc("toxic"), "word").limit(LANDMARKS).collect())
-    marked = [r["word"] for r in marked if r["contexts"] >= marked[0]["contexts"] * LEAST_CONTEXTS]
+    marked, told = _landmarks(words, toxic, clean)
     if not marked:
         return np.zeros(CODES ** 3), -1.0
-    full = _triple_matrix(marked)
+    full = _triple_matrix(marked, np.arange(CODES ** 3))
     used = np.flatnonzero(full.any(0))
     columns = np.full(CODES ** 3, -1)
     columns[used] = np.arange(len(used))
     landmarks = full[:, used]
     values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
     keep = values > 1e-3
-    whiten = vectors[:, keep] / np.sqrt(values[keep])
-    fold = landmarks.T @ whiten
-    clean = {r["word"] for r in words.where("clean > 0").orderBy(F.desc("clean"), "word").limit(CLEAN_WORDS).collect()}
-    weights, constant = np.zeros(CODES ** 3), 0.0
-    x, beta, new = landmarks @ fold, np.zeros(fold.shape[1] + 1), sorted(clean)
-    for _ in range(3):
-        x = np.concatenate([x] + [_triple_matrix(new[a:a + 1000], columns) @ fold for a in range(0, len(new), 1000)])
-        y = np.concatenate([np.ones(len(marked)), -np.ones(len(clean))])
-        weight = np.concatenate([np.full(len(marked), 1 / len(marked)), np.full(len(clean), 4 / len(clean))])
-        beta = _solve(x, y, weight, beta)
-        weights[used], constant = fold @ beta[:-1], float(beta[-1])
-        hard = (words.where("clean > 0 AND toxic <= clean").select("word")
-                .mapInArrow(_hardest(weights, constant), "word string, raw double")
-                .orderBy(F.desc("raw"), "word").limit(HARD_WORDS).collect())
-        new = sorted({r["word"] for r in hard} - clean)
-        if not new:
-            break
-        clean.update(new)
-    return weights, constant
+    fold = landmarks.T @ (vectors[:, keep] / np.sqrt(values[keep]))
+    common = words.where("clean > 0").orderBy(F.desc("clean"), "word").limit(CLEAN_WORDS).collect()
+    common = sorted({r["word"] for r in common} - set(marked))
+    # Clean texts hold clean words only, so these and all worst words of clean texts stay as examples.
+    below = [(_triple_matrix(common[a:a + 1000], columns) @ fold, -1.0, np.full(len(common[a:a + 1000]), 1 / len(common)))
+             for a in range(0, len(common), 1000)]
+    above = (landmarks @ fold, 1.0, told / told.sum())
+    weights, beta = np.zeros(CODES ** 3), np.zeros(fold.shape[1] + 1)
+    for step in range(ROUNDS + 1):
+        beta = _solve([above, *below], beta)
+        weights[used] = fold @ beta[:-1]
+        if step < ROUNDS:
+            worst = texts.mapInArrow(_worst_features(weights, columns, fold), "y double, x array<float>").toArrow()
+            x = worst["x"].combine_chunks().flatten().to_numpy().reshape(-1, fold.shape[1])
+            bad = worst["y"].to_numpy() > 0.5
+            above = x[bad], 1.0, np.full(bad.sum(), 1 / toxic)
+            below.append((x[~bad], -1.0, np.full((~bad).sum(), 1 / clean)))
+    return weights, float(beta[-1])
+
+
+def _worst_features(weights: np.ndarray, columns: np.ndarray, fold: np.ndarray):
+    """For each text with letters its label and the features of its worst word."""
+    fold = fold.astype(np.float32)
 
-
-def _hardest(weights: np.ndarray, constant: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in T.blocks(batch.column("word")):
-                yield pa.record_batch([batch.column("word").slice(block.first, block.rows),
-                                       pa.array(worst_words(block, weights, constant))], names=["word", "raw"])
+            labels = batch.column("y").to_numpy()
+            for block in T.blocks(batch.column("text")):
+                codes, word, row = letter_runs(block)
+                order = np.lexsort((word_scores(codes, word, len(row), weights), row))
+                worst = order[np.append(row[1:] != row[:-1], True)] if len(row) else order
+                for at in range(0, len(worst), 500):
+                    part = worst[at:at + 500]
+                    place = np.full(len(row), -1)
+                    place[part] = np.arange(len(part))
+                    inside = place[word] >= 0
+                    x = _triple_rows(codes[inside], place[word[inside]], len(part), columns) @ fold
+                    yield pa.record_batch([labels[block.first:block.last][row[part]], pa.array(list(x), pa.list_(pa.float32()))],
+                                          names=["y", "x"])
     return run
 
 
