@@ -19,20 +19,27 @@ ASSIGNED = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*[
 ASSIGNED_VALUE = r"""(?i)^(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
-#: Runs of key characters with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+#: Runs of key characters.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 #: Kinds in the order in which spans of equal start are listed.
 KINDS = ["assign", "access", "hex", "entropy"]
 
 WINDOW = 20
 #: Character classes with the least entropy, in bits per character, that a window of a secret
-#: has. At most log2(20) = 4.32 is possible; hexadecimal characters give 4 at most.
-CLASSES = [(r"^[0-9a-fA-F-]+$", 3.1), (r"^[A-Za-z0-9+/_=-]+$", 3.75)]
+#: has. At most log2(20) = 4.32 is possible; hexadecimal characters give 4 at most. Strings
+#: without a digit need less, as ``ALLOWED`` already leaves out those that read like words.
+CLASSES = [(r"^[0-9a-fA-F-]+$", 3.1), (r"^[A-Z+/_=-]+$", 3.2), (r"^[A-Za-z+/_=-]+$", 3.5),
+           (r"^[A-Za-z0-9+/_=-]+$", 3.75)]
 #: Harmless strings: without a letter (rules, numbers, dates), UUIDs,
-#: names in lower case joined by signs (slugs, paths), placeholders.
+#: names in lower case joined by signs (slugs, paths), placeholders. Without a digit also: words in
+#: capitals (never five consonants or four vowels in a row), constants' names, and camel-case names
+#: (no capital with a single small letter after it, but for short words).
 ALLOWED = [r"^[^A-Za-z]*$",
            r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-           r"^[a-z]*([-_/=+][a-z]*|[-_/=+][0-9]{1,4})*$", r"(?i)example|placeholder|xxxx"]
+           r"^[a-z]*([-_/=+][a-z]*|[-_/=+][0-9]{1,4})*$", r"(?i)example|placeholder|xxxx",
+           r"^(?!.*(?>SCH|[CPST]H|CK|[B-DF-HJ-NP-TV-XZ]){5})(?!.*[AEIOUY]{4})[A-Z+/_=-]+$",
+           r"^(?=.*[-_/])(?!.*[A-Z]{16})[A-Z_/-]+$",
+           r"^(?=.*[a-z])(?!.*(?!As|At|By|Do|Id|If|In|Is|No|Of|On|Or|To|Up)[A-Z][a-z](?![a-z]))[A-Za-z+/_=-]+$"]
 
 
 def spans(text: Column, pattern: str) -> Column:
@@ -61,8 +68,10 @@ def highest_entropy(value: Column) -> Column:
     """
     chars = F.transform(F.split(value, ""), F.ascii)
     event = lambda code, by: F.struct(code.alias("code"), F.lit(by).alias("by"))
-    events = F.flatten(F.transform(chars, lambda code, k: F.when(
-        k >= WINDOW, F.array(event(F.get(chars, k - WINDOW), -1), event(code, 1))).otherwise(F.array(event(code, 1)))))
+    # The characters that leave come from a second array, as looking them up would split ``value`` anew each time.
+    pairs = F.arrays_zip(chars.alias("new"), F.concat(F.array_repeat(F.lit(None).cast("int"), WINDOW), chars).alias("old"))
+    events = F.flatten(F.transform(F.filter(pairs, lambda x: x["new"].isNotNull()), lambda x: F.when(
+        x["old"].isNotNull(), F.array(event(x["old"], -1), event(x["new"], 1))).otherwise(F.array(event(x["new"], 1)))))
     term = lambda n: F.when(n > 1, n * F.log2(n)).otherwise(0.0)
 
     def change(acc: Column, x: Column) -> Column:
