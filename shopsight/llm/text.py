@@ -61,6 +61,11 @@ def blocks(texts: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTES) ->
         first = last
 
 
+def lower(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z as a-z."""
+    return _LOWER[data]
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of splitmix64)."""
     h = h ^ (h >> np.uint64(30))
