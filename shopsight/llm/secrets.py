@@ -36,7 +36,7 @@ CLASSES = [(r"^[0-9a-fA-F-]+$", 3.1), (r"^[A-Z+/_=-]+$", 3.2), (r"^[A-Za-z+/_=-]
 #: (no capital with a single small letter after it, but for short words).
 ALLOWED = [r"^[^A-Za-z]*$",
            r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-           r"^[a-z]*([-_/=+][a-z]*|[-_/=+][0-9]{1,4})*$", r"(?i)example|placeholder|xxxx",
+           r"^[a-z]*+(?:[-_/=+](?:[0-9]{1,4}+|[a-z]*+))*+$", r"(?i)example|placeholder|xxxx",
            r"^(?!.*(?>SCH|[CPST]H|CK|[B-DF-HJ-NP-TV-XZ]){5})(?!.*[AEIOUY]{4})[A-Z+/_=-]+$",
            r"^(?=.*[-_/])(?!.*[A-Z]{16})[A-Z_/-]+$",
            r"^(?=.*[a-z])(?!.*(?!As|At|By|Do|Id|If|In|Is|No|Of|On|Or|To|Up)[A-Z][a-z](?![a-z]))[A-Za-z+/_=-]+$"]
