@@ -96,11 +96,20 @@ def _triple_rows(codes: np.ndarray, word: np.ndarray, words: int, columns: np.nd
     return out.reshape(words, width) / np.sqrt(np.maximum(square, 1), dtype=np.float32)[:, None]
 
 
-def _triple_matrix(words: list[str], columns: np.ndarray) -> np.ndarray:
-    letters = [w.encode() for w in words]
-    codes = _CODE[np.frombuffer(b"".join(letters), np.uint8)]
-    word = np.repeat(np.arange(len(words)), [len(w) for w in letters])
-    return _triple_rows(codes[codes > 0], word[codes > 0], len(words), columns)
+def _letter_codes(words: list[str]) -> list[np.ndarray]:
+    coded = (_CODE[np.frombuffer(w.encode(), np.uint8)] for w in words)
+    return [c[c > 0] for c in coded]
+
+
+def _triple_matrix(words: list[np.ndarray], columns: np.ndarray) -> np.ndarray:
+    word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+    return _triple_rows(np.concatenate(words), word, len(words), columns)
+
+
+def _features(words: list[np.ndarray], columns: np.ndarray, fold: np.ndarray) -> np.ndarray:
+    """Nyström features of words, given by their letters' codes."""
+    parts = [(_triple_matrix(words[at:at + 500], columns) @ fold).astype(np.float32) for at in range(0, len(words), 500)]
+    return np.concatenate(parts) if parts else np.empty((0, fold.shape[1]), np.float32)
 
 
 def _sentence_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,8 +179,8 @@ def fit(docs: DataFrame, known: DataFrame) -> tuple[np.ndarray, float]:
     """One weight per letter triple and a constant, from labelled texts.
 
     The labelled texts are a hashed sample of at most ``FIT_TEXTS``; their labels are sent to
-    where the texts lie. Only landmarks, the most common clean words and the features of one
-    word per text reach the driver.
+    where the texts lie. Only landmarks, the most common clean words and the different worst
+    words of the texts, with their numbers of texts, reach the driver.
     """
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_TEXTS)
     texts = materialize(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "y"), "labelled")
@@ -185,52 +194,47 @@ def fit(docs: DataFrame, known: DataFrame) -> tuple[np.ndarray, float]:
     marked, told = _landmarks(words, toxic, clean)
     if not marked:
         return np.zeros(CODES ** 3), -1.0
-    full = _triple_matrix(marked, np.arange(CODES ** 3))
+    full = _triple_matrix(_letter_codes(marked), np.arange(CODES ** 3))
     used = np.flatnonzero(full.any(0))
     columns = np.full(CODES ** 3, -1)
     columns[used] = np.arange(len(used))
     landmarks = full[:, used]
+    del full
     values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
     keep = values > 1e-3
     fold = landmarks.T @ (vectors[:, keep] / np.sqrt(values[keep]))
     common = words.where("clean > 0").orderBy(F.desc("clean"), "word").limit(CLEAN_WORDS).collect()
     common = sorted({r["word"] for r in common} - set(marked))
     # Clean texts hold clean words only, so these and all worst words of clean texts stay as examples.
-    below = [(_triple_matrix(common[a:a + 1000], columns) @ fold, -1.0, np.full(len(common[a:a + 1000]), 1 / len(common)))
-             for a in range(0, len(common), 1000)]
+    below = [(_features(_letter_codes(common), columns, fold), -1.0, np.full(len(common), 1 / max(len(common), 1)))]
     above = (landmarks @ fold, 1.0, told / told.sum())
     weights, beta = np.zeros(CODES ** 3), np.zeros(fold.shape[1] + 1)
     for step in range(ROUNDS + 1):
         beta = _solve([above, *below], beta)
         weights[used] = fold @ beta[:-1]
         if step < ROUNDS:
-            worst = texts.mapInArrow(_worst_features(weights, columns, fold), "y double, x array<float>").toArrow()
-            x = worst["x"].combine_chunks().flatten().to_numpy().reshape(-1, fold.shape[1])
-            bad = worst["y"].to_numpy() > 0.5
-            above = x[bad], 1.0, np.full(bad.sum(), 1 / toxic)
-            below.append((x[~bad], -1.0, np.full((~bad).sum(), 1 / clean)))
+            worst = (texts.mapInArrow(_worst_letters(weights), "toxic boolean, letters binary")
+                     .groupBy("toxic", "letters").agg(F.count("*").alias("n")).toArrow())
+            bad, n = worst["toxic"].to_numpy(), worst["n"].to_numpy()
+            x = _features([np.frombuffer(w, np.uint8).astype(np.int64) for w in worst["letters"].to_pylist()], columns, fold)
+            above = x[bad], 1.0, n[bad] / toxic
+            below.append((x[~bad], -1.0, n[~bad] / clean))
     return weights, float(beta[-1])
 
 
-def _worst_features(weights: np.ndarray, columns: np.ndarray, fold: np.ndarray):
-    """For each text with letters its label and the features of its worst word."""
-    fold = fold.astype(np.float32)
-
+def _worst_letters(weights: np.ndarray):
+    """For each text with letters its label and the codes of its worst word's letters."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels = batch.column("y").to_numpy()
+            toxic = batch.column("y").to_numpy() > 0.5
             for block in T.blocks(batch.column("text")):
                 codes, word, row = letter_runs(block)
                 order = np.lexsort((word_scores(codes, word, len(row), weights), row))
                 worst = order[np.append(row[1:] != row[:-1], True)] if len(row) else order
-                for at in range(0, len(worst), 500):
-                    part = worst[at:at + 500]
-                    place = np.full(len(row), -1)
-                    place[part] = np.arange(len(part))
-                    inside = place[word] >= 0
-                    x = _triple_rows(codes[inside], place[word[inside]], len(part), columns) @ fold
-                    yield pa.record_batch([labels[block.first:block.last][row[part]], pa.array(list(x), pa.list_(pa.float32()))],
-                                          names=["y", "x"])
+                first, last = np.searchsorted(word, worst), np.searchsorted(word, worst, "right")
+                letters = [codes[a:b].astype(np.uint8).tobytes() for a, b in zip(first, last)]
+                yield pa.record_batch([pa.array(toxic[block.first:block.last][row[worst]]), pa.array(letters, pa.binary())],
+                                      names=["toxic", "letters"])
     return run
 
 
