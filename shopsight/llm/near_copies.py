@@ -8,13 +8,16 @@ tables. Texts at exactly 80% overlap share a table with a chance of 99.94%.
 
 Within a table's bucket not all pairs are compared. First each text is compared with the
 bucket's smallest id, then with a member that the bucket picks by hash, and linked groups are
-joined up after either step. Only then are the pairs left in a bucket whose texts are still
-in different groups compared, so that no link between groups is missed.
+joined up after either step. Texts whose buckets still hold different groups may have no more in
+common than a template. So they are compared by their rarest shingles: two sets that overlap
+enough share one of the few that either can afford to lose. That misses no link, and texts that
+share only common passages don't meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,8 @@ SHORT_KEYS = 8
 HASHES_PER_KEY = 2
 #: Bits that hold, for each residue of the hashes, whether a set has an odd number of them.
 PARITY_BITS = 1024
+#: Hashed places in which shingles are counted to tell rare from common ones.
+COUNT_PLACES = 1 << 16
 
 _SIGNATURE = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()),
                         ("set_a", pa.int64()), ("set_b", pa.int64()),
@@ -130,19 +135,19 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
                        .mapInArrow(_sets(words), "doc_id long, shingles array<long>"), "sets")
     signed_members = materialize(full.join(members, "doc_id", "left_semi"), "members")
 
-    links = None
     groups = members.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
+    links = []
     for leader in (F.min("doc_id"), F.min_by("doc_id", F.xxhash64("bucket", "doc_id")), None):
         open_buckets = _grouped(buckets, groups)
         pairs = (_pairs_with(open_buckets, leader) if leader is not None
-                 else _pairs_across(open_buckets, signed_members, percent))
-        found = _confirmed(_possible(pairs, signed_members, percent), sets, percent)
-        links = found if links is None else links.union(found)
-        links = materialize(links, "links")
-        linked = connected_components(links)
-        groups = members.join(linked, members["doc_id"] == linked["node"], "left").select(
-            F.col("doc_id").alias("node"), F.coalesce("component", "doc_id").alias("component"))
-    groups = linked.select(F.col("node").alias("class_id"), "component")
+                 else _pairs_across(open_buckets.select("doc_id", "component").distinct(), sets, percent))
+        links.append(materialize(_confirmed(_possible(pairs, signed_members, percent), sets, percent), "links"))
+        if leader is not None and not links[-1].isEmpty():
+            groups = materialize(_hooked(groups, links[-1]), "groups")
+    between = materialize(_between(groups, reduce(DataFrame.union, links)), "between")
+    if not between.isEmpty():
+        groups = _renamed(groups, connected_components(between))
+    groups = groups.select(F.col("node").alias("class_id"), "component")
     return (signed.select("doc_id", "n_shingles").join(classes, "doc_id", "left")
             .join(groups, "class_id", "left")
             .select("doc_id", "n_shingles",
@@ -150,6 +155,30 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
+def _between(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The links as pairs of different groups: ``low`` and ``high``, each pair once."""
+    x = groups.select(F.col("node").alias("a"), F.col("component").alias("x"))
+    y = groups.select(F.col("node").alias("b"), F.col("component").alias("y"))
+    return (links.join(x, "a").join(y, "b").where(F.col("x") != F.col("y"))
+            .select(F.least("x", "y").alias("low"), F.greatest("x", "y").alias("high")).distinct())
+
+
+def _renamed(groups: DataFrame, names: DataFrame) -> DataFrame:
+    """Groups under their new names (``node`` to ``component``), as far as they have one."""
+    names = names.select(F.col("node").alias("old"), F.col("component").alias("new"))
+    return groups.join(names, F.col("component") == F.col("old"), "left").select(
+        "node", F.coalesce("new", "component").alias("component"))
+
+
+def _hooked(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Join each group to the smallest one that it is linked to, and that one's in turn.
+
+    That joins up nearly all that is linked to leaders; the rest is left to the last step.
+    """
+    names = _between(groups, links).groupBy(F.col("high").alias("node")).agg(F.min("low").alias("component"))
+    return _renamed(groups, _renamed(names, names))
+
+
 def _shared_buckets(signed: DataFrame) -> DataFrame:
     """Bucket and document of every bucket with two or more documents."""
     keyed = (signed.select("doc_id", "right", F.posexplode("left").alias("i", "a"))
@@ -198,25 +227,48 @@ def _possible(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").where(_may_overlap("x", "y", percent)).select("a", "b")
 
 
-def _first_equal(x: str, y: str) -> Column:
-    return F.coalesce(*(F.when(F.col(x)[k] == F.col(y)[k], k) for k in range(SHORT_KEYS)))
+def _rare_shingles(places: np.ndarray, percent: int):
+    """Of each set the rarest shingles, so many that the others are fewer than a link must share.
+
+    ``places`` gives the number of shingles by hashed place. Ties are put in the order of the
+    hashes, so all sets follow one order.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = batch.column("shingles")
+            sizes = np.diff(sets.offsets.to_numpy()).astype(np.int64)
+            values = sets.flatten().to_numpy()
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((values, places[values % COUNT_PLACES], row))
+            place = np.arange(len(order)) - (np.cumsum(sizes) - sizes)[row]
+            rare = place < (sizes - (percent * sizes + 99) // 100 + 1)[row]
+            yield pa.record_batch([batch.column("doc_id").take(pa.array(row[rare])), values[order[rare]], sizes[row[rare]]],
+                                  names=["doc_id", "shingle", "size"])
+    return run
 
 
-def _pairs_across(rows: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a bucket from different groups that may overlap enough, each pair once.
+def _pairs_across(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different groups whose sets share one of their rarest shingles.
 
-    Of all buckets that two documents share, only the one of their first equal left key and
-    first equal right key yields the pair.
+    ``groups`` has the documents to compare and their ``component``. Groups are paired before
+    their members are, so members of one group never meet.
     """
-    side = F.struct("doc_id", "component", "n_shingles", "parity", "left", "right")
-    full = rows.join(signed, "doc_id").select("bucket", side.alias("x"))
-    i, j = _first_equal("x.left", "y.left"), _first_equal("x.right", "y.right")
-    here = F.xxhash64(i, F.get(F.col("x.left"), i), j, F.get(F.col("x.right"), j))
-    return (full.join(full.withColumnRenamed("x", "y"), "bucket")
-            .where((F.col("x.component") < F.col("y.component"))
-                   & _may_overlap("x", "y", percent) & (here == F.col("bucket")))
-            .select(F.least("x.doc_id", "y.doc_id").alias("a"),
-                    F.greatest("x.doc_id", "y.doc_id").alias("b")))
+    sets = sets.join(groups, "doc_id", "left_semi")
+    place = F.pmod("shingle", F.lit(COUNT_PLACES))
+    found = (sets.select(F.explode("shingles").alias("shingle")).groupBy(place.alias("place"))
+             .agg(F.count("*").alias("n")).toArrow())
+    places = np.zeros(COUNT_PLACES, np.int64)
+    places[found["place"].to_numpy()] = found["n"].to_numpy()
+    rare = materialize(sets.mapInArrow(_rare_shingles(places, percent), "doc_id long, shingle long, size long")
+                       .join(groups, "doc_id"), "rare")
+    held = rare.select("shingle", "component").distinct()
+    met = (held.withColumnRenamed("component", "x").join(held.withColumnRenamed("component", "y"), "shingle")
+           .where("x < y"))
+    side = lambda doc, size, component: rare.select(
+        "shingle", F.col("doc_id").alias(doc), F.col("size").alias(size), F.col("component").alias(component))
+    return (met.join(side("d", "n_d", "x"), ["shingle", "x"]).join(side("e", "n_e", "y"), ["shingle", "y"])
+            .where(100 * F.least("n_d", "n_e") >= percent * F.greatest("n_d", "n_e"))
+            .select(F.least("d", "e").alias("a"), F.greatest("d", "e").alias("b")).distinct())
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
