@@ -231,7 +231,7 @@ def _rare_shingles(places: np.ndarray, percent: int):
     """Of each set the rarest shingles, so many that the others are fewer than a link must share.
 
     ``places`` gives the number of shingles by hashed place. Ties are put in the order of the
-    hashes, so all sets follow one order.
+    hashes, so all sets follow one order. ``left`` is the number of shingles from this one on.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -242,8 +242,8 @@ def _rare_shingles(places: np.ndarray, percent: int):
             order = np.lexsort((values, places[values % COUNT_PLACES], row))
             place = np.arange(len(order)) - (np.cumsum(sizes) - sizes)[row]
             rare = place < (sizes - (percent * sizes + 99) // 100 + 1)[row]
-            yield pa.record_batch([batch.column("doc_id").take(pa.array(row[rare])), values[order[rare]], sizes[row[rare]]],
-                                  names=["doc_id", "shingle", "size"])
+            yield pa.record_batch([batch.column("doc_id").take(pa.array(row[rare])), values[order[rare]], sizes[row[rare]],
+                                   (sizes[row] - place)[rare]], names=["doc_id", "shingle", "size", "left"])
     return run
 
 
@@ -259,16 +259,17 @@ def _pairs_across(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame
              .agg(F.count("*").alias("n")).toArrow())
     places = np.zeros(COUNT_PLACES, np.int64)
     places[found["place"].to_numpy()] = found["n"].to_numpy()
-    rare = materialize(sets.mapInArrow(_rare_shingles(places, percent), "doc_id long, shingle long, size long")
+    rare = materialize(sets.mapInArrow(_rare_shingles(places, percent), "doc_id long, shingle long, size long, left long")
                        .join(groups, "doc_id"), "rare")
-    held = rare.select("shingle", "component").distinct()
-    met = (held.withColumnRenamed("component", "x").join(held.withColumnRenamed("component", "y"), "shingle")
-           .where("x < y"))
-    side = lambda doc, size, component: rare.select(
-        "shingle", F.col("doc_id").alias(doc), F.col("size").alias(size), F.col("component").alias(component))
-    return (met.join(side("d", "n_d", "x"), ["shingle", "x"]).join(side("e", "n_e", "y"), ["shingle", "y"])
-            .where(100 * F.least("n_d", "n_e") >= percent * F.greatest("n_d", "n_e"))
-            .select(F.least("d", "e").alias("a"), F.greatest("d", "e").alias("b")).distinct())
+    held = rare.groupBy("shingle", "component").agg(F.min("size").alias("size"), F.max("left").alias("left"))
+    side = lambda rows, k: rows.select("shingle", *(F.col(c).alias(f"{c}_{k}") for c in rows.columns if c != "shingle"))
+    # At the first rare shingle that two sets share, they can't share more than what is left of either.
+    enough = lambda x, y: ((100 + percent) * F.least(f"left_{x}", f"left_{y}") >= percent * (F.col(f"size_{x}") + F.col(f"size_{y}")))
+    met = (side(held, "v").join(side(held, "w"), "shingle").where((F.col("component_v") < F.col("component_w")) & enough("v", "w"))
+           .select("shingle", F.col("component_v").alias("component_x"), F.col("component_w").alias("component_y")))
+    return (met.join(side(rare, "x"), ["shingle", "component_x"]).join(side(rare, "y"), ["shingle", "component_y"])
+            .where(enough("x", "y"))
+            .select(F.least("doc_id_x", "doc_id_y").alias("a"), F.greatest("doc_id_x", "doc_id_y").alias("b")).distinct())
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
