@@ -94,6 +94,14 @@ def advance(counted: DataFrame, blocked: DataFrame, prior: DataFrame | None,
     return deltas, new_blocks
 
 
+def first_crossings(per_hour: DataFrame, min_clicks: int) -> DataFrame:
+    """Users of whom a (day, ad) count reaches ``min_clicks``: user_id and the first hour in which
+    one does, as ``blocked_hour``. ``per_hour`` holds ``hourly_counts``."""
+    upto = Window.partitionBy(*KEY).orderBy("batch_hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (per_hour.withColumn("running", F.sum("n").over(upto)).where(F.col("running") >= min_clicks)
+            .groupBy("user_id").agg(F.min("batch_hour").alias("blocked_hour")))
+
+
 def replay(clicks: DataFrame, seed: DataFrame, min_clicks: int = 100) -> DataFrame:
     """Replay a stored log from an empty state: the admitted counts of ``advance``."""
     return advance(hourly_counts(with_batch_hour(clicks)), blocked_users(seed), None, min_clicks)[0]

@@ -6,18 +6,18 @@ each micro-batch runs as a batch job inside ``foreachBatch``:
 
 1. set aside the messages that cannot be parsed, and count the others per
    (day, user, ad, arrival hour);
-2. read the seed blacklist and the blocks raised by earlier batches;
-3. read the running totals of the batch's (day, user, ad) keys;
-4. run the hourly batches of the micro-batch (see ``operators.blacklist.advance``);
-5. write the new totals and the new blocks as this batch's partitions.
-
-Every write replaces only its own batch partition and every read looks only at earlier
-batches, so a retried or replayed micro-batch leaves the stores exactly as before. Every
-``snapshot_every`` batches the latest totals are also written as one snapshot, so a batch
-reads one snapshot and at most ``snapshot_every`` later batch partitions, not the whole
-history. Blocks
-keep the hour that raised them: a click is dropped only if it arrived in a later hour,
-which gives the same answer however the stream is cut into micro-batches.
+2. drop the counts of users on the seed blacklist, and those of hours after a user's block;
+3. store the rest as this batch's counts;
+4. add up the counts of the batch's (day, user, ad) keys by hour, those of earlier batches
+   included, and store a block for every user whose count reaches the threshold in an hour
+   before any block of theirs.
+
+Clicks are kept by the hour in which they arrived, and more clicks can only move a block to an
+earlier hour. So the result doesn't depend on the order in which files are read or on how
+the stream is cut into micro-batches: it is that of a replay of the whole log, hour by hour.
+
+Both stores are ``BatchedTable``s: a retried or replayed micro-batch leaves them as they were,
+and a batch reads a bounded number of folders, however long the job has run.
 """
 
 from __future__ import annotations
@@ -32,11 +32,13 @@ from shopsight.functions.keys import key_label
 from shopsight.operators import blacklist as bl
 from shopsight.functions.ad_lines import parseable
 from shopsight.operators.ads import ad_click_rejects, parse_ad_clicks
-from shopsight.sources.kv import TableSetStore, overwrite_partitions, read_stored
+from shopsight.sources.batches import BatchedTable
+from shopsight.sources.kv import overwrite_partitions
 
 USER_AD_HASH = "date:user:ad:clickcount"
 BLACKLIST_SET = "blacklist"
-COUNTS = "day date, user_id bigint, ad_id bigint, click_count bigint, batch_id bigint"
+HOURS = "day date, user_id bigint, ad_id bigint, batch_hour timestamp, n bigint"
+BLOCKS = "member string, blocked_hour timestamp"
 
 
 class AdBlacklistJob:
@@ -53,55 +55,13 @@ class AdBlacklistJob:
         self.read_seed = read_seed
         self.min_clicks = min_clicks
         self.mirror = mirror
-        self.snapshot_every = max(1, int(snapshot_every))
-        self.counts_path = f"{self.state_dir}/counts"
-        self.snapshots_path = f"{self.state_dir}/snapshots"
         self.rejects_path = f"{self.state_dir}/rejects"
-        self.blocks = TableSetStore(spark, f"{self.state_dir}/blocks", "blocked_hour timestamp")
-
-    def _counts(self) -> DataFrame:
-        return read_stored(self.spark, self.counts_path, COUNTS)
-
-    def _prior_blocks(self, batch_id: int) -> DataFrame:
-        return self.blocks.members(upto_batch=batch_id)
-
-    def _snapshot_before(self, batch_id: int) -> int | None:
-        """The latest snapshot written by a batch before ``batch_id``, if any.
-
-        Batches run in order and a batch whose id is a multiple of ``snapshot_every``
-        completes only after writing its snapshot, so the id follows from ``batch_id``.
-        """
-        last = (batch_id - 1) // self.snapshot_every * self.snapshot_every
-        return last if last > 0 else None
-
-    def _latest(self, before: int | None, keys: DataFrame | None = None,
-                snapshot_below: int | None = None) -> DataFrame:
-        """Latest total per (day, user_id, ad_id) over the batches before ``before``,
-        starting from the latest snapshot written before ``snapshot_below`` (default
-        ``before``); only those of ``keys`` if given."""
-        parts = self._counts()
-        limit = snapshot_below if snapshot_below is not None else before
-        snap = self._snapshot_before(limit) if limit is not None else None
-        if before is not None:
-            parts = parts.where(F.col("batch_id") < before)
-        if snap is not None:
-            base = self.spark.read.schema(COUNTS).parquet(f"{self.snapshots_path}/upto={snap}")
-            parts = base.unionByName(parts.where(F.col("batch_id") > snap))
-        if keys is not None:
-            parts = parts.join(keys, bl.KEY, "left_semi")
-        return parts.groupBy(*bl.KEY).agg(F.max_by("click_count", "batch_id").alias("click_count"),
-                                          F.max("batch_id").alias("batch_id"))
-
-    def _prior_totals(self, keys: DataFrame, batch_id: int) -> DataFrame:
-        return self._latest(batch_id, keys).drop("batch_id")
-
-    def _snapshot(self, batch_id: int) -> None:
-        """Write the latest totals up to this batch as a snapshot, at every
-        ``snapshot_every``-th batch; rewriting it on a replay gives the same rows."""
-        if batch_id <= 0 or batch_id % self.snapshot_every:
-            return
-        latest = self._latest(batch_id + 1, snapshot_below=batch_id)
-        latest.write.mode("overwrite").parquet(f"{self.snapshots_path}/upto={batch_id}")
+        self.hours = BatchedTable(
+            spark, f"{self.state_dir}/hours", HOURS,
+            lambda rows: rows.groupBy(*bl.KEY, "batch_hour").agg(F.sum("n").alias("n")), snapshot_every)
+        self.blocks = BatchedTable(
+            spark, f"{self.state_dir}/blocks", BLOCKS,
+            lambda rows: rows.groupBy("member").agg(F.min("blocked_hour").alias("blocked_hour")), snapshot_every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Run one micro-batch of raw log rows."""
@@ -114,29 +74,29 @@ class AdBlacklistJob:
             overwrite_partitions(rejects, self.rejects_path)
 
             clicks = bl.with_batch_hour(parse_ad_clicks(marked, extra=("arrival_ts",), gate="__ok"))
-            counted = bl.hourly_counts(clicks).persist()
+            self.hours.begin(batch_id)
+            self.blocks.begin(batch_id)
+            blocked = self.blocks.before(batch_id)
+            counted = bl.admit(bl.hourly_counts(clicks), bl.blocked_users(self.read_seed(), blocked)).select(
+                *bl.KEY, "batch_hour", "n").persist()
             if counted.isEmpty():
-                self._snapshot(batch_id)
                 return
-            blocked = bl.blocked_users(self.read_seed(), self._prior_blocks(batch_id))
-            deltas, new_blocks = bl.advance(counted, blocked, self._prior_totals(counted.select(*bl.KEY), batch_id),
-                                            self.min_clicks)
-            totals = deltas.select(*bl.KEY, F.col("total").alias("click_count"),
-                                   F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
-            overwrite_partitions(totals, self.counts_path)
-            members = new_blocks.select(F.col("user_id").cast("string").alias("member"),
-                                        "blocked_hour")
-            self.blocks.sadd(members, batch_id)
-            self._snapshot(batch_id)
+            self.hours.write(counted, batch_id)
+            earlier = self.hours.before(batch_id).join(counted.select(*bl.KEY).distinct(), bl.KEY, "left_semi")
+            crossed = bl.first_crossings(self.hours.merge(counted.unionByName(earlier)), self.min_clicks)
+            found = crossed.select(F.col("user_id").cast("string").alias("member"), "blocked_hour")
+            known = blocked.select("member", F.col("blocked_hour").alias("__known"))
+            self.blocks.write(found.join(known, "member", "left").where(
+                F.col("__known").isNull() | (F.col("blocked_hour") < F.col("__known"))).drop("__known"), batch_id)
             if self.mirror is not None:
-                written = self._counts().where(
-                    F.col("batch_id") == batch_id)
-                self.mirror.hset(written.select(
+                # A block that moved to an earlier hour changes the totals of all keys of its user.
+                totals = self.totals().join(counted.select("user_id").distinct(), "user_id", "left_semi")
+                self.mirror.hset(totals.select(
                     F.lit(USER_AD_HASH).alias("hash_key"),
                     key_label([F.date_format("day", "yyyy-MM-dd"), F.col("user_id"),
                                F.col("ad_id")]).alias("field"), "click_count"),
                     value_col="click_count")
-                self.mirror.sadd(members, BLACKLIST_SET)
+                self.mirror.sadd(found, BLACKLIST_SET)
         finally:
             if counted is not None:
                 counted.unpersist()
@@ -148,18 +108,13 @@ class AdBlacklistJob:
                 .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
     def totals(self) -> DataFrame:
-        """Current admitted clicks per (day, user_id, ad_id)."""
-        return (self._counts().groupBy(*bl.KEY)
-                .agg(F.max_by("click_count", "batch_id").alias("click_count")))
-
-    def totals_from_snapshot(self, next_batch: int) -> DataFrame:
-        """Totals before ``next_batch``, read from the latest snapshot and later batches."""
-        return self._latest(next_batch).drop("batch_id")
+        """Current clicks per (day, user_id, ad_id), up to the hour of the user's block."""
+        return bl.admit(self.hours.rows(), self.blocks.rows()).groupBy(*bl.KEY).agg(F.sum("n").alias("click_count"))
 
     def blocked(self) -> DataFrame:
         """Current blacklist members: the seed and every block raised so far."""
         seed = self.read_seed().select(F.col("user_id").alias("member"))
-        return seed.union(self.blocks.members().select("member")).distinct()
+        return seed.union(self.blocks.rows().select("member")).distinct()
 
     def result(self) -> DataFrame:
         """day, user_id, ad_id, click_count and whether the user is blocked now."""

@@ -1,13 +1,14 @@
 """Click blacklist with the running counts held in Spark's state store.
 
-State is keyed by user: the hour the user was blocked (or null) and the user's running
-count per (day, ad). Each micro-batch of a user's clicks is replayed in order of arrival
-hour, and the user is blocked in the first hour in which a count reaches ``min_clicks``;
-the whole hour is counted first. Clicks are counted per (user, hour, day, ad) where they are
-read, Arrow batch by Arrow batch, so a heavy user sends few rows to the one task that holds the
-user's state, and that task needs memory for the distinct keys only; the replay is a plain loop, cheaper than pandas group-bys for small groups. A blocked user's
-later clicks are dropped, the counts are released, and the user is emitted once. The seed blacklist is joined as a
-static table, so edits to it are seen after a restart.
+State is keyed by user: the hour the user was blocked (or null) and the user's clicks per arrival
+hour, day and ad. Each micro-batch adds its clicks, and the hours are then replayed in order: the
+user is blocked in the first hour in which a running (day, ad) count reaches ``min_clicks``. Clicks of
+later hours are dropped, those of earlier ones are kept: when clicks of an earlier hour arrive
+late and move the block there, the user is emitted once more with that hour, so the earliest one holds
+whatever the order of arrival. Clicks are counted where they are read, Arrow batch by Arrow batch, so a
+heavy user sends few rows to the one task that holds the user's state, and that task needs memory for
+the distinct keys only; the replay is a plain loop, cheaper than pandas group-bys for small groups. The
+seed blacklist is joined as a static table, so edits to it are seen after a restart.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from shopsight.operators import blacklist as bl
 from shopsight.operators.ads import parse_ad_clicks
 
-OUTPUT_SCHEMA = "user_id long, blocked_hour timestamp"
-STATE_SCHEMA = "blocked_hour timestamp, days array<date>, ads array<long>, counts array<long>"
+# Hours are numbered from the epoch.
+OUTPUT_SCHEMA = "user_id long, hour long"
+STATE_SCHEMA = "blocked long, hours array<long>, days array<date>, ads array<long>, counts array<long>"
 COUNT_KEY = ["user_id", "batch_hour", "day", "ad_id"]
 
 
@@ -36,56 +38,48 @@ def _count_clicks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from counts.select([*COUNT_KEY, "count_all"]).rename_columns([*COUNT_KEY, "n"]).to_batches()
 
 
+def _block_hour(counts: dict[tuple, int], min_clicks: int) -> int | None:
+    """The first hour in which a running count per day and ad reaches ``min_clicks``.
+
+    ``counts`` has clicks by (hour, day, ad)."""
+    running: Counter = Counter()
+    for (hour, day, ad), n in sorted(counts.items(), key=lambda item: item[0][0]):
+        running[day, ad] += n
+        if running[day, ad] >= min_clicks:
+            return hour
+    return None
+
+
 def _advance_user(min_clicks: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (user_id,) = key
-        if state.exists:
-            blocked_hour, days, ads, counts = state.get
-            running = {(d, int(a)): int(c) for d, a, c in zip(days, ads, counts)}
-        else:
-            blocked_hour, running = None, {}
-        if blocked_hour is not None:
-            for _ in batches:
-                pass
-            return
+        blocked, hours, days, ads, known = state.get if state.exists else (None, [], [], [], [])
+        counts = Counter({(int(h), d, int(a)): int(n) for h, d, a, n in zip(hours, days, ads, known)})
         # Several tasks and Arrow batches may have counted the same key.
-        per_key: Counter = Counter()
         for pdf in batches:
-            for hour, day, ad, n in zip(pdf["batch_hour"].to_numpy(), pdf["day"].to_numpy(),
-                                        pdf["ad_id"].to_numpy(), pdf["n"].to_numpy()):
-                per_key[hour, day, ad] += int(n)
-        if not per_key:
-            return
-        # Replay hour by hour; the hour that reaches the threshold is counted in full
-        # before the user is blocked.
-        current, peak = None, 0
-        for (hour, day, ad), n in sorted(per_key.items(), key=lambda kv: kv[0][0]):
-            if current is not None and hour != current and peak >= min_clicks:
-                break
-            if hour != current:
-                current, peak = hour, 0
-            k = (day, int(ad))
-            running[k] = running.get(k, 0) + int(n)
-            peak = max(peak, running[k])
-        if current is not None and peak >= min_clicks:
-            blocked_hour = pd.Timestamp(current)
-            running = {}
-        items = list(running.items())
-        state.update((blocked_hour, [k[0] for k, _ in items], [k[1] for k, _ in items],
-                      [v for _, v in items]))
-        if blocked_hour is not None:
-            yield pd.DataFrame({"user_id": [user_id], "blocked_hour": [blocked_hour]})
+            for hour, day, ad, n in zip(*(pdf[c].to_numpy() for c in ("batch_hour", "day", "ad_id", "n"))):
+                if blocked is None or hour <= blocked:
+                    counts[int(hour), day, int(ad)] += int(n)
+        found = _block_hour(counts, min_clicks)
+        if found is not None:
+            counts = {k: n for k, n in counts.items() if k[0] <= found}
+        state.update((found, [k[0] for k in counts], [k[1] for k in counts], [k[2] for k in counts], list(counts.values())))
+        if found != blocked:
+            yield pd.DataFrame({"user_id": [user_id], "hour": [found]})
 
     return step
 
 
 def newly_blocked(log_stream: DataFrame, seed: DataFrame, min_clicks: int = 51) -> DataFrame:
-    """Stream of (user_id, blocked_hour), one row per user when first blocked."""
+    """Stream of (user_id, blocked_hour): a row when a user is blocked, and one whenever clicks that
+    arrive late move the block to an earlier hour."""
     clicks = bl.with_batch_hour(parse_ad_clicks(log_stream, extra=("arrival_ts",)))
     members = seed.select(F.col("user_id").alias("__m"))
     kept = clicks.join(members, clicks["user_id"].cast("string") == members["__m"], "left_anti")
-    counts = kept.select(*COUNT_KEY).mapInArrow(
-        _count_clicks, "user_id long, batch_hour timestamp, day date, ad_id long, n long")
+    hour = F.floor(F.unix_seconds("batch_hour") / 3600).alias("batch_hour")
+    counts = kept.select("user_id", hour, "day", "ad_id").mapInArrow(
+        _count_clicks, "user_id long, batch_hour long, day date, ad_id long, n long")
     return (counts.groupBy("user_id")
             .applyInPandasWithState(_advance_user(min_clicks), OUTPUT_SCHEMA, STATE_SCHEMA,
-                                    "append", GroupStateTimeout.NoTimeout))
+                                    "append", GroupStateTimeout.NoTimeout)
+            .select("user_id", F.timestamp_seconds(F.col("hour") * 3600).alias("blocked_hour")))

@@ -185,4 +185,4 @@ def test_live_blacklist_mirrors_totals_and_members(spark, scratch):
     expected = {r["field"]: r["click_count"]
                 for r in ads.user_ad_field_totals(job.totals()).collect()}
     assert hashes[USER_AD_HASH] == expected
-    assert sets[BLACKLIST_SET] == {r["member"] for r in job.blocks.members().collect()}
+    assert sets[BLACKLIST_SET] == {r["member"] for r in job.blocks.rows().collect()}

@@ -155,7 +155,7 @@ def test_live_blacklist_over_restarts(spark, scratch):
         _write_log(folder, lines, name=f"ad_click_log-{hour}.parquet", first_offset=100 * hour)
         stream = read_ad_log_stream(spark, folder, file_pattern="ad_click_log-*.parquet")
         jobs.drain(job.start(stream, os.path.join(scratch, "ck"), trigger_options(available_now=True)))
-    blocks = {r["member"]: r["blocked_hour"] for r in job.blocks.members().collect()}
+    blocks = {r["member"]: r["blocked_hour"] for r in job.blocks.rows().collect()}
     assert blocks == {"1": dt.datetime(2019, 5, 2, 1), "2": dt.datetime(2019, 5, 2, 2)}
     assert [tuple(r) for r in job.rejects().select("value", "reason").collect()] == \
         [("bad line", "too_few_fields")]

@@ -51,7 +51,7 @@ def test_three_blacklists_block_the_same_users(spark, scratch):
     job = AdBlacklistJob(spark, os.path.join(scratch, "b"), lambda: read_blacklist_seed(spark, folder),
                          threshold)
     job.process(read_ad_log(spark, folder), 0)
-    live = sorted((int(r["member"]), r["blocked_hour"]) for r in job.blocks.members().collect())
+    live = sorted((int(r["member"]), r["blocked_hour"]) for r in job.blocks.rows().collect())
     assert live == expected
 
 
