@@ -19,6 +19,8 @@ from shopsight.session import work_root
 # Rows are bucketed by the first 13 characters of action_time (the clock hour). Text
 # prefixes keep text order, so every row of a bucket sorts before every row of the next one.
 BUCKET_CHARS = 13
+# Rows without a session all count as one, far busier than any other: they are bucketed by minute.
+NO_SESSION_BUCKET_CHARS = 16
 
 
 def session_order(tiebreak: tuple[str, ...] = ()) -> list[Column]:
@@ -39,14 +41,15 @@ def page_moves(actions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per move: session_id, from_page, to_page, from_time, to_time, ``extra`` (of the
     first row), ``from_row`` and ``to_row``.
 
-    The table is shuffled once, by session and clock hour, so a key holds one session's
-    rows of an hour, or all rows of an hour without a session. Each row moves to the next one of its hour. The last row of
-    an hour moves to the first row of the session's next hour, found among one row per session
-    and hour. ``from_row`` and ``to_row`` number the rows within their hour; with the time they
-    identify a row of the session, so that consecutive moves can be chained.
+    The table is shuffled once, by session and clock hour (minute, for rows without a session), so a
+    key holds one session's rows of an hour, or all rows of a minute without a session. Each row moves
+    to the next one of its hour. The last row of an hour moves to the first row of the session's next
+    hour, found among one row per session and hour. ``from_row`` and ``to_row`` number the rows within
+    their hour; with the time they identify a row of the session, so that consecutive moves can be chained.
     """
-    rows = actions.select("session_id", "action_time", "page_id", *extra,
-                          F.substring("action_time", 1, BUCKET_CHARS).alias("bucket"))
+    bucket = F.when(F.col("session_id").isNull(), F.substring("action_time", 1, NO_SESSION_BUCKET_CHARS)).otherwise(
+        F.substring("action_time", 1, BUCKET_CHARS))
+    rows = actions.select("session_id", "action_time", "page_id", *extra, bucket.alias("bucket"))
     # Named here, the shuffle carries just these columns and serves both passes below.
     rows = rows.repartition("session_id", "bucket")
     within = Window.partitionBy("session_id", "bucket").orderBy(*session_order(extra))

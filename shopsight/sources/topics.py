@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+#: Ends a message in a text folder: a record separator before the line feed tells it from a line
+#: feed inside a message.
+MESSAGE_END = "\x1e\n"
 
 
 def publish_lines_to_text(lines: DataFrame, folder: str) -> None:
-    """Write the ``value`` column as text lines, one file per task."""
-    lines.select("value").write.mode("errorifexists").text(folder)
+    """Write the ``value`` column as messages in text files, one file per task."""
+    lines.select("value").write.mode("errorifexists").text(folder, lineSep=MESSAGE_END)
+
+
+def read_lines_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The published messages, as column ``value``."""
+    return spark.read.text(folder, lineSep=MESSAGE_END)
 
 
 def publish_lines_to_kafka(lines: DataFrame, bootstrap_servers: str, topic: str,

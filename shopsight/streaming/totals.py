@@ -75,7 +75,14 @@ def start_running_totals(log_stream: DataFrame, keys: dict[str, Column], totals_
     names = list(keys)
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
-        rows = flatten(changed) if flatten else changed
+        # Two writes read the changed totals; without a cache each would run the whole batch.
+        rows = (flatten(changed) if flatten else changed).persist()
+        try:
+            write_rows(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def write_rows(rows: DataFrame, batch_id: int) -> None:
         out = rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
         overwrite_partitions(out, totals_path)
         if hash_key and (mirror is not None or hash_path):

@@ -135,13 +135,23 @@ def test_hash_export_sets_absolute_totals_and_mirrors_them(spark, scratch):
 def test_publish_writes_each_valid_line_once(spark, scratch):
     folder = data_dir("sf0.001")
     target = os.path.join(scratch, "out")
+    from shopsight.sources.topics import read_lines_from_text
+
     published = ads.publish_ad_lines(spark, folder, target_dir=target)
-    lines = spark.read.text(target)
+    lines = read_lines_from_text(spark, target)
     assert sorted(r["value"] for r in lines.collect()) == \
         sorted(r["value"] for r in published.collect())
     assert published.count() == ads.parse_ad_clicks(spark, folder).count()
 
 
+def test_published_messages_keep_their_line_feeds(spark, scratch):
+    from shopsight.sources.topics import publish_lines_to_text, read_lines_from_text
+
+    values = ["1 north\nside city 2 3", "\n", "4 a\r\n b 5 6"]
+    publish_lines_to_text(spark.createDataFrame([(v,) for v in values], "value string"), f"{scratch}/out")
+    assert sorted(r["value"] for r in read_lines_from_text(spark, f"{scratch}/out").collect()) == sorted(values)
+
+
 def _replay_redis(log_path):
     hashes, sets = {}, {}
     with open(log_path, encoding="utf-8") as f:

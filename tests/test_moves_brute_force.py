@@ -126,3 +126,15 @@ def test_funnel_matches_brute_force(spark, seed, flow):
     got = pf.path_funnel(df, flow).orderBy("step").collect()
     assert [r["sessions"] for r in got] == _brute_funnel(rows, flow)
     assert [r["page_id"] for r in got] == flow
+
+
+def test_a_busy_hour_without_sessions_spreads_over_keys(spark):
+    from pyspark.sql import functions as F
+
+    rows = spark.range(36_000).select(
+        F.lit(None).cast("string").alias("session_id"), (F.col("id") % 7).alias("page_id"),
+        F.date_format(F.timestamp_seconds(F.floor(F.col("id") / 10) + 1_740_787_200), "yyyy-MM-dd HH:mm:ss").alias("action_time"))
+    moves = pf.page_moves(rows)
+    assert moves.count() == 35_999
+    longest = moves.agg(F.max("from_row")).first()[0]
+    assert longest <= 600  # the rows of one minute; the hour has 36,000
