@@ -34,7 +34,7 @@ HASHES_PER_KEY = 2
 #: Bits that hold, for each residue of the hashes, whether a set has an odd number of them.
 PARITY_BITS = 1024
 #: Hashed places in which shingles are counted to tell rare from common ones.
-COUNT_PLACES = 1 << 16
+COUNT_PLACES = 1 << 20
 
 _SIGNATURE = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()),
                         ("set_a", pa.int64()), ("set_b", pa.int64()),
@@ -140,7 +140,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     for leader in (F.min("doc_id"), F.min_by("doc_id", F.xxhash64("bucket", "doc_id")), None):
         open_buckets = _grouped(buckets, groups)
         pairs = (_pairs_with(open_buckets, leader) if leader is not None
-                 else _pairs_across(open_buckets.select("doc_id", "component").distinct(), sets, percent))
+                 else _pairs_across(open_buckets.select("doc_id", "component").distinct(), signed_members, sets, percent))
         links.append(materialize(_confirmed(_possible(pairs, signed_members, percent), sets, percent), "links"))
         if leader is not None and not links[-1].isEmpty():
             groups = materialize(_hooked(groups, links[-1]), "groups")
@@ -247,12 +247,17 @@ def _rare_shingles(places: np.ndarray, percent: int):
     return run
 
 
-def _pairs_across(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _pairs_across(groups: DataFrame, signed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """All pairs of different groups whose sets share one of their rarest shingles.
 
     ``groups`` has the documents to compare and their ``component``. Groups are paired before
-    their members are, so members of one group never meet.
+    their members are, so members of one group never meet. Groups of one document are
+    compared by their parity bits at once.
     """
+    alone = groups.groupBy("component").agg(F.count("*").alias("n")).where("n = 1").select("component")
+    bits = groups.join(alone, "component", "left_semi").join(signed, "doc_id").select(
+        "doc_id", F.struct("n_shingles", "parity").alias("bits"))
+    groups = materialize(groups.join(bits, "doc_id", "left"), "compared")
     sets = sets.join(groups, "doc_id", "left_semi")
     place = F.pmod("shingle", F.lit(COUNT_PLACES))
     found = (sets.select(F.explode("shingles").alias("shingle")).groupBy(place.alias("place"))
@@ -261,12 +266,18 @@ def _pairs_across(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     places[found["place"].to_numpy()] = found["n"].to_numpy()
     rare = materialize(sets.mapInArrow(_rare_shingles(places, percent), "doc_id long, shingle long, size long, left long")
                        .join(groups, "doc_id"), "rare")
-    held = rare.groupBy("shingle", "component").agg(F.min("size").alias("size"), F.max("left").alias("left"))
+    columns = ["shingle", "component", "size", "left", "bits"]
+    held = (rare.where("bits IS NULL").groupBy("shingle", "component").agg(F.min("size").alias("size"), F.max("left").alias("left"))
+            .withColumn("bits", F.lit(None).cast(rare.schema["bits"].dataType)).select(columns)
+            .union(rare.where("bits IS NOT NULL").select(columns)))
     side = lambda rows, k: rows.select("shingle", *(F.col(c).alias(f"{c}_{k}") for c in rows.columns if c != "shingle"))
     # At the first rare shingle that two sets share, they can't share more than what is left of either.
     enough = lambda x, y: ((100 + percent) * F.least(f"left_{x}", f"left_{y}") >= percent * (F.col(f"size_{x}") + F.col(f"size_{y}")))
-    met = (side(held, "v").join(side(held, "w"), "shingle").where((F.col("component_v") < F.col("component_w")) & enough("v", "w"))
+    alike = F.when(F.col("bits_v").isNotNull() & F.col("bits_w").isNotNull(), _may_overlap("bits_v", "bits_w", percent)).otherwise(True)
+    met = (side(held, "v").join(side(held, "w"), "shingle")
+           .where((F.col("component_v") < F.col("component_w")) & enough("v", "w") & alike)
            .select("shingle", F.col("component_v").alias("component_x"), F.col("component_w").alias("component_y")))
+    rare = rare.drop("bits")
     return (met.join(side(rare, "x"), ["shingle", "component_x"]).join(side(rare, "y"), ["shingle", "component_y"])
             .where(enough("x", "y"))
             .select(F.least("doc_id_x", "doc_id_y").alias("a"), F.greatest("doc_id_x", "doc_id_y").alias("b")).distinct())
