@@ -99,6 +99,33 @@ class TableSetStore:
                 .drop("__n"))
 
 
+class SharedBlacklist:
+    """The stored blacklist of a running job, which others may edit meanwhile.
+
+    Entries of the job and of others lie in separate folders below ``path``: the job rewrites its own
+    when a batch is repeated, while those of others are only ever appended and can be followed as a stream.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.blocked = TableSetStore(spark, f"{path.rstrip('/')}/blocked")
+        self.additions_path = f"{path.rstrip('/')}/additions"
+
+    def add(self, members: DataFrame) -> None:
+        """List the users in ``member`` (text); a running job drops their clicks from its next batch on."""
+        members.select(F.col("member").cast("string")).write.mode("append").parquet(self.additions_path)
+
+    def additions(self) -> DataFrame:
+        """A stream of the entries that others add, from the first one on."""
+        self.spark.createDataFrame([], "member string").write.mode("ignore").parquet(self.additions_path)
+        return self.spark.readStream.schema("member string").parquet(self.additions_path)
+
+    def members(self) -> DataFrame:
+        """Every listed user once, as ``member``."""
+        added = read_stored(self.spark, self.additions_path, "member string")
+        return added.union(self.blocked.members().select("member")).distinct()
+
+
 class RedisMirror:
     """Mirrors hash fields and set members into Redis from the executors.
 

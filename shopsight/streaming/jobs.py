@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsight.session import fresh_dir
-from shopsight.sources.kv import TableSetStore, overwrite_partitions, read_stored
+from shopsight.sources.batches import BatchedTable
+from shopsight.sources.kv import SharedBlacklist, overwrite_partitions, read_stored
 from shopsight.sources.tables import read_blacklist_seed
 from shopsight.streaming import totals as T
 from shopsight.streaming.blacklist import AdBlacklistJob
 from shopsight.streaming.rejects import start_reject_quarantine
 from shopsight.streaming.source import read_ad_log_stream, trigger_options
-from shopsight.streaming.stateful_blacklist import newly_blocked
+from shopsight.streaming.stateful_blacklist import user_blocks
 
 #: The log table's path as a pattern: a file stream takes a single file only if a pattern names it.
 LOG_TABLE = "ad_click_log.parque[t]"
@@ -89,30 +90,38 @@ def ad_blacklist(spark: SparkSession, tables_dir: str, min_clicks: int = 100,
     return job.result()
 
 
-def start_stateful_blacklist(spark: SparkSession, log_stream: DataFrame, seed: DataFrame,
+def start_stateful_blacklist(spark: SparkSession, log_stream: DataFrame, seed: DataFrame | None,
                              work: str, trigger: dict, min_clicks: int = 51,
-                             mirror=None) -> list[StreamingQuery]:
+                             mirror=None, count_users: bool = False) -> list[StreamingQuery]:
     """Start the state-store blacklist and its reject quarantine.
 
-    Newly blocked users are appended per batch to ``work``/blocked and added to the
-    blacklist set in ``work``/blacklist (and the Redis ``mirror``, if given).
+    Newly blocked users are appended per batch to ``work``/blocked and listed in the stored
+    blacklist, the ``SharedBlacklist`` in ``work``/blacklist (and the Redis ``mirror``, if given). Users
+    whom others list there while the job runs are obeyed from the next batch on. ``count_users`` also keeps
+    every user's admitted and dropped clicks, for ``read_user_clicks``.
     """
     blocked_path = f"{work}/blocked"
-    blacklist = TableSetStore(spark, f"{work}/blacklist")
+    blacklist = SharedBlacklist(spark, f"{work}/blacklist")
+    users = user_click_table(spark, work)
 
     def write_batch(rows: DataFrame, batch_id: int) -> None:
         rows.persist()
         try:
-            overwrite_partitions(rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")),
+            blocks = rows.where("moved").select("user_id", "blocked_hour")
+            overwrite_partitions(blocks.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")),
                                  blocked_path)
-            members = rows.select(F.col("user_id").cast("string").alias("member"))
-            blacklist.sadd(members, batch_id)
+            members = blocks.select(F.col("user_id").cast("string").alias("member"))
+            blacklist.blocked.sadd(members, batch_id)
             if mirror is not None:
                 mirror.sadd(members, "blacklist")
+            if count_users:
+                users.begin(batch_id)
+                users.write(rows.select("user_id", "clicks", "admitted"), batch_id)
         finally:
             rows.unpersist()
 
-    blocks = (newly_blocked(log_stream, seed, min_clicks).writeStream.outputMode("append")
+    changes = user_blocks(log_stream, seed, min_clicks, blacklist.additions(), every_user=count_users)
+    blocks = (changes.writeStream.outputMode("append")
               .foreachBatch(write_batch).option("checkpointLocation", f"{work}/checkpoints/state")
               .trigger(**trigger).start())
     rejects = start_reject_quarantine(log_stream, f"{work}/rejects", f"{work}/checkpoints/rejects",
@@ -120,6 +129,19 @@ def start_stateful_blacklist(spark: SparkSession, log_stream: DataFrame, seed: D
     return [blocks, rejects]
 
 
+def user_click_table(spark: SparkSession, work: str) -> BatchedTable:
+    """Each user's clicks and admitted clicks so far; the row with most clicks is the latest."""
+    return BatchedTable(spark, f"{work}/users", "user_id bigint, clicks bigint, admitted bigint",
+                        lambda rows: rows.groupBy("user_id").agg(F.max("clicks").alias("clicks"),
+                                                                 F.max_by("admitted", "clicks").alias("admitted")))
+
+
+def read_user_clicks(spark: SparkSession, work: str) -> DataFrame:
+    """user_id, admitted_clicks and dropped_clicks of every user who clicked."""
+    return user_click_table(spark, work).rows().select(
+        "user_id", F.col("admitted").alias("admitted_clicks"), (F.col("clicks") - F.col("admitted")).alias("dropped_clicks"))
+
+
 def ad_blacklist_stateful(spark: SparkSession, tables_dir: str, min_clicks: int = 51,
                           work_dir: str | None = None) -> DataFrame:
     """Users blocked by the state-store blacklist over the log, with the blocking hour."""

@@ -7,8 +7,10 @@ later hours are dropped, those of earlier ones are kept: when clicks of an earli
 late and move the block there, the user is emitted once more with that hour, so the earliest one holds
 whatever the order of arrival. Clicks are counted where they are read, Arrow batch by Arrow batch, so a
 heavy user sends few rows to the one task that holds the user's state, and that task needs memory for
-the distinct keys only; the replay is a plain loop, cheaper than pandas group-bys for small groups. The
-seed blacklist is joined as a static table, so edits to it are seen after a restart.
+the distinct keys only; the replay is a plain loop, cheaper than pandas group-bys for small groups.
+
+The stored blacklist is edited by others while the job runs. Its additions are a second stream into the same
+state: from the batch in which a user's entry arrives, that user's clicks are dropped.
 """
 
 from __future__ import annotations
@@ -25,9 +27,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from shopsight.operators import blacklist as bl
 from shopsight.operators.ads import parse_ad_clicks
 
-# Hours are numbered from the epoch.
-OUTPUT_SCHEMA = "user_id long, hour long"
-STATE_SCHEMA = "blocked long, hours array<long>, days array<date>, ads array<long>, counts array<long>"
+# Hours are numbered from the epoch. ``clicks`` are all of the user's so far, ``admitted`` those not dropped.
+OUTPUT_SCHEMA = "user_id long, hour long, moved boolean, clicks long, admitted long"
+STATE_SCHEMA = ("clicks long, listed boolean, blocked long, "
+                "hours array<long>, days array<date>, ads array<long>, counts array<long>")
 COUNT_KEY = ["user_id", "batch_hour", "day", "ad_id"]
 
 
@@ -50,36 +53,65 @@ def _block_hour(counts: dict[tuple, int], min_clicks: int) -> int | None:
     return None
 
 
-def _advance_user(min_clicks: int):
+def _advance_user(min_clicks: int, every_user: bool):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (user_id,) = key
-        blocked, hours, days, ads, known = state.get if state.exists else (None, [], [], [], [])
-        counts = Counter({(int(h), d, int(a)): int(n) for h, d, a, n in zip(hours, days, ads, known)})
+        clicks, listed, blocked, *known = state.get if state.exists else (0, False, None, [], [], [], [])
+        counts = Counter({(int(h), d, int(a)): int(n) for h, d, a, n in zip(*known)})
         # Several tasks and Arrow batches may have counted the same key.
+        new: Counter = Counter()
         for pdf in batches:
             for hour, day, ad, n in zip(*(pdf[c].to_numpy() for c in ("batch_hour", "day", "ad_id", "n"))):
-                if blocked is None or hour <= blocked:
-                    counts[int(hour), day, int(ad)] += int(n)
-        found = _block_hour(counts, min_clicks)
-        if found is not None:
-            counts = {k: n for k, n in counts.items() if k[0] <= found}
-        state.update((found, [k[0] for k in counts], [k[1] for k in counts], [k[2] for k in counts], list(counts.values())))
-        if found != blocked:
-            yield pd.DataFrame({"user_id": [user_id], "hour": [found]})
+                if n == 0:  # an entry of the stored blacklist
+                    listed = True
+                else:
+                    new[int(hour), day, int(ad)] += int(n)
+        clicks += new.total()
+        found = blocked
+        if not listed:
+            counts.update({k: n for k, n in new.items() if blocked is None or k[0] <= blocked})
+            found = _block_hour(counts, min_clicks)
+            if found is not None:
+                counts = {k: n for k, n in counts.items() if k[0] <= found}
+        state.update((clicks, listed, found, [k[0] for k in counts], [k[1] for k in counts], [k[2] for k in counts],
+                      list(counts.values())))
+        if found != blocked or (every_user and new):
+            yield pd.DataFrame({"user_id": [user_id], "hour": [found or 0], "moved": [found != blocked],
+                                "clicks": [clicks], "admitted": [sum(counts.values())]})
 
     return step
 
 
-def newly_blocked(log_stream: DataFrame, seed: DataFrame, min_clicks: int = 51) -> DataFrame:
-    """Stream of (user_id, blocked_hour): a row when a user is blocked, and one whenever clicks that
-    arrive late move the block to an earlier hour."""
+def _listed(additions: DataFrame) -> DataFrame:
+    """Blacklist entries as counts of no clicks. Only the exact decimal text of an id names a user."""
+    user = F.col("member").try_cast("bigint")
+    return additions.where(user.cast("string") == F.col("member")).select(
+        user.alias("user_id"), F.lit(0).cast("bigint").alias("batch_hour"), F.date_from_unix_date(F.lit(0)).alias("day"),
+        F.lit(0).cast("bigint").alias("ad_id"), F.lit(0).cast("bigint").alias("n"))
+
+
+def user_blocks(log_stream: DataFrame, seed: DataFrame | None = None, min_clicks: int = 51,
+                additions: DataFrame | None = None, every_user: bool = False) -> DataFrame:
+    """Stream of (user_id, blocked_hour, moved, clicks, admitted).
+
+    A row with ``moved`` comes when a user is blocked, and whenever clicks that arrive late move the block
+    to an earlier hour. With ``every_user``, each batch gives a row for every user who clicked in it, whose
+    ``blocked_hour`` is null unless it moved. ``clicks`` and ``admitted`` are the user's clicks so far and those not dropped.
+
+    ``seed`` (user_id, text) lists users whose clicks are left out altogether; it is read when the stream
+    starts. ``additions`` is a stream of entries (member, text) that others add to the stored blacklist.
+    """
     clicks = bl.with_batch_hour(parse_ad_clicks(log_stream, extra=("arrival_ts",)))
-    members = seed.select(F.col("user_id").alias("__m"))
-    kept = clicks.join(members, clicks["user_id"].cast("string") == members["__m"], "left_anti")
+    if seed is not None:
+        members = seed.select(F.col("user_id").alias("__m"))
+        clicks = clicks.join(members, clicks["user_id"].cast("string") == members["__m"], "left_anti")
     hour = F.floor(F.unix_seconds("batch_hour") / 3600).alias("batch_hour")
-    counts = kept.select("user_id", hour, "day", "ad_id").mapInArrow(
+    counts = clicks.select("user_id", hour, "day", "ad_id").mapInArrow(
         _count_clicks, "user_id long, batch_hour long, day date, ad_id long, n long")
+    if additions is not None:
+        counts = counts.unionByName(_listed(additions))
     return (counts.groupBy("user_id")
-            .applyInPandasWithState(_advance_user(min_clicks), OUTPUT_SCHEMA, STATE_SCHEMA,
+            .applyInPandasWithState(_advance_user(min_clicks, every_user), OUTPUT_SCHEMA, STATE_SCHEMA,
                                     "append", GroupStateTimeout.NoTimeout)
-            .select("user_id", F.timestamp_seconds(F.col("hour") * 3600).alias("blocked_hour")))
+            .select("user_id", F.when(F.col("moved"), F.timestamp_seconds(F.col("hour") * 3600)).alias("blocked_hour"),
+                    "moved", "clicks", "admitted"))

@@ -2,9 +2,9 @@
 
 A streaming aggregation without a watermark keeps one count per key for ever, so a click of
 any age updates its own key. Each micro-batch emits only the keys it changed (update mode),
-and ``foreachBatch`` writes them as that batch's partition of a totals table: a retried
-batch rewrites the same partition. The current total of a key is the one of its latest
-batch. The number of state partitions is fixed by ``spark.sql.shuffle.partitions`` when a
+and ``foreachBatch`` writes them as that batch's part of a ``BatchedTable``: a retried
+batch rewrites the same part, and readers open a bounded number of folders. Totals only grow,
+so the current one of a key is its largest. The number of state partitions is fixed by ``spark.sql.shuffle.partitions`` when a
 query first starts.
 """
 
@@ -18,8 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopsight.functions.keys import key_label
 from shopsight.operators.ads import parse_ad_clicks
-from shopsight.sources.kv import TableHashStore, overwrite_partitions, read_stored
-
+from shopsight.sources.batches import BatchedTable
+from shopsight.sources.kv import TableHashStore
 
 KEY_TYPES = {"day": "date", "area": "string", "city": "string", "user_id": "bigint",
              "ad_id": "bigint", "window_start": "timestamp"}
@@ -83,8 +83,9 @@ def start_running_totals(log_stream: DataFrame, keys: dict[str, Column], totals_
             rows.unpersist()
 
     def write_rows(rows: DataFrame, batch_id: int) -> None:
-        out = rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        overwrite_partitions(out, totals_path)
+        table = totals_table(rows.sparkSession, totals_path, [c for c in rows.columns if c != "click_count"])
+        table.begin(batch_id)
+        table.write(rows, batch_id)
         if hash_key and (mirror is not None or hash_path):
             labels = [F.date_format(c, "yyyy-MM-dd") if c == "day" else F.col(c)
                       for c in rows.columns if c != "click_count"]
@@ -99,11 +100,16 @@ def start_running_totals(log_stream: DataFrame, keys: dict[str, Column], totals_
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
-def read_running_totals(spark: SparkSession, totals_path: str, key_columns: list[str]) -> DataFrame:
-    """Current total per key: the value written by the key's latest micro-batch."""
+def totals_table(spark: SparkSession, totals_path: str, key_columns: list[str]) -> BatchedTable:
+    """The stored totals, one row per key once merged."""
     keys = ", ".join(f"{c} {KEY_TYPES[c]}" for c in key_columns)
-    df = read_stored(spark, totals_path, f"{keys}, click_count bigint, batch_id bigint")
-    return df.groupBy(*key_columns).agg(F.max_by("click_count", "batch_id").alias("click_count"))
+    return BatchedTable(spark, totals_path, f"{keys}, click_count bigint",
+                        lambda rows: rows.groupBy(*key_columns).agg(F.max("click_count").alias("click_count")))
+
+
+def read_running_totals(spark: SparkSession, totals_path: str, key_columns: list[str]) -> DataFrame:
+    """Current total per key."""
+    return totals_table(spark, totals_path, key_columns).rows()
 
 
 def window_start(changed: DataFrame) -> DataFrame:

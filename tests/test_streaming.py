@@ -239,3 +239,40 @@ def test_old_batches_are_not_read_again(spark, scratch):
     assert [tuple(r) for r in table.rows().collect()] == [(1, 8)]
     read = {f.split("/t/")[1].rsplit("/", 1)[0] for f in table.rows().inputFiles()}
     assert read == {"merged/upto=2", "batches/period=2/batch_id=6", "batches/period=2/batch_id=7"}
+
+
+def test_a_user_listed_while_the_job_runs_is_dropped_from_the_next_batch(spark, scratch):
+    from shopsight.schemas import AD_CLICK_LOG
+    from shopsight.sources.kv import SharedBlacklist
+
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    noon = pd.Timestamp("2025-03-10 12:00:00", tz="UTC")
+
+    def land(hour: int, *users: int) -> None:
+        # Made-up clicks on ad 1.
+        at = noon + pd.Timedelta(hours=hour)
+        rows = [(k, 0, at.to_pydatetime(), f"{at.value // 10**6} a c {u} 1") for k, u in enumerate(users)]
+        spark.createDataFrame([*rows, (99, 0, at.to_pydatetime(), "no click")], AD_CLICK_LOG).write.mode("append").parquet(landing)
+
+    def start():
+        return jobs.start_stateful_blacklist(spark, read_ad_log_stream(spark, landing), None, work,
+                                             {"processingTime": "0 seconds"}, 3, count_users=True)
+
+    listed = SharedBlacklist(spark, os.path.join(work, "blacklist"))
+    land(0, 5, 5, 6, 7, 7, 7, 7)
+    for restarted in (False, True):  # the second pass restarts the job with nothing new in the log
+        queries = start()
+        try:
+            queries[0].processAllAvailable()
+            if not restarted:
+                # Only the exact decimal text of an id names a user.
+                listed.add(spark.createDataFrame([("5",), ("06",), ("x",), (None,)], "member string"))
+                queries[0].processAllAvailable()
+                land(1, 5, 5, 5, 6, 7)
+                queries[0].processAllAvailable()
+        finally:
+            for query in queries:
+                query.stop()
+    assert sorted(map(tuple, jobs.read_user_clicks(spark, work).collect())) == [(5, 2, 3), (6, 2, 0), (7, 4, 1)]
+    assert {r["user_id"] for r in jobs.read_blocked(spark, f"{work}/blocked").collect()} == {7}
+    assert {r["member"] for r in listed.members().collect()} == {"5", "06", "x", None, "7"}
