@@ -1,8 +1,11 @@
 """Near copies among embedding vectors: sign hashing, exact cosines, linked groups.
 
-A vector's key in a table is the signs of its products with 16 random directions. Two vectors
-with a cosine of 0.93 agree in a table with a chance of 13%, and in at least one of 64 tables
-with 99.99%. Vectors of one bucket are compared in blocks, by matrix arithmetic inside tasks:
+Equal vectors are put together first and go on as one row with a count, so a group of copies
+costs no more than one vector. A vector's key in a table is the signs of its products with
+random directions. Keys have as many bits as it takes for buckets to stay small however many
+vectors there are, and there are as many tables as it takes to find a pair at the threshold
+with a chance of 99.99% (at a cosine of 0.93: 67 tables of 16 bits, 130 of 21).
+Vectors of one bucket are compared in blocks, by matrix arithmetic inside tasks:
 what leaves a task is, for each vector, its number of links and one link to its group, never
 the pairs. Buckets too large for one task are split into blocks, and every pair of blocks is
 a piece of work of its own.
@@ -21,50 +24,47 @@ from shopsight.llm.graph import connected_components
 from shopsight.llm.store import materialize
 from shopsight.sources.tables import table_path
 
-TABLES = 64
-BITS = 16
+#: The chance to miss a pair whose cosine is just the threshold.
+MISSED = 1e-4
 #: Vectors of a bucket that one piece of work compares with as many others.
 BLOCK_ROWS = 1000
 
-_POWERS = 1 << np.arange(BITS)
 
+def key_shape(vectors: int, threshold: float) -> tuple[int, int]:
+    """Tables, and bits of a key, for so many different vectors."""
+    bits = max(12, int(vectors).bit_length())
+    agree = (1 - np.arccos(threshold) / np.pi) ** bits
+    return int(np.ceil(np.log(MISSED) / np.log1p(-agree))), bits
 
-def _matrix(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Unit vectors in double precision, and which rows are usable.
 
-    Rows that are null, empty, zero or hold a null or non-finite component are not.
-    """
-    rows = [None if v is None else np.array([np.nan if x is None else x for x in v], np.float64)
-            for v in column.to_pylist()]
-    width = max((len(r) for r in rows if r is not None), default=0)
-    out, usable = np.zeros((len(rows), width)), np.zeros(len(rows), bool)
-    for k, r in enumerate(rows):
-        if r is not None and len(r) and np.isfinite(r).all() and r.any():
-            r = r / np.abs(r).max()
-            out[k, :len(r)], usable[k] = r / np.linalg.norm(r), True
-    return out, usable
-
-
-def sign_keys(unit: np.ndarray) -> np.ndarray:
+def unit_vectors(rows: np.ndarray) -> np.ndarray:
+    """Rows at length 1, in double precision; very large and small ones keep their direction."""
+    rows = rows / np.abs(rows).max(1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def sign_keys(unit: np.ndarray, tables: int, bits: int) -> np.ndarray:
     """One key per vector and table."""
-    directions = np.random.default_rng(93).standard_normal((unit.shape[1], TABLES * BITS))
-    signs = (unit @ directions > 0).reshape(len(unit), TABLES, BITS)
-    return (signs * _POWERS).sum(2).astype(np.int64)
-
-
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 2000):
-            part = batch.slice(at, 2000)
-            unit, usable = _matrix(part.column("embedding"))
-            if not usable.any():
-                continue
-            keys, usable = sign_keys(unit), np.flatnonzero(usable)
-            yield pa.record_batch(
-                [part.column("vec_id").take(usable), part.column("label").take(usable),
-                 pa.array(list(unit[usable]), pa.list_(pa.float64())),
-                 pa.array(list(keys[usable]), pa.list_(pa.int64()))],
-                names=["vec_id", "label", "unit", "keys"])
+    directions = np.random.default_rng(93).standard_normal((unit.shape[1], tables * bits))
+    signs = (unit @ directions > 0).reshape(len(unit), tables, bits)
+    return signs @ (1 << np.arange(bits))
+
+
+def _keys(tables: int, bits: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            widths = batch.column("width").to_numpy()
+            for width in np.unique(widths):
+                same = np.flatnonzero(widths == width)
+                for at in range(0, len(same), 1000):
+                    part = batch.take(pa.array(same[at:at + 1000]))
+                    unit = unit_vectors(part.column("embedding").flatten().to_numpy().reshape(-1, width))
+                    yield pa.record_batch(
+                        [part.column("vec_id"), part.column("label"), part.column("width"), part.column("copies"),
+                         pa.array(list(unit), pa.list_(pa.float64())),
+                         pa.array(list(sign_keys(unit, tables, bits)), pa.list_(pa.int64()))],
+                        names=["vec_id", "label", "width", "copies", "unit", "keys"])
+    return run
 
 
 def roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -84,26 +84,25 @@ def roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _links(threshold: float):
     def compare(rows: pa.Table) -> pa.RecordBatch:
         """Rows of whole cells, in the order of cells."""
-        ids = rows["vec_id"].to_numpy()
+        ids, copies = rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
         cell, table, side = (rows[c].to_numpy() for c in ("cell", "table", "block"))
-        unit = np.stack(rows["unit"].to_numpy())
-        keys = np.stack(rows["keys"].to_numpy())
+        units, keys = rows["unit"].to_numpy(), np.stack(rows["keys"].to_numpy())
         low, high = rows["low"].to_numpy(), rows["high"].to_numpy()
         links, pairs = np.zeros(len(ids), np.int64), []
         starts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
         for s, e in zip(starts, np.append(starts[1:], len(ids))):
-            near = np.triu(unit[s:e] @ unit[s:e].T >= threshold - 1e-9, 1)
+            unit = np.stack(units[s:e])  # vectors of one cell have one length
+            near = np.triu(unit @ unit.T >= threshold - 1e-9, 1)
             if low[s] != high[s]:
                 near &= side[s:e, None] != side[s:e]
             a, b = np.nonzero(near)
             if len(a):
-                a, b = a + s, b + s
                 exact = np.einsum("ij,ij->i", unit[a], unit[b]) >= threshold
-                a, b = a[exact], b[exact]
+                a, b = a[exact] + s, b[exact] + s
                 here = (keys[a] == keys[b]).argmax(1) == table[s]  # other tables leave the pair to this one
                 a, b = a[here], b[here]
-                np.add.at(links, a, 1)
-                np.add.at(links, b, 1)
+                np.add.at(links, a, copies[b])
+                np.add.at(links, b, copies[a])
                 pairs.append((a, b))
         a, b = (np.concatenate(x) for x in zip(*pairs)) if pairs else (np.empty(0, int),) * 2
         root = roots(len(ids), a, b)
@@ -130,18 +129,27 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``threshold``.
 
     Reads ``vec_id`` (unique, not null), ``embedding`` and ``label``; other columns are
-    ignored. Vectors without a label, and vectors that are null, zero or hold null or
-    non-finite components, are linked with nothing. Returns per vector ``vec_id``,
+    ignored. Vectors without a label, and vectors that are null, empty, zero or hold null or
+    non-finite components, are linked with nothing; nor are vectors of different lengths
+    linked with each other. Returns per vector ``vec_id``,
     ``n_links`` (other vectors linked directly), ``component_id`` (the smallest vec_id
     reachable over links) and ``kept`` (it is that vector). An empty table gives an empty
     result.
     """
-    usable = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"),
-                            F.col("label").cast("string").alias("label")).where("label IS NOT NULL")
-    keyed = materialize(usable.mapInArrow(
-        _keys, "vec_id long, label string, unit array<double>, keys array<long>"), "keys")
-    placed = (keyed.select("vec_id", "label", F.posexplode("keys").alias("table", "key"))
-              .select("vec_id", "table", F.xxhash64("label", "table", "key").alias("bucket")))
+    embedding = F.col("embedding")
+    usable = (vectors.select("vec_id", embedding.cast("array<double>").alias("embedding"),
+                             F.col("label").cast("string").alias("label"))
+              .where(F.col("label").isNotNull() & F.exists(embedding, lambda x: x != 0)
+                     & F.forall(embedding, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))))
+    different = materialize(usable.groupBy("label", "embedding").agg(
+        F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "different")
+    members = usable.join(different, ["label", "embedding"]).select("vec_id", "first_id", "copies")
+    keyed = materialize(
+        different.select(F.col("first_id").alias("vec_id"), "label", F.size("embedding").alias("width"), "copies", "embedding")
+        .mapInArrow(_keys(*key_shape(different.count(), threshold)),
+                    "vec_id long, label string, width int, copies long, unit array<double>, keys array<long>"), "keys")
+    placed = (keyed.select("vec_id", "label", "width", F.posexplode("keys").alias("table", "key"))
+              .select("vec_id", "table", F.xxhash64("label", "width", "table", "key").alias("bucket")))
     sizes = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     cells = (placed.join(sizes, "bucket")
@@ -152,15 +160,18 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
                      F.greatest("block", "with").alias("high"), "bucket")
              .withColumn("cell", F.xxhash64("bucket", "low", "high")))
     found = materialize(
-        cells.join(keyed.select("vec_id", "unit", "keys"), "vec_id")
-        .select("cell", "table", "block", "low", "high", "vec_id", "unit", "keys")
+        cells.join(keyed.select("vec_id", "copies", "unit", "keys"), "vec_id")
+        .select("cell", "table", "block", "low", "high", "vec_id", "copies", "unit", "keys")
         .repartition("cell").sortWithinPartitions("cell")
         .mapInArrow(_links(threshold), "vec_id long, n_links long, other_id long"), "links")
-    groups = connected_components(found.select("vec_id", "other_id")).withColumnRenamed("node", "vec_id")
-    counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    return (vectors.select("vec_id").join(counts, "vec_id", "left").join(groups, "vec_id", "left")
+    groups = connected_components(found.select("vec_id", "other_id")).withColumnRenamed("node", "first_id")
+    counts = found.groupBy(F.col("vec_id").alias("first_id")).agg(F.sum("n_links").alias("n_links"))
+    linked = members.join(counts, "first_id", "left").join(groups, "first_id", "left").select(
+        "vec_id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "first_id").alias("component_id"))
+    return (vectors.select("vec_id").join(linked, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    F.coalesce("component", "vec_id").alias("component_id"))
+                    F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))
 
 
