@@ -52,6 +52,37 @@ def search_keyword_conversion(actions: DataFrame) -> DataFrame:
         counted(F.col("ordered")).alias("ordered_searches"))
 
 
+def search_keyword_categories(actions: DataFrame) -> DataFrame:
+    """Categories clicked after searching for a keyword, and how much more than after any search.
+
+    A search reaches the categories clicked in its session from its time on until the session's next
+    search. Keywords are compared without case and extra spaces. ``lift`` is the share of the keyword's
+    searches that reach the category over the share of all searches that do. As in
+    ``search_keyword_conversion``, a session shrinks to one row per action time before it is ordered.
+    """
+    keyword = F.trim(F.regexp_replace(F.lower("search_keyword"), " +", " "))
+    rows = actions.select("session_id", "action_time", F.nullif(keyword, F.lit("")).alias("keyword"),
+                          F.when(A.is_click(), F.col("click_category_id")).alias("category_id"))
+    searches = (rows.where("keyword IS NOT NULL").groupBy("session_id", "action_time", "keyword")
+                .agg(F.count("*").alias("n")))
+    moments = (rows.where("keyword IS NOT NULL OR category_id IS NOT NULL").groupBy("session_id", "action_time")
+               .agg(F.max(F.when(F.col("keyword").isNotNull(), F.col("action_time"))).alias("search_time"),
+                    F.collect_set("category_id").alias("categories")))
+    so_far = Window.partitionBy("session_id").orderBy("action_time").rowsBetween(Window.unboundedPreceding, 0)
+    reached = (moments.withColumn("search_time", F.last("search_time", ignorenulls=True).over(so_far))
+               .where("search_time IS NOT NULL")
+               .select(F.col("session_id").alias("session"), "search_time", F.explode("categories").alias("category_id"))
+               .distinct())
+    same = F.col("session_id").eqNullSafe(F.col("session")) & (F.col("action_time") == F.col("search_time"))
+    pairs = searches.join(reached, same).groupBy("keyword", "category_id").agg(F.sum("n").alias("reached_searches"))
+    after_any = pairs.groupBy("category_id").agg(F.sum("reached_searches").alias("after_any"))
+    everything = searches.agg(F.sum("n")).scalar()
+    return (pairs.join(searches.groupBy("keyword").agg(F.sum("n").alias("searches")), "keyword").join(after_any, "category_id")
+            .withColumn("share", F.col("reached_searches") / F.col("searches"))
+            .select("keyword", "category_id", "searches", "reached_searches", "share",
+                    (F.col("share") / (F.col("after_any") / everything)).alias("lift")))
+
+
 def ad_click_rate_by_area(actions: DataFrame, clicks: DataFrame, cities: DataFrame) -> DataFrame:
     """Per day and sales area: its active users, their ad clicks there, and clicks per user.
 

@@ -14,6 +14,7 @@ from shopsight.functions import actions as A
 from shopsight.operators import actions as ops
 from shopsight.operators import categories as cat
 from shopsight.operators import page_flow as pf
+from shopsight.operators import page_paths
 from shopsight.operators import sessions as ses
 from shopsight.operators.ranking import top_n, top_n_per_group
 from shopsight.sources.tables import read_actions, read_table
@@ -280,3 +281,8 @@ def session_path_funnel(spark: SparkSession, tables_dir: str,
                         flow: list[int] = DEFAULT_FLOW) -> DataFrame:
     """Sessions reaching each step of the path in order, detours allowed."""
     return pf.path_funnel(_actions(spark, tables_dir), flow)
+
+
+def frequent_page_paths(spark: SparkSession, tables_dir: str, min_percent: float = 1) -> DataFrame:
+    """The page paths, of any length, that at least ``min_percent`` of all sessions walk without detour."""
+    return page_paths.frequent_page_paths(read_actions(spark, tables_dir), min_percent)

@@ -138,3 +138,35 @@ def test_a_busy_hour_without_sessions_spreads_over_keys(spark):
     assert moves.count() == 35_999
     longest = moves.agg(F.max("from_row")).first()[0]
     assert longest <= 600  # the rows of one minute; the hour has 36,000
+
+
+def test_frequent_paths_match_counting_all_stretches(spark):
+    import random
+    from collections import defaultdict
+
+    from shopsight.operators.page_paths import frequent_page_paths
+    from shopsight.schemas import USER_VISIT_ACTION
+
+    r = random.Random(4)
+    sessions = defaultdict(list)
+    for k in range(40):
+        # Made-up walks; every third one holds the same seven pages in a row, some across the hour.
+        walk = [r.choice([1, 2, 3, None]) for _ in range(r.randint(1, 6))] + [5, 6, 6, 6, 7, 8, 9] * (k % 3 == 0)
+        minute = r.choice([10, 57])
+        for n, page in enumerate(walk):
+            sessions[None if k < 4 else f"s{k}"].append((f"2025-03-{k % 4 + 1:02d} {10 + (minute + n) // 60}:{(minute + n) % 60:02d}:00", page))
+    table = [dict.fromkeys(USER_VISIT_ACTION.fieldNames()) | dict(session_id=s, action_time=t, page_id=p)
+             for s, rows in sessions.items() for t, p in rows]
+    walked = defaultdict(set)
+    for s, rows in sessions.items():
+        pages = [p for _, p in sorted(rows, key=lambda row: (row[0], row[1] is not None, row[1] or 0))]
+        for a in range(len(pages)):
+            for b in range(a + 2, len(pages) + 1):
+                if None not in pages[a:b]:
+                    walked["-".join(map(str, pages[a:b]))].add(s)
+    n = len(sessions)
+    expected = {path: (path.count("-") + 1, len(by), len(by) / n) for path, by in walked.items() if len(by) * 100 >= 10 * n}
+    found = frequent_page_paths(spark.createDataFrame([tuple(x.values()) for x in table], USER_VISIT_ACTION), 10)
+    assert {row[0]: tuple(row)[1:] for row in found.collect()} == expected
+    assert "5-6-6-6-7-8-9" in expected
+    assert frequent_page_paths(spark.createDataFrame([], USER_VISIT_ACTION)).count() == 0

@@ -134,3 +134,14 @@ def test_recommendations_hit_as_often_as_the_most_clicked_products(spark):
     hits = listed.join(later, ["user_id", "product_id"], "left_semi").count()
     assert hits >= popular * 0.9
     assert listed.groupBy("user_id").agg(F.array_sort(F.collect_list("product_id")).alias("p")).select("p").distinct().count() > 1
+
+
+def test_categories_reached_by_a_keyword(spark):
+    table = actions(spark, dict(session_id="a", action_time="10", search_keyword="  Red  PEN "),
+                    dict(session_id="a", action_time="10", click_category_id=1), dict(session_id="a", action_time="11", click_category_id=1),
+                    dict(session_id="a", action_time="12", search_keyword="red pen"), dict(session_id="a", action_time="12", search_keyword="cup"),
+                    dict(session_id="a", action_time="13", click_category_id=2), dict(session_id="a", action_time="13", click_category_id=-1),
+                    dict(session_id=None, action_time="12", search_keyword="cup"), dict(session_id=None, action_time="11", click_category_id=2),
+                    dict(session_id="b", action_time="10", search_keyword="  "), dict(session_id="b", action_time="11", click_category_id=3))
+    assert rows(audience.search_keyword_categories(table)) == [
+        ("cup", 2, 2, 1, 0.5, 1.0), ("red pen", 1, 2, 1, 0.5, 2.0), ("red pen", 2, 2, 1, 0.5, 1.0)]

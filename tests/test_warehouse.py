@@ -88,3 +88,36 @@ def test_task_id_is_one_uuid4_per_run(spark):
     assert len(ids) == 1 and UUID4.match(next(iter(ids)))
     assert ids != {r["task_id"] for r in second}
     assert len(first) == spark.read.parquet(os.path.join(folder, "city_info.parquet")).count()
+
+
+def test_a_nightly_load_replaces_its_days_only(spark, scratch):
+    from shopsight.plans import nightly
+    from shopsight.schemas import CITY_INFO, PRODUCT_INFO, USER_INFO, USER_VISIT_ACTION
+
+    def load(*rows):
+        # Made-up actions: (date, user_id, page_id, click_product_id, city_id).
+        table = [(d, u, "s", page, f"{d} 10:00:00", None, p, p, None, None, None, None, c) for d, u, page, p, c in rows]
+        return {r[0]: tuple(r)[1:] for r in nightly.load_days(
+            spark.createDataFrame(table, USER_VISIT_ACTION),
+            spark.createDataFrame([(1, "u", "n", 30, "clerk", None)], USER_INFO),
+            spark.createDataFrame([(5, "pen", None)], PRODUCT_INFO),
+            spark.createDataFrame([(8, "Aa", "East")], CITY_INFO), scratch).collect()}
+
+    def stored(part, *columns):
+        return sorted(map(tuple, spark.read.parquet(f"{scratch}/{part}").selectExpr(*columns).collect()), key=repr)
+
+    first = [("2025-03-01", 1, 1, 5, 8), ("2025-03-01", 1, 1, 5, 8), ("2025-03-01", 2, None, -1, 8),
+             ("2025-03-02", 2, 1, -1, None), ("2025-03-02", 1, 1, 6, 9), (None, 1, 1, 5, 8), ("", 1, 1, 5, 8)]
+    outcome = {"2025-03-01": (3, 1, 1, 1, 0, 0, 0), "2025-03-02": (2, 0, 0, 2, 1, 1, 2),
+               None: (1, 0, 1, 0, 0, 0, 0), "": (1, 0, 1, 0, 0, 0, 0)}
+    loaded = ["cast(date as string)", "user_id", "professional", "product_name", "area"]
+    for _ in range(2):
+        assert load(*first) == outcome
+        assert stored("loaded", *loaded) == [("2025-03-01", 1, "clerk", "pen", "East"), ("2025-03-02", 1, "clerk", None, None),
+                                             ("2025-03-02", 2, None, None, None)]
+        assert stored("rejected", "date", "reason") == [("", "bad_time"), ("2025-03-01", "no_page"), (None, "bad_time")]
+    # The first day comes again, with no good row any more; the second one stays.
+    assert load(("2025-03-01", 1, None, 5, 8)) == {"2025-03-01": (1, 0, 1, 0, 0, 0, 0)}
+    assert [r[0] for r in stored("loaded", *loaded)] == ["2025-03-02", "2025-03-02"]
+    assert load() == {}
+    assert len(stored("loaded", *loaded)) == 2
