@@ -222,16 +222,19 @@ def _score(words, shared):
 
 
 def _frequent(counts: DataFrame) -> DataFrame:
-    """The most frequent words with all of an equal count, ``HEAD_WORDS`` at most."""
-    steps = {r["n"]: r["words"] for r in counts.groupBy(F.least("n", F.lit(10_000)).alias("n"))
-             .agg(F.count("*").alias("words")).collect()}
-    least, total = 10_001, 0
-    for n in sorted(steps, reverse=True):
-        total += steps[n]
+    """The most frequent words with all of a similar count, ``HEAD_WORDS`` at most.
+
+    Counts from 10,000 on are told apart by their power of two.
+    """
+    level = F.when(F.col("n") < 10_000, F.col("n")).otherwise(10_000 + F.floor(F.log2("n")))
+    least, total = 10_100, 0
+    steps = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).collect()
+    for step in sorted(steps, reverse=True):
+        total += step["words"]
         if total > HEAD_WORDS:
             break
-        least = n
-    return counts.where(F.col("n") >= least)
+        least = step["level"]
+    return counts.where(level >= least)
 
 
 def _known_words(counts: DataFrame, n_all: int) -> Words:

@@ -115,16 +115,22 @@ def mixed_texts(docs: DataFrame, share: float = 1.5, most: float = 2.0) -> DataF
     A document appears once for each round in which the mix takes words of it, with these
     words in their order; a document taken whole keeps its text unchanged. ``n_chars``, if
     there is such a column, is the new text's length.
+
+    Rows are arranged by output shard, and within a shard by hash: each partition holds the texts
+    of a range of shards with the sources well mixed. A text goes to the shard of its first words.
     """
     sizes, runs = mixture(docs, share, most)
+    place = F.struct("shard", F.xxhash64("source_id", "slot", F.lit("place")).alias("place"))
     taken = runs.groupBy("doc_id", "round").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"),
+                                                F.min_by(place, "first").alias("at"),
                                                 F.sum(F.col("last") - F.col("first")).alias("taken"))
     taken = materialize(taken.join(sizes.select("doc_id", "size"), "doc_id")
-                        .select("doc_id", F.struct("runs", (F.col("taken") == F.col("size")).alias("whole")).alias("mix")), "taken")
+                        .select("doc_id", F.struct("at", "runs", (F.col("taken") == F.col("size")).alias("whole")).alias("mix")), "taken")
     words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     chosen = F.flatten(F.transform("mix.runs", lambda r: F.slice(words, (r["first"] + 1).cast("int"), (r["last"] - r["first"]).cast("int"))))
     text = F.when(F.col("mix.whole"), F.col("text")).otherwise(F.array_join(chosen, ""))
-    mixed = docs.join(taken, "doc_id").withColumn("text", text)
+    arranged = docs.join(taken, "doc_id").repartitionByRange("mix.at").sortWithinPartitions("mix.at")
+    mixed = arranged.withColumn("text", text)
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(*docs.columns)
