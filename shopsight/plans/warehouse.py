@@ -65,10 +65,13 @@ def load_by_date(actions: DataFrame, target: str) -> DataFrame:
 
     A rerun of the same input, or a late-arriving day, rewrites just its own partitions.
     A date's rows are brought together first, so it gets few files however many tasks read it.
-    Rows with a null date share one partition. Returns (date, row_count) of each partition
-    the input touched, counted from the table after the write.
+    Rows with a null date share one partition, those with an empty one another: as Spark stores
+    both alike, an empty date is stored as "=", and a date that starts with "=" gets one more.
+    Returns (date, row_count) of each partition the input touched, counted from the table after
+    the write.
     """
-    (actions.select(*ACTION_COLUMNS).hint("rebalance", "date").write.mode("overwrite")
+    stored_date = F.when((F.col("date") == "") | F.startswith("date", F.lit("=")), F.concat(F.lit("="), "date")).otherwise(F.col("date"))
+    (actions.select(*ACTION_COLUMNS).withColumn("date", stored_date).hint("rebalance", "date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(target))
     stored = read_by_date(actions.sparkSession, target)
     touched = actions.select(F.col("date").alias("__d")).distinct()
@@ -78,7 +81,8 @@ def load_by_date(actions: DataFrame, target: str) -> DataFrame:
 
 def read_by_date(spark: SparkSession, target: str) -> DataFrame:
     """The date-partitioned action table, with date kept as text (not inferred as a date)."""
-    return spark.read.schema(USER_VISIT_ACTION).parquet(target)
+    date = F.when(F.startswith("date", F.lit("=")), F.substring("date", 2, 2**31 - 1)).otherwise(F.col("date"))
+    return spark.read.schema(USER_VISIT_ACTION).parquet(target).withColumn("date", date)
 
 
 def load_actions_by_date(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from shopsight.sources.batches import BatchedTable
 from shopsight.sources.kv import SharedBlacklist, overwrite_partitions, read_stored
 from shopsight.sources.tables import read_blacklist_seed
 from shopsight.streaming import totals as T
+from shopsight.streaming.alerts import click_alerts, hourly_user_clicks, start_hourly_clicks
 from shopsight.streaming.blacklist import AdBlacklistJob
 from shopsight.streaming.rejects import start_reject_quarantine
 from shopsight.streaming.source import read_ad_log_stream, trigger_options
@@ -157,3 +158,12 @@ def read_blocked(spark: SparkSession, blocked_path: str) -> DataFrame:
     """Users emitted as newly blocked, each once with its blocking hour."""
     df = read_stored(spark, blocked_path, "user_id bigint, blocked_hour timestamp, batch_id bigint")
     return df.groupBy("user_id").agg(F.min("blocked_hour").alias("blocked_hour"))
+
+
+def ad_click_alerts(spark: SparkSession, tables_dir: str, history: int = 168, min_clicks: int = 20,
+                    deviations: float = 3.0, work_dir: str | None = None) -> DataFrame:
+    """Hours in which an ad got far more clicks than in the week before."""
+    work = work_dir or fresh_dir(spark, "ad_click_alerts")
+    drain(start_hourly_clicks(_log_stream(spark, tables_dir), f"{work}/hours", f"{work}/checkpoint",
+                              trigger_options(available_now=True)))
+    return click_alerts(hourly_user_clicks(spark, f"{work}/hours").rows(), history, min_clicks, deviations)

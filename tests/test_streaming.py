@@ -22,7 +22,8 @@ from .conftest import assert_same_rows, data_dir, duck
 
 
 @pytest.mark.parametrize("name", ["ad_clicks_by_area_city", "running_user_ad_counts",
-                                  "ad_clicks_hourly_by_ad", "ad_blacklist", "ad_blacklist_stateful"])
+                                  "ad_clicks_hourly_by_ad", "ad_blacklist", "ad_blacklist_stateful",
+                                  "ad_click_alerts"])
 def test_drained_stream_matches_reference_sql(spark, scratch, name):
     folder = data_dir("odd")
     got = getattr(jobs, name)(spark, folder, work_dir=scratch)

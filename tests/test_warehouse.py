@@ -121,3 +121,13 @@ def test_a_nightly_load_replaces_its_days_only(spark, scratch):
     assert [r[0] for r in stored("loaded", *loaded)] == ["2025-03-02", "2025-03-02"]
     assert load() == {}
     assert len(stored("loaded", *loaded)) == 2
+
+
+def test_null_and_empty_dates_are_stored_apart(spark, scratch):
+    dates = [None, "", "", "=", "==x", "2025-03-01", "2025-03-02"]
+    rows = read_actions(spark, data_dir("sf0.001")).limit(1).drop("date").crossJoin(
+        spark.createDataFrame([(d,) for d in dates], "date string"))
+    for _ in range(2):
+        counts = warehouse.load_by_date(rows, f"{scratch}/by_date").collect()
+        assert {r["date"]: r["row_count"] for r in counts} == {None: 1, "": 2, "=": 1, "==x": 1, "2025-03-01": 1, "2025-03-02": 1}
+    assert warehouse.read_by_date(spark, f"{scratch}/by_date").where("date = '2025-03-01'").count() == 1
