@@ -14,7 +14,7 @@ from shopsight.functions.actions import calendar_day
 from shopsight.operators.actions import with_validation_reason
 from shopsight.schemas import ACTION_COLUMNS
 from shopsight.session import fresh_dir, work_root
-from shopsight.sources.kv import overwrite_partitions, read_stored
+from shopsight.sources.batches import overwrite_partitions, read_stored
 from shopsight.sources.tables import read_actions, read_table
 
 DETAILS = ["professional", "gender", "product_name", "city_name", "area"]

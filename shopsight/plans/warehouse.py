@@ -13,7 +13,7 @@ from shopsight.functions.keys import with_task_id as stamp_task_id
 from shopsight.operators.actions import with_validation_reason
 from shopsight.schemas import ACTION_COLUMNS, USER_VISIT_ACTION
 from shopsight.session import fresh_dir, work_root
-from shopsight.sources.kv import read_stored
+from shopsight.sources.batches import read_stored
 from shopsight.sources.tables import read_actions, read_table
 
 log = logging.getLogger(__name__)

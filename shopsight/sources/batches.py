@@ -11,10 +11,30 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shopsight.sources.kv import overwrite_partitions, read_stored
+
+def overwrite_partitions(df: DataFrame, path: str, column: str = "batch_id") -> None:
+    """Write ``df`` as the partitions of ``column`` it holds, replacing only those."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
+
+
+def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Rows written under ``path``; none if nothing was written there yet.
+
+    Only a missing path counts as empty. Any other failure is raised, so that a job never
+    takes a store it could not read for an empty one.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 class BatchedTable:
@@ -55,8 +75,12 @@ class BatchedTable:
             rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(f"{self.path}/merged/upto={period}"))
         return self.merge(rows)
 
+    def last_batch(self) -> int:
+        """The highest batch written so far, -1 if there is none."""
+        files = read_stored(self.spark, f"{self.path}/batches", self.schema).inputFiles()
+        return max((int(re.search(r"/batch_id=(\d+)/", f)[1]) for f in files), default=-1)
+
     def rows(self) -> DataFrame:
         """Merged rows of all batches so far."""
-        files = read_stored(self.spark, f"{self.path}/batches", self.schema).inputFiles()
-        last = max((int(re.search(r"/batch_id=(\d+)/", f)[1]) for f in files), default=0)
+        last = max(self.last_batch(), 0)
         return self.before(last + 1, last // self.every)

@@ -1,102 +1,68 @@
 """Key-value hashes and sets, kept as Parquet tables with an optional Redis mirror.
 
 A hash is a map from text fields to counts under one hash key; a set is a collection of
-text members. Writes are tagged with a batch id and each batch overwrites only its own
-partition, so a retried or replayed batch leaves the store as it was. Reads resolve the
-latest value of each field.
+text members. Each batch overwrites only its own rows, so a retried or replayed batch leaves
+the store as it was. Old batches are merged, so a read opens few folders however many there were.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
 
-
-def overwrite_partitions(df: DataFrame, path: str, column: str = "batch_id") -> None:
-    """Write ``df`` as the partitions of ``column`` it holds, replacing only those."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
-
-
-def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Rows written under ``path``; none if nothing was written there yet.
-
-    Only a missing path counts as empty. Any other failure is raised, so that a job never
-    takes a store it could not read for an empty one.
-    """
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+from shopsight.sources.batches import BatchedTable, read_stored
 
 
 class TableHashStore:
-    """Hashes stored as rows (hash_key, field, value, batch_id) under ``path``.
+    """Hashes of counts below ``path``, a ``BatchedTable`` of hash keys, fields and values.
 
     ``hset`` sets fields to absolute values, never adding to them; a field's value is the
-    one written by the highest batch id.
+    one written by the highest batch id. Batches are numbered from 0 without gaps.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+        self.table = BatchedTable(
+            spark, path, "hash_key string, field string, value bigint, version bigint",
+            lambda rows: rows.groupBy("hash_key", "field").agg(F.max_by("value", "version").alias("value"),
+                                                               F.max("version").alias("version")))
 
     def hset(self, rows: DataFrame, batch_id: int, value_col: str = "value") -> None:
         """Set the fields of ``rows`` (hash_key, field, ``value_col``) as batch ``batch_id``."""
-        out = rows.select("hash_key", "field", F.col(value_col).cast("bigint").alias("value"),
-                          F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
-        overwrite_partitions(out, self.path)
-
-    def _rows(self) -> DataFrame:
-        return read_stored(self.spark, self.path,
-                           "hash_key string, field string, value bigint, batch_id bigint")
+        self.table.begin(batch_id)
+        self.table.write(rows.select("hash_key", "field", F.col(value_col).cast("bigint").alias("value"),
+                                     F.lit(int(batch_id)).cast("bigint").alias("version")), batch_id)
 
     def next_batch_id(self) -> int:
         """One more than the highest batch id written so far (0 for an empty store)."""
-        top = self._rows().agg(F.max("batch_id")).first()[0]
-        return 0 if top is None else int(top) + 1
+        return self.table.last_batch() + 1
 
     def read(self, hash_key: str | None = None, value_col: str = "value") -> DataFrame:
         """Current fields: hash_key, field and the latest value."""
-        df = self._rows()
+        rows = self.table.rows()
         if hash_key is not None:
-            df = df.where(F.col("hash_key") == hash_key)
-        latest = df.groupBy("hash_key", "field").agg(
-            F.max_by("value", "batch_id").alias(value_col))
-        return latest
+            rows = rows.where(F.col("hash_key") == hash_key)
+        return rows.select("hash_key", "field", F.col("value").alias(value_col))
 
 
 class TableSetStore:
-    """Sets stored as rows (member, batch_id, plus optional attributes) under ``path``.
+    """A set of text members below ``path``, a ``BatchedTable`` in which each counts once.
 
-    ``sadd`` of a member already present changes nothing visible: ``members`` returns each
-    member once, with the attributes of its first addition. ``attributes`` names their types,
-    such as "since timestamp".
+    Adding a member again changes nothing. Batches are numbered from 0 without gaps.
     """
 
-    def __init__(self, spark: SparkSession, path: str, attributes: str = ""):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = ", ".join(x for x in ("member string", attributes, "batch_id bigint") if x)
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = BatchedTable(spark, path, "member string", DataFrame.distinct)
 
     def sadd(self, members: DataFrame, batch_id: int) -> None:
-        out = members.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        overwrite_partitions(out, self.path)
-
-    def members(self, upto_batch: int | None = None) -> DataFrame:
-        """Each member once, as first added; only batches before ``upto_batch`` if given."""
-        df = read_stored(self.spark, self.path, self.schema)
-        if upto_batch is not None:
-            df = df.where(F.col("batch_id") < upto_batch)
-        first = Window.partitionBy("member").orderBy("batch_id")
-        return (df.withColumn("__n", F.row_number().over(first)).where(F.col("__n") == 1)
-                .drop("__n"))
+        """Add the texts in ``member`` as batch ``batch_id``."""
+        self.table.begin(batch_id)
+        self.table.write(members.select("member"), batch_id)
+
+    def members(self) -> DataFrame:
+        """Each member once."""
+        return self.table.rows()
 
 
 class SharedBlacklist:

@@ -32,8 +32,7 @@ from shopsight.functions.keys import key_label
 from shopsight.operators import blacklist as bl
 from shopsight.functions.ad_lines import parseable
 from shopsight.operators.ads import ad_click_rejects, parse_ad_clicks
-from shopsight.sources.batches import BatchedTable
-from shopsight.sources.kv import overwrite_partitions
+from shopsight.sources.batches import BatchedTable, overwrite_partitions
 
 USER_AD_HASH = "date:user:ad:clickcount"
 BLACKLIST_SET = "blacklist"

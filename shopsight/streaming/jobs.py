@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsight.session import fresh_dir
-from shopsight.sources.batches import BatchedTable
-from shopsight.sources.kv import SharedBlacklist, overwrite_partitions, read_stored
+from shopsight.sources.batches import BatchedTable, overwrite_partitions, read_stored
+from shopsight.sources.kv import SharedBlacklist
 from shopsight.sources.tables import read_blacklist_seed
 from shopsight.streaming import totals as T
 from shopsight.streaming.alerts import click_alerts, hourly_user_clicks, start_hourly_clicks

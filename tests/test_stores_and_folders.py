@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopsight.plans import offline
-from shopsight.sources.kv import TableHashStore, read_stored
+from shopsight.sources.batches import read_stored
+from shopsight.sources.kv import TableHashStore, TableSetStore
 from shopsight.sources.results import ParquetResults
 from shopsight.sources.tables import read_actions
 from shopsight.streaming import jobs
@@ -45,11 +46,29 @@ def test_area_city_totals_are_also_fields_of_a_hash(spark, scratch):
 
 def test_only_a_missing_path_counts_as_an_empty_store(spark, scratch):
     assert read_stored(spark, f"{scratch}/none", "a bigint").count() == 0
-    os.makedirs(f"{scratch}/broken")
-    with open(f"{scratch}/broken/part-0.parquet", "w") as file:
+    store = TableHashStore(spark, f"{scratch}/broken")
+    assert store.next_batch_id() == 0 and store.read().count() == 0
+    folder = f"{scratch}/broken/batches/period=0/batch_id=0"
+    os.makedirs(folder)
+    with open(f"{folder}/part-0.parquet", "w") as file:
         file.write("not a Parquet file; made up for this test")
     with pytest.raises(Exception):
-        TableHashStore(spark, f"{scratch}/broken").next_batch_id()
+        store.read().count()
+
+
+def test_stores_merge_old_batches_and_repeat_batches_safely(spark, scratch):
+    hashes, members = TableHashStore(spark, f"{scratch}/hashes"), TableSetStore(spark, f"{scratch}/sets")
+    hashes.table.every = members.table.every = 3
+    for batch in (0, 1, 2, 3, 3, 4, 5, 6, 6, 7):
+        fields = [("h", "all", batch), ("h", f"only {batch}", 10 * batch), ("other", "all", -batch)]
+        hashes.hset(spark.createDataFrame(fields, "hash_key string, field string, value long"), batch)
+        members.sadd(spark.createDataFrame([("a",), (str(batch),), (None,)], "member string"), batch)
+    assert hashes.next_batch_id() == 8
+    assert {r["field"]: r["value"] for r in hashes.read("h").collect()} == {"all": 7} | {f"only {b}": 10 * b for b in range(8)}
+    assert sorted(str(r["member"]) for r in members.members().collect()) == [*"01234567", "None", "a"]
+    # Two batches since the last merge, and the merged rows.
+    folders = {os.path.dirname(f) for f in hashes.read().inputFiles()}
+    assert len(folders) == 3
 
 
 def test_runs_over_an_empty_time_range_return_no_rows(spark, scratch):
