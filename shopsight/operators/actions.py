@@ -77,11 +77,10 @@ def validation_reason():
     exactly one of the two is -1.
     """
     t = F.col("action_time")
-    parsed = F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))
-    good_time = t.isNotNull() & t.rlike(WELL_FORMED_TIME) & parsed.isNotNull()
+    good_time = t.isNotNull() & t.rlike(WELL_FORMED_TIME) & t.try_cast("timestamp_ntz").isNotNull()
     cat, prod = F.col("click_category_id"), F.col("click_product_id")
     bad_click = cat.isNull() | prod.isNull() | ((cat == -1) != (prod == -1))
-    return (F.when(~good_time | good_time.isNull(), F.lit("bad_time"))
+    return (F.when(~good_time, F.lit("bad_time"))
             .when(F.col("date").isNull() | (F.col("date") != F.substring(t, 1, 10)),
                   F.lit("date_mismatch"))
             .when(F.col("session_id").isNull(), F.lit("no_session"))

@@ -92,15 +92,16 @@ def load_actions_by_date(spark: SparkSession, tables_dir: str, target: str | Non
 
 
 def validate(actions: DataFrame, target: str) -> DataFrame:
-    """Split actions into a clean table and a quarantine table with reasons, in one pass.
+    """Split actions into a clean table and a quarantine table with reasons.
 
-    Rows are written once, partitioned by status: ``target``/status=clean holds the clean
-    rows and ``target``/status=quarantine the others with their reason. Returns
-    (reason, row_count), null for clean rows, counted from the written tables.
+    ``target``/status=clean holds the clean rows and ``target``/status=quarantine the others
+    with their reason. Each is written by itself, as one write partitioned by status would
+    sort all rows first. Returns (reason, row_count), null for clean rows, counted from the
+    written tables.
     """
     annotated = with_validation_reason(actions.select(*ACTION_COLUMNS))
-    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    annotated.withColumn("status", status).write.partitionBy("status").parquet(target)
+    for status, rows in (("clean", annotated.where("reason IS NULL")), ("quarantine", annotated.where("reason IS NOT NULL"))):
+        rows.write.parquet(f"{target}/status={status}")
     spark = actions.sparkSession
     clean = read_clean(spark, target).agg(F.count(F.lit(1)).alias("row_count")) \
         .where(F.col("row_count") > 0).select(F.lit(None).cast("string").alias("reason"), "row_count")
