@@ -131,3 +131,33 @@ def test_null_and_empty_dates_are_stored_apart(spark, scratch):
         counts = warehouse.load_by_date(rows, f"{scratch}/by_date").collect()
         assert {r["date"]: r["row_count"] for r in counts} == {None: 1, "": 2, "=": 1, "==x": 1, "2025-03-01": 1, "2025-03-02": 1}
     assert warehouse.read_by_date(spark, f"{scratch}/by_date").where("date = '2025-03-01'").count() == 1
+
+
+def test_validation_writes_rows_without_sorting_them(spark, scratch, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    def refuse(*_):
+        raise AssertionError("a write partitioned by status sorts all rows")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", refuse)
+    actions = read_actions(spark, data_dir("sf0.001"))
+    counts = {r["reason"]: r["row_count"] for r in warehouse.validate(actions, f"{scratch}/checked").collect()}
+    assert sum(counts.values()) == actions.count()
+    assert warehouse.read_clean(spark, f"{scratch}/checked").count() == counts[None]
+
+
+def test_a_nightly_load_stores_its_rows_only_in_its_tables(spark, scratch, monkeypatch):
+    from shopsight.plans import nightly
+
+    monkeypatch.setattr(nightly, "fresh_dir", lambda _, purpose: f"{scratch}/{purpose}")
+    nightly.nightly_load(spark, data_dir("sf0.001"), f"{scratch}/target").collect()
+    assert "session_id" not in spark.read.parquet(f"{scratch}/nightly_load").columns
+    assert "session_id" in spark.read.parquet(f"{scratch}/target/loaded").columns
+
+
+def test_a_large_day_is_loaded_in_slices(spark, scratch, monkeypatch):
+    from shopsight.plans import nightly
+
+    whole = nightly.nightly_load(spark, data_dir("sf0.001"), f"{scratch}/whole").collect()
+    monkeypatch.setattr(nightly, "TASK_ROWS", 20)
+    assert_same_rows(nightly.nightly_load(spark, data_dir("sf0.001"), f"{scratch}/sliced").collect(), whole)
