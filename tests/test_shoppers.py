@@ -145,3 +145,12 @@ def test_categories_reached_by_a_keyword(spark):
                     dict(session_id="b", action_time="10", search_keyword="  "), dict(session_id="b", action_time="11", click_category_id=3))
     assert rows(audience.search_keyword_categories(table)) == [
         ("cup", 2, 2, 1, 0.5, 1.0), ("red pen", 1, 2, 1, 0.5, 2.0), ("red pen", 2, 2, 1, 0.5, 1.0)]
+
+
+def test_clicks_that_no_order_follows_are_left_out_first(spark):
+    clicks = ad_clicks(spark, f"{ms('2025-03-01 10:00:00')} a b 1 7", f"{ms('2025-03-01 11:00:00')} a b 2 7",
+                       f"{ms('2025-03-09 10:00:01')} a b 1 7")
+    table = actions(spark, order(1, "2025-03-08 10:00:00", "3"), order(1, "2025-03-09 10:00:00", "3"))
+    found = purchases.ad_order_attribution(table, clicks, spark.createDataFrame([(7, 3, 1)], AD_INFO))
+    assert rows(found) == [(7, 3, 3, 1, 1)]
+    assert "Join LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
