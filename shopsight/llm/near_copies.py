@@ -252,12 +252,12 @@ def _pairs_across(groups: DataFrame, signed: DataFrame, sets: DataFrame, percent
 
     ``groups`` has the documents to compare and their ``component``. Groups are paired before
     their members are, so members of one group never meet. Groups of one document are
-    compared by their parity bits at once.
+    compared by their parity bits at once. Of two groups the smaller one's members come first, and
+    each meets only those members of the other that its parity bits allow.
     """
-    alone = groups.groupBy("component").agg(F.count("*").alias("n")).where("n = 1").select("component")
-    bits = groups.join(alone, "component", "left_semi").join(signed, "doc_id").select(
-        "doc_id", F.struct("n_shingles", "parity").alias("bits"))
-    groups = materialize(groups.join(bits, "doc_id", "left"), "compared")
+    alone = groups.groupBy("component").agg(F.count("*").alias("n")).where("n = 1").select("component", F.lit(True).alias("alone"))
+    bits = signed.select("doc_id", F.struct("n_shingles", "parity").alias("bits"))
+    groups = materialize(groups.join(alone, "component", "left").join(bits, "doc_id"), "compared")
     sets = sets.join(groups, "doc_id", "left_semi")
     place = F.pmod("shingle", F.lit(COUNT_PLACES))
     found = (sets.select(F.explode("shingles").alias("shingle")).groupBy(place.alias("place"))
@@ -266,20 +266,23 @@ def _pairs_across(groups: DataFrame, signed: DataFrame, sets: DataFrame, percent
     places[found["place"].to_numpy()] = found["n"].to_numpy()
     rare = materialize(sets.mapInArrow(_rare_shingles(places, percent), "doc_id long, shingle long, size long, left long")
                        .join(groups, "doc_id"), "rare")
-    columns = ["shingle", "component", "size", "left", "bits"]
-    held = (rare.where("bits IS NULL").groupBy("shingle", "component").agg(F.min("size").alias("size"), F.max("left").alias("left"))
+    columns = ["shingle", "component", "size", "left", "members", "bits"]
+    held = (rare.where("alone IS NULL").groupBy("shingle", "component")
+            .agg(F.min("size").alias("size"), F.max("left").alias("left"), F.count("*").alias("members"))
             .withColumn("bits", F.lit(None).cast(rare.schema["bits"].dataType)).select(columns)
-            .union(rare.where("bits IS NOT NULL").select(columns)))
+            .union(rare.where("alone").withColumn("members", F.lit(1).cast("bigint")).select(columns)))
     side = lambda rows, k: rows.select("shingle", *(F.col(c).alias(f"{c}_{k}") for c in rows.columns if c != "shingle"))
     # At the first rare shingle that two sets share, they can't share more than what is left of either.
     enough = lambda x, y: ((100 + percent) * F.least(f"left_{x}", f"left_{y}") >= percent * (F.col(f"size_{x}") + F.col(f"size_{y}")))
     alike = F.when(F.col("bits_v").isNotNull() & F.col("bits_w").isNotNull(), _may_overlap("bits_v", "bits_w", percent)).otherwise(True)
+    small = F.col("members_v") <= F.col("members_w")
     met = (side(held, "v").join(side(held, "w"), "shingle")
            .where((F.col("component_v") < F.col("component_w")) & enough("v", "w") & alike)
-           .select("shingle", F.col("component_v").alias("component_x"), F.col("component_w").alias("component_y")))
-    rare = rare.drop("bits")
+           .select("shingle", F.when(small, F.col("component_v")).otherwise(F.col("component_w")).alias("component_x"),
+                   F.when(small, F.col("component_w")).otherwise(F.col("component_v")).alias("component_y")))
+    rare = rare.drop("alone")
     return (met.join(side(rare, "x"), ["shingle", "component_x"]).join(side(rare, "y"), ["shingle", "component_y"])
-            .where(enough("x", "y"))
+            .where(enough("x", "y") & _may_overlap("bits_x", "bits_y", percent))
             .select(F.least("doc_id_x", "doc_id_y").alias("a"), F.greatest("doc_id_x", "doc_id_y").alias("b")).distinct())
 
 
