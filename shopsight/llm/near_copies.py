@@ -21,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopsight.llm import text as T
@@ -129,7 +129,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     classes = materialize(full.select("doc_id", *same).join(classes, same)
                           .select("doc_id", "class_id"), "classes")
     firsts = classes.where("doc_id = class_id").select("doc_id")
-    buckets = _shared_buckets(full.join(firsts, "doc_id", "left_semi"))
+    buckets = materialize(_shared_buckets(full.join(firsts, "doc_id", "left_semi")), "buckets")
     members = materialize(buckets.select("doc_id").distinct(), "members")
     sets = materialize(rows_with_ids(docs.select("doc_id", "text"), members, "doc_id")
                        .mapInArrow(_sets(words), "doc_id long, shingles array<long>"), "sets")
@@ -180,12 +180,17 @@ def _hooked(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """Bucket and document of every bucket with two or more documents."""
+    """Bucket and document of every bucket with two or more documents.
+
+    Each document has 64 rows here, so they are shuffled only once. No bucket takes more than one of a
+    document's rows, so even a group that all documents belong to is spread over 64 buckets.
+    """
     keyed = (signed.select("doc_id", "right", F.posexplode("left").alias("i", "a"))
              .select("doc_id", "i", "a", F.posexplode("right").alias("j", "b"))
              .select("doc_id", F.xxhash64("i", "a", "j", "b").alias("bucket")))
-    shared = keyed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    return materialize(keyed.join(shared, "bucket", "left_semi"), "buckets")
+    order = Window.partitionBy("bucket").orderBy("doc_id")
+    return (keyed.withColumn("other", F.coalesce(F.lag("doc_id").over(order), F.lead("doc_id").over(order)))
+            .where("other IS NOT NULL").select("bucket", "doc_id"))
 
 
 def _grouped(buckets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -287,7 +292,13 @@ def _pairs_across(groups: DataFrame, signed: DataFrame, sets: DataFrame, percent
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets overlap by ``percent`` or more."""
+    """The pairs whose full shingle sets overlap by ``percent`` or more.
+
+    The sets are by far the largest rows, so only those of documents in a pair are shuffled.
+    """
+    pairs = materialize(pairs, "pairs")
+    paired = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
+    sets = rows_with_ids(sets, paired, "doc_id")
     x = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
