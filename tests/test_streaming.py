@@ -277,3 +277,24 @@ def test_a_user_listed_while_the_job_runs_is_dropped_from_the_next_batch(spark,
     assert sorted(map(tuple, jobs.read_user_clicks(spark, work).collect())) == [(5, 2, 3), (6, 2, 0), (7, 4, 1)]
     assert {r["user_id"] for r in jobs.read_blocked(spark, f"{work}/blocked").collect()} == {7}
     assert {r["member"] for r in listed.members().collect()} == {"5", "06", "x", None, "7"}
+
+
+def test_users_share_a_bounded_number_of_state_entries(spark, scratch, monkeypatch):
+    from shopsight.schemas import AD_CLICK_LOG
+    from shopsight.streaming import stateful_blacklist
+
+    monkeypatch.setattr(stateful_blacklist, "USER_GROUPS", 4)
+    noon = pd.Timestamp("2025-03-10 12:00:00", tz="UTC")
+    # Made-up clicks: user k clicks k % 5 + 1 times on ad 1, in as many hours.
+    rows = [(k, 0, (noon + pd.Timedelta(hours=h)).to_pydatetime(), f"{noon.value // 10**6} a c {k} 1")
+            for k in range(60) for h in range(k % 5 + 1)]
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    spark.createDataFrame(rows, AD_CLICK_LOG).write.parquet(landing)
+    queries = jobs.start_stateful_blacklist(spark, read_ad_log_stream(spark, landing), None, work,
+                                            trigger_options(available_now=True), 3, count_users=True)
+    jobs.drain(*queries)
+    assert queries[0].lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
+    assert sorted(map(tuple, jobs.read_user_clicks(spark, work).collect())) == [
+        (k, min(k % 5 + 1, 3), max(k % 5 - 2, 0)) for k in range(60)]
+    blocked = {r["user_id"]: r["blocked_hour"] for r in jobs.read_blocked(spark, f"{work}/blocked").collect()}
+    assert set(blocked) == {k for k in range(60) if k % 5 >= 2} and len(set(blocked.values())) == 1
