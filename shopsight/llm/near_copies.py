@@ -263,7 +263,7 @@ def _pairs_across(groups: DataFrame, signed: DataFrame, sets: DataFrame, percent
     alone = groups.groupBy("component").agg(F.count("*").alias("n")).where("n = 1").select("component", F.lit(True).alias("alone"))
     bits = signed.select("doc_id", F.struct("n_shingles", "parity").alias("bits"))
     groups = materialize(groups.join(alone, "component", "left").join(bits, "doc_id"), "compared")
-    sets = sets.join(groups, "doc_id", "left_semi")
+    sets = rows_with_ids(sets, groups.select("doc_id"), "doc_id")
     place = F.pmod("shingle", F.lit(COUNT_PLACES))
     found = (sets.select(F.explode("shingles").alias("shingle")).groupBy(place.alias("place"))
              .agg(F.count("*").alias("n")).toArrow())
@@ -297,8 +297,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     The sets are by far the largest rows, so only those of documents in a pair are shuffled.
     """
     pairs = materialize(pairs, "pairs")
-    paired = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
-    sets = rows_with_ids(sets, paired, "doc_id")
+    sets = rows_with_ids(sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), "doc_id")
     x = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
